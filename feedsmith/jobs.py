@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedsmith.plans import catalog, export, listings, localization, quality, related
 from feedsmith.plans.catalog import DEFAULT_LANGUAGE
+from feedsmith.session import fresh_subdir
 from feedsmith.sources.tables import Tables, read_table
 
 
@@ -134,14 +135,24 @@ def feed_item_xml(spark: SparkSession, path: str, language_id: int = DEFAULT_LAN
     return export.feed_item_xml(showcase_feed(spark, path, language_id))
 
 
-def export_feeds(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
+def export_feeds(
+    spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE, out: str | None = None
+) -> DataFrame:
+    """Writes the five feeds of a language under ``out`` (default: a new folder in the work folder)."""
     t, assets, texts = _catalog(spark, path, language_id)
-    return export.export_feeds(assets, texts, t.asset_genre, t.genre, t.object_relationship, t.gui_language, language_id)
+    out = out or fresh_subdir(spark, "export-feeds")
+    return export.export_feeds(
+        assets, texts, t.asset_genre, t.genre, t.object_relationship, t.gui_language, out, language_id
+    )
 
 
-def export_feeds_all_languages(spark: SparkSession, path: str) -> DataFrame:
+def export_feeds_all_languages(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Writes the five feeds of every interface language under ``out``."""
     t, assets, texts = _catalog(spark, path)
-    return export.export_feeds_all_languages(assets, texts, t.asset_genre, t.genre, t.object_relationship, t.gui_language)
+    out = out or fresh_subdir(spark, "export-feeds-all")
+    return export.export_feeds_all_languages(
+        assets, texts, t.asset_genre, t.genre, t.object_relationship, t.gui_language, out
+    )
 
 
 # --------------------------------------------------------------------------- data quality
@@ -217,8 +228,10 @@ def missing_translations(spark: SparkSession, path: str) -> DataFrame:
     return localization.missing_translations(_grid(spark, path))
 
 
-def remap_translations(spark: SparkSession, path: str) -> DataFrame:
-    return localization.remap_translations(_grid(spark, path))
+def remap_translations(spark: SparkSession, path: str, out: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Writes one table per workbook and language, and the gap report, under ``out``."""
+    out = out or fresh_subdir(spark, "remap-translations")
+    return localization.write_remap(_grid(spark, path), out, fmt)
 
 
 def translation_conflicts(spark: SparkSession, path: str) -> DataFrame:
@@ -256,8 +269,10 @@ def render_ts_messages(spark: SparkSession, path: str) -> DataFrame:
     return localization.render_ts_messages(locale_bundle_messages(spark, path))
 
 
-def build_locale_bundles(spark: SparkSession, path: str) -> DataFrame:
-    return localization.build_locale_bundles(_cells(spark, path), read_table(spark, path, "locale_map"))
+def build_locale_bundles(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Validates the headings, then writes one bundle per workbook and locale under ``out``."""
+    out = out or fresh_subdir(spark, "locale-bundles")
+    return localization.write_bundles(_cells(spark, path), read_table(spark, path, "locale_map"), out)
 
 
 # --------------------------------------------------------------------------- listings
@@ -298,9 +313,11 @@ def screen_zone_prices(
 
 def listing_report(
     spark: SparkSession, path: str, category: str = listings.SCREEN_CATEGORY,
-    zones: Sequence[str] = listings.SCREEN_ZONES,
+    zones: Sequence[str] = listings.SCREEN_ZONES, out: str | None = None,
 ) -> DataFrame:
-    return listings.listing_report(_snapshots(spark, path), read_table(spark, path, "trade_zone"), category, zones)
+    """Writes one report part per zone under ``out``."""
+    out = out or fresh_subdir(spark, "listing-report")
+    return listings.write_report(_snapshots(spark, path), read_table(spark, path, "trade_zone"), out, category, zones)
 
 
 def snapshot_selection(

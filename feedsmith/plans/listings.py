@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedsmith.functions.text import join_cells, parse_whole_number
 from feedsmith.operators.versions import newest_first_key
+from feedsmith.sinks.text import write_listing_report
 from feedsmith.sources.html_listings import explode_rows, page_rows
 
 # Trade zones screened for underpriced listings, in screen order, and the screened category.
@@ -119,19 +120,26 @@ def screen_rows(rows: DataFrame, trade_zone: DataFrame, with_time: bool = False)
     return out.select(*cols, "captured_at") if with_time else out.select(*cols)
 
 
-def listing_report(
+def screened_rows(
     snapshots: DataFrame, trade_zone: DataFrame, category: str = SCREEN_CATEGORY,
     zones: Sequence[str] = SCREEN_ZONES,
 ) -> DataFrame:
-    """The price screen as one text block per zone, headed by the zone's name.
-
-    Lines are ordered by capture time, page and row. A zone without passing rows keeps its
-    heading. Each zone's block is one value, so its lines meet in one group: the block is what
-    the report prints per zone.
-    """
+    """The price screen's passing rows with their capture time, for the report."""
     pages = snapshot_selection(snapshots, zones, category, None)
     rows = extract_listing_rows(pages, keep=["snapshot_id", "zone", "captured_at"])
-    passed = screen_rows(rows, trade_zone, with_time=True)
+    return screen_rows(rows, trade_zone, with_time=True)
+
+
+def report_zones(trade_zone: DataFrame, zones: Sequence[str] = SCREEN_ZONES) -> DataFrame:
+    return trade_zone.where(F.col("zone").isin(list(zones))).select("zone", "zone_name", "zone_order")
+
+
+def assemble_report(passed: DataFrame, zones: DataFrame) -> DataFrame:
+    """One text block per zone: heading, rule, then the zone's lines by time, page and row.
+
+    Each zone's block is returned as one value, so its lines meet in one group;
+    :func:`write_report` writes the report files without gathering.
+    """
     grouped = passed.groupBy("zone").agg(
         F.count(F.lit(1)).alias("lines"),
         F.array_join(
@@ -142,8 +150,7 @@ def listing_report(
             "",
         ).alias("body"),
     )
-    wanted = trade_zone.where(F.col("zone").isin(list(zones))).select("zone", "zone_name", "zone_order")
-    return wanted.join(grouped, "zone", "left").select(
+    return zones.join(grouped, "zone", "left").select(
         "zone", "zone_order",
         F.coalesce(F.col("lines"), F.lit(0)).cast("bigint").alias("lines"),
         F.concat(
@@ -152,6 +159,34 @@ def listing_report(
     )
 
 
+def listing_report(
+    snapshots: DataFrame, trade_zone: DataFrame, category: str = SCREEN_CATEGORY,
+    zones: Sequence[str] = SCREEN_ZONES,
+) -> DataFrame:
+    """The price screen as one text block per zone, headed by the zone's name.
+
+    A zone without passing rows keeps its heading.
+    """
+    return assemble_report(screened_rows(snapshots, trade_zone, category, zones), report_zones(trade_zone, zones))
+
+
+def write_report(
+    snapshots: DataFrame, trade_zone: DataFrame, out: str, category: str = SCREEN_CATEGORY,
+    zones: Sequence[str] = SCREEN_ZONES,
+) -> DataFrame:
+    """Write one report part per zone under ``out/report/zone=...``; return the blocks as rows.
+
+    The passing rows are stored once under ``out/rows``; the files and the returned blocks are made
+    from that copy.
+    """
+    spark = snapshots.sparkSession
+    screened_rows(snapshots, trade_zone, category, zones).write.mode("errorifexists").parquet(f"{out}/rows")
+    stored = spark.read.parquet(f"{out}/rows")
+    wanted = report_zones(trade_zone, zones)
+    write_listing_report(stored, wanted, REPORT_HEADING, REPORT_RULE, f"{out}/report")
+    return assemble_report(stored, wanted)
+
+
 def latest_snapshot_per_search(snapshots: DataFrame) -> DataFrame:
     """The newest page of each distinct (zone, category, search_text), NULLs equal; ties to the smallest id.
 

@@ -24,6 +24,7 @@ from feedsmith.functions.text import non_blank
 from feedsmith.functions.xml import render_ts_message
 from feedsmith.operators.ordinal import with_position
 from feedsmith.operators.versions import first_per_group
+from feedsmith.sinks.text import write_language_tables, write_ts_bundles
 
 SOURCE_COL = 2
 FIRST_TRANSLATION_COL = 3
@@ -230,21 +231,72 @@ def render_ts_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def build_locale_bundles(cells: DataFrame, locale_map: DataFrame) -> DataFrame:
-    """One TS document per (workbook, locale) of the valid workbooks, even without messages.
+def bundle_list(cells: DataFrame, locale_map: DataFrame) -> DataFrame:
+    """Every bundle to produce: ``(workbook, locale)`` of the valid workbooks' bundle columns."""
+    return bundle_columns(sheet_language_columns(cells, locale_map)).select("workbook", "locale").distinct()
+
+
+def assemble_bundles(elements: DataFrame, bundles: DataFrame) -> DataFrame:
+    """One TS document per bundle of ``bundles``, even without messages.
 
-    Messages are concatenated in row order inside the envelope. A bundle is one document, so
-    its messages meet in one group; bundles are per workbook and locale and stay small.
+    Messages are concatenated in row order inside the envelope. A bundle is returned as one value,
+    so its messages meet in one group; :func:`write_bundles` writes the files without gathering.
     """
-    columns = bundle_columns(sheet_language_columns(cells, locale_map)).select("workbook", "locale").distinct()
-    elements = render_ts_messages(locale_bundle_messages(cells, locale_map))
     grouped = elements.groupBy("workbook", "locale").agg(
         F.count(F.lit(1)).alias("messages"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("row_no", "element"))), lambda x: x["element"]), "")
         .alias("body"),
     )
-    return columns.join(grouped, ["workbook", "locale"], "left").select(
+    return bundles.join(grouped, ["workbook", "locale"], "left").select(
         "workbook", "locale",
         F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages"),
         F.concat(F.lit(TS_HEADER), F.coalesce(F.col("body"), F.lit("")), F.lit(TS_FOOTER)).alias("document"),
     )
+
+
+def build_locale_bundles(cells: DataFrame, locale_map: DataFrame) -> DataFrame:
+    """One TS document per (workbook, locale) of the valid workbooks, even without messages."""
+    elements = render_ts_messages(locale_bundle_messages(cells, locale_map))
+    return assemble_bundles(elements, bundle_list(cells, locale_map))
+
+
+def write_bundles(cells: DataFrame, locale_map: DataFrame, out: str) -> DataFrame:
+    """Validate the headings, then write one bundle file per workbook and locale under ``out``.
+
+    The headings without a locale are written first to ``out/unknown_locale_headers``; their
+    workbooks get no bundles. The rendered messages are stored once under ``out/messages`` and both
+    the bundle files (``out/bundles/workbook=.../locale=...``) and the returned documents come from
+    that copy.
+    """
+    spark = cells.sparkSession
+    columns = sheet_language_columns(cells, locale_map)
+    unknown_locale_headers(columns).write.mode("errorifexists").parquet(f"{out}/unknown_locale_headers")
+    bundles = bundle_columns(columns).select("workbook", "locale").distinct()
+    render_ts_messages(locale_bundle_messages(cells, locale_map)).write.mode("errorifexists").parquet(
+        f"{out}/messages"
+    )
+    stored = spark.read.parquet(f"{out}/messages")
+    write_ts_bundles(stored, bundles, TS_HEADER, TS_FOOTER, f"{out}/bundles")
+    return assemble_bundles(stored, bundles)
+
+
+REMAP_SCHEMA = "row_no bigint, source string, translation string, workbook string, language string"
+
+
+def write_remap(grid: DataFrame, out: str, fmt: str = "parquet") -> DataFrame:
+    """Write one table per workbook and language, and the gap report, under ``out``.
+
+    The grid is stored once under ``out/grid``; the language tables (``out/tables``, sorted by
+    source) and the gaps (``out/missing``) are made from that copy. With Parquet the tables are
+    returned as read back; other formats return the numbered rows computed from the stored grid.
+    """
+    spark = grid.sparkSession
+    grid.write.mode("errorifexists").parquet(f"{out}/grid")
+    stored = spark.read.parquet(f"{out}/grid")
+    missing_translations(stored).write.mode("errorifexists").parquet(f"{out}/missing")
+    table = remap_translations(stored)
+    write_language_tables(table, f"{out}/tables", fmt)
+    if fmt == "parquet":
+        back = spark.read.schema(REMAP_SCHEMA).parquet(f"{out}/tables")
+        return back.select("workbook", "language", "row_no", "source", "translation")
+    return table
