@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from feedsmith.plans import catalog, export, listings, localization, quality, related
 from feedsmith.plans.catalog import DEFAULT_LANGUAGE
 from feedsmith.session import fresh_subdir
-from feedsmith.sources.tables import Tables, read_table
+from feedsmith.sources.tables import ASSET_TEXT_COLUMNS, MEDIA_ASSET_COLUMNS, Tables, read_table, read_table_stream
+from feedsmith.streaming import changes
+from feedsmith.streaming import listings as listing_streams
 
 
 def _catalog(spark: SparkSession, path: str, language_id: int | None = None):
@@ -191,6 +193,56 @@ def export_duplicate_audit(spark: SparkSession, path: str) -> DataFrame:
     return quality.export_duplicate_audit(t.media_asset, t.asset_text, t.asset_genre, assets, texts)
 
 
+# --------------------------------------------------------------------------- streams
+
+def asset_change_stream(
+    spark: SparkSession, path: str, out: str | None = None, max_files_per_trigger: int | None = None,
+    buckets: int = changes.DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Streams ``media_asset`` into the current-asset table under ``out``; returns that table.
+
+    Calling it again with the same ``out`` resumes from the saved progress.
+    """
+    out = out or fresh_subdir(spark, "asset-changes")
+    stream = read_table_stream(spark, path, "media_asset", max_files_per_trigger).select(*MEDIA_ASSET_COLUMNS)
+    return changes.run_change_stream(
+        spark, stream, out, catalog.ASSET_KEY, "modified_at", catalog.ASSET_TIE_COLUMNS, buckets
+    )
+
+
+def text_change_stream(
+    spark: SparkSession, path: str, out: str | None = None, max_files_per_trigger: int | None = None,
+    buckets: int = changes.DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Streams ``asset_text`` into the current-text table under ``out``; returns that table."""
+    out = out or fresh_subdir(spark, "text-changes")
+    stream = read_table_stream(spark, path, "asset_text", max_files_per_trigger).select(*ASSET_TEXT_COLUMNS)
+    return changes.run_change_stream(
+        spark, stream, out, catalog.TEXT_KEY, "modified_at", catalog.TEXT_TIE_COLUMNS, buckets
+    )
+
+
+def listing_stream_ingest(
+    spark: SparkSession, path: str, out: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Streams ``market_snapshot`` pages and appends their listing rows under ``out``."""
+    out = out or fresh_subdir(spark, "listing-rows")
+    pages = read_table_stream(spark, path, "market_snapshot", max_files_per_trigger)
+    return listing_streams.ingest_listing_rows(pages, out)
+
+
+def price_screen_stream(
+    spark: SparkSession, path: str, out: str | None = None, max_files_per_trigger: int | None = None,
+    category: str = listings.SCREEN_CATEGORY, zones: Sequence[str] = listings.SCREEN_ZONES,
+) -> DataFrame:
+    """Streams ``market_snapshot`` pages through the zone price screen; appends passing rows under ``out``."""
+    out = out or fresh_subdir(spark, "price-screen")
+    pages = read_table_stream(spark, path, "market_snapshot", max_files_per_trigger)
+    return listing_streams.run_price_screen(
+        pages, read_table(spark, path, "trade_zone"), out, category=category, zones=zones
+    )
+
+
 # --------------------------------------------------------------------------- localization
 
 def _cells(spark: SparkSession, path: str) -> DataFrame:

@@ -39,14 +39,18 @@ WATCH_COLUMNS = ["poster_small", "poster_medium", "poster_large", "title", "cont
 
 # --------------------------------------------------------------------------- current versions
 
+# Versions tying on the latest time: the smallest by these columns (in order, NULLs first) wins.
+ASSET_TIE_COLUMNS = [c for c in MEDIA_ASSET_COLUMNS if c not in ASSET_KEY and c != "modified_at"]
+TEXT_TIE_COLUMNS = ["title", "description", "artist_name"]
+
+
 def current_assets(media_asset: DataFrame) -> DataFrame:
     """One row per (asset_kind, asset_id): the version with the latest ``modified_at``.
 
     Ties on the latest time keep the row smallest by the remaining columns in table order, NULLs
     first. Values are copied unchanged.
     """
-    ties = [c for c in MEDIA_ASSET_COLUMNS if c not in ASSET_KEY and c != "modified_at"]
-    out = latest_version(media_asset.select(*MEDIA_ASSET_COLUMNS), ASSET_KEY, "modified_at", ties)
+    out = latest_version(media_asset.select(*MEDIA_ASSET_COLUMNS), ASSET_KEY, "modified_at", ASSET_TIE_COLUMNS)
     return out.select(*MEDIA_ASSET_COLUMNS)
 
 
@@ -56,9 +60,7 @@ def current_texts(asset_text: DataFrame) -> DataFrame:
     Ties keep the smallest title, then description, then artist name (NULLs first, by code point).
     Texts in languages outside the interface list are kept.
     """
-    out = latest_version(
-        asset_text.select(*ASSET_TEXT_COLUMNS), TEXT_KEY, "modified_at", ["title", "description", "artist_name"]
-    )
+    out = latest_version(asset_text.select(*ASSET_TEXT_COLUMNS), TEXT_KEY, "modified_at", TEXT_TIE_COLUMNS)
     return out.select(*ASSET_TEXT_COLUMNS)
 
 

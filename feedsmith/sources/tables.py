@@ -26,6 +26,27 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{path.rstrip('/')}/{name}.parquet")
 
 
+def read_table_stream(
+    spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read the table ``name`` under ``path`` as a stream of its Parquet files.
+
+    A table stored as a folder is streamed file by file as files arrive in it; a table stored as one
+    file is streamed from its parent folder, restricted to that file name. The schema is taken from
+    the table as it is now, since a stream needs it up front.
+    """
+    location = f"{path.rstrip('/')}/{name}.parquet"
+    from feedsmith.session import is_directory
+
+    schema = spark.read.parquet(location).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_directory(spark, location):
+        return reader.parquet(location)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(path.rstrip("/"))
+
+
 class Tables:
     """Lazy access to the tables stored under one folder.
 
