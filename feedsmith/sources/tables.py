@@ -20,6 +20,27 @@ ASSET_TEXT_COLUMNS = [
     "asset_kind", "asset_id", "language_id", "title", "description", "artist_name", "modified_at",
 ]
 
+# Column types of the catalog tables, as stored in catalog exports of any format.
+CATALOG_SCHEMAS = {
+    "media_asset": (
+        "asset_kind string, asset_id bigint, cms_id bigint, series_id bigint, episode_number bigint, "
+        "display_order bigint, display_order_cell bigint, category string, showcase_type string, "
+        "poster_small string, poster_medium string, poster_large string, modified_at timestamp_ntz"
+    ),
+    "asset_text": (
+        "asset_kind string, asset_id bigint, language_id bigint, title string, description string, "
+        "artist_name string, modified_at timestamp_ntz"
+    ),
+    "asset_genre": "asset_kind string, asset_id bigint, genre_id bigint",
+    "genre": "genre_id bigint, language_id bigint, display_order bigint, genre_type string, genre_name string",
+    "gui_language": "language_id bigint, language_name string",
+    "vod_track": "track_id bigint, vod_id bigint, is_preview bigint, language_id bigint, duration_s bigint",
+    "object_relationship": (
+        "relation_id bigint, object_content_id bigint, object_series_id bigint, relation_content_id bigint, "
+        "relation_series_id bigint, category string, content_type string, rank bigint"
+    ),
+}
+
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one table named ``name`` stored under ``path``."""
