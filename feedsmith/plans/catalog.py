@@ -235,13 +235,16 @@ def content_index(assets: DataFrame, texts: DataFrame, gui_language: DataFrame)
 
 # --------------------------------------------------------------------------- feeds
 
-def showcase_feed(assets: DataFrame, texts: DataFrame, language_id: int | None = DEFAULT_LANGUAGE) -> DataFrame:
-    """Home-screen tiles with a current text in the language, ordered for display.
+SHOWCASE_ORDER = ["display_order", "display_order_cell", "showcase_id"]
+LISTEN_ORDER = ["genre_order", "display_order", "genre_id", "aod_id"]
+WATCH_ORDER = ["genre_order", "display_order", "genre_id", "group_key"]
+
+
+def showcase_rows(assets: DataFrame, texts: DataFrame, language_id: int | None = DEFAULT_LANGUAGE) -> DataFrame:
+    """Qualifying home-screen tiles with their text, ``language_id`` and order columns (not numbered).
 
     A tile qualifies when its type is exactly ``home`` and its category is set and is neither
-    ``ad`` nor ``application`` (comparisons are exact, so ``Home`` does not qualify). With
-    ``language_id=None`` the feed is built for every language in ``texts`` and carries
-    ``language_id``; positions restart per language.
+    ``ad`` nor ``application`` (comparisons are exact, so ``Home`` does not qualify).
     """
     tiles = assets_of(assets, "showcase").where(
         (F.col("showcase_type") == F.lit("home"))
@@ -251,7 +254,7 @@ def showcase_feed(assets: DataFrame, texts: DataFrame, language_id: int | None =
     tile_text = texts_of(texts, "showcase")
     if language_id is not None:
         tile_text = tile_text.where(F.col("language_id") == F.lit(language_id))
-    rows = tiles.join(tile_text.select(*TEXT_KEY, "title"), ASSET_KEY).select(
+    return tiles.join(tile_text.select(*TEXT_KEY, "title"), ASSET_KEY).select(
         "language_id",
         F.col("asset_id").alias("showcase_id"),
         F.col("category").alias("section"),
@@ -259,7 +262,16 @@ def showcase_feed(assets: DataFrame, texts: DataFrame, language_id: int | None =
         "poster_small", "poster_medium", "poster_large", "title",
         "display_order", "display_order_cell",
     )
-    ranked = with_position(rows, ["display_order", "display_order_cell", "showcase_id"], by=["language_id"])
+
+
+def showcase_feed(assets: DataFrame, texts: DataFrame, language_id: int | None = DEFAULT_LANGUAGE) -> DataFrame:
+    """Home-screen tiles with a current text in the language, numbered for display.
+
+    With ``language_id=None`` the feed is built for every language in ``texts`` and carries
+    ``language_id``; positions restart per language.
+    """
+    rows = showcase_rows(assets, texts, language_id)
+    ranked = with_position(rows, SHOWCASE_ORDER, by=["language_id"])
     cols = ["position", *SHOWCASE_COLUMNS]
     return ranked.select(*cols) if language_id is not None else ranked.select("language_id", *cols)
 
@@ -280,14 +292,13 @@ def _tags(asset_genre: DataFrame, kind: str, id_name: str) -> DataFrame:
     )
 
 
-def listen_feed(
+def listen_rows(
     assets: DataFrame, texts: DataFrame, asset_genre: DataFrame, genre: DataFrame,
     language_id: int | None = DEFAULT_LANGUAGE,
 ) -> DataFrame:
-    """Audio items under each ``listen`` genre that exists in the language, ordered for display.
+    """Audio items under each ``listen`` genre that exists in the language (not numbered).
 
-    One row per (genre_id, aod_id): an item in two genres appears twice. With ``language_id=None``
-    every language of ``texts`` is built and ``language_id`` is kept.
+    One row per (genre_id, aod_id): an item in two genres appears twice.
     """
     items = assets_of(assets, "aod").select(
         F.col("asset_id").alias("aod_id"), "display_order", "poster_small", "poster_medium", "poster_large"
@@ -298,12 +309,21 @@ def listen_feed(
     item_text = item_text.select(
         F.col("asset_id").alias("aod_id"), "language_id", "title", F.col("artist_name").alias("subheader")
     )
-    rows = (
+    return (
         items.join(item_text, "aod_id")
         .join(_tags(asset_genre, "aod", "aod_id"), "aod_id")
         .join(_genres_of_type(genre, "listen"), ["genre_id", "language_id"])
     )
-    ranked = with_position(rows, ["genre_order", "display_order", "genre_id", "aod_id"], by=["language_id"])
+
+
+def listen_feed(
+    assets: DataFrame, texts: DataFrame, asset_genre: DataFrame, genre: DataFrame,
+    language_id: int | None = DEFAULT_LANGUAGE,
+) -> DataFrame:
+    """The listen feed numbered for display. With ``language_id=None`` every language of ``texts``
+    is built and ``language_id`` is kept.
+    """
+    ranked = with_position(listen_rows(assets, texts, asset_genre, genre, language_id), LISTEN_ORDER, by=["language_id"])
     cols = ["position", "genre_id", "aod_id", *LISTEN_COLUMNS]
     return ranked.select(*cols) if language_id is not None else ranked.select("language_id", *cols)
 
@@ -394,7 +414,7 @@ def watch_feed(
     ``language_id=None`` every language of ``texts`` is built and ``language_id`` is kept.
     """
     groups = watch_groups(watch_candidates(assets, texts, asset_genre, genre, language_id))
-    ranked = with_position(groups, ["genre_order", "display_order", "genre_id", "group_key"], by=["language_id"])
+    ranked = with_position(groups, WATCH_ORDER, by=["language_id"])
     cols = ["position", "genre_id", "group_key", *WATCH_COLUMNS]
     return ranked.select(*cols) if language_id is not None else ranked.select("language_id", *cols)
 

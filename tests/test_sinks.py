@@ -107,3 +107,19 @@ def test_language_tables_written_sorted(spark, tables_small, tmp_path):
         .withColumn("file", F.input_file_name())
     )
     assert written.count() == len(expected)
+
+
+def test_exported_items_follow_feed_positions(spark, tables_odd, tmp_path):
+    from feedsmith.functions.xml import render_item
+    from feedsmith.plans.catalog import LISTEN_COLUMNS, SHOWCASE_COLUMNS, WATCH_COLUMNS
+
+    docs = {r["feed"]: r["document"] for r in jobs.export_feeds(spark, tables_odd, out=str(tmp_path / "f")).collect()}
+    feeds = {
+        "showcase": (jobs.showcase_feed(spark, tables_odd), SHOWCASE_COLUMNS),
+        "listen": (jobs.listen_feed(spark, tables_odd), LISTEN_COLUMNS),
+        "watch": (jobs.watch_feed(spark, tables_odd), WATCH_COLUMNS),
+    }
+    for name, (feed, columns) in feeds.items():
+        items = [r["item"] for r in feed.orderBy("position").select(render_item(columns).alias("item")).collect()]
+        body = "\n".join(items) if items else ""
+        assert docs[name] == '<?xml version="1.0" encoding="utf-8"?>\n<rss version="2.0">\n' + body + "\n</rss>", name
