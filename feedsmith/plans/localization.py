@@ -76,12 +76,17 @@ def nested_translations(memory: DataFrame) -> DataFrame:
     )
 
 
-def discovered_languages(entries: DataFrame, memory: DataFrame) -> DataFrame:
+def discovered_languages(entries: DataFrame, memory: DataFrame, mode: str = "first_key") -> DataFrame:
     """The remap's output languages per workbook: those its first translated source text has.
 
     The first text is the source of the first entry in (sheet, row, column) order; its languages
-    are taken over all its occurrences in the workbook.
+    are taken over all its occurrences in the workbook. A language the first text lacks is left out
+    of the remap and of its gap report; ``mode="all"`` uses every language of the workbook instead.
     """
+    if mode == "all":
+        return memory.select("workbook", "language").distinct()
+    if mode != "first_key":
+        raise ValueError(f"unknown mode {mode!r}: use 'first_key' or 'all'")
     first = first_per_group(entries, ["workbook"], ["sheet_index", "row_no", "col_no"], ["source"])
     return memory.join(first, ["workbook", "source"]).select("workbook", "language").distinct()
 

@@ -74,3 +74,12 @@ def test_item_text_parses_back(spark, texts):
         parsed = ET.fromstring(items[i].encode("utf-8")).find("value").text or ""
         assert parsed == text
     assert ET.fromstring(items[len(texts)]).find("value").text == "None"
+
+
+def test_all_languages_mode_covers_every_translated_language(spark, tables_odd):
+    entries = localization.translation_entries(jobs.read_table(spark, tables_odd, "sheet_cells"))
+    memory = localization.translation_memory(entries)
+    first = localization.discovered_languages(entries, memory)
+    every = localization.discovered_languages(entries, memory, mode="all")
+    assert first.exceptAll(every).count() == 0
+    assert spark_rows(every) == spark_rows(memory.select("workbook", "language").distinct())

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from feedsmith import jobs
 from feedsmith.sinks import read_ordered_text, write_ordered_text
 
+from conftest import spark_rows
+
 
 def test_ordered_text_keeps_line_order_across_tasks(spark, tmp_path):
     n = 20_000
@@ -123,3 +125,13 @@ def test_exported_items_follow_feed_positions(spark, tables_odd, tmp_path):
         items = [r["item"] for r in feed.orderBy("position").select(render_item(columns).alias("item")).collect()]
         body = "\n".join(items) if items else ""
         assert docs[name] == '<?xml version="1.0" encoding="utf-8"?>\n<rss version="2.0">\n' + body + "\n</rss>", name
+
+
+def test_all_language_export_matches_single_language_exports(spark, tables_small, tmp_path):
+    every = jobs.export_feeds_all_languages(spark, tables_small, out=str(tmp_path / "all"))
+    languages = sorted(r["language_id"] for r in jobs.read_table(spark, tables_small, "gui_language").collect())
+    for language in (25, languages[0]):
+        one = jobs.export_feeds(spark, tables_small, language_id=language, out=str(tmp_path / f"one{language}"))
+        expected = spark_rows(one.select("feed", "items", "document"))
+        got = spark_rows(every.where(F.col("language_id") == language).select("feed", "items", "document"))
+        assert got == expected, language
