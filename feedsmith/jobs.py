@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedsmith.plans import catalog, export, listings, localization, quality, related
 from feedsmith.plans.catalog import DEFAULT_LANGUAGE
 from feedsmith.session import fresh_subdir
+from feedsmith.sources.sqlite import CATALOG_COLUMN, read_catalog_databases
+from feedsmith.sources.tables import CATALOG_SCHEMAS
 from feedsmith.sources.tables import ASSET_TEXT_COLUMNS, MEDIA_ASSET_COLUMNS, Tables, read_table, read_table_stream
 from feedsmith.streaming import changes
 from feedsmith.streaming import listings as listing_streams
@@ -157,6 +159,23 @@ def export_feeds_all_languages(spark: SparkSession, path: str, out: str | None =
     )
 
 
+def export_catalog_files(
+    spark: SparkSession, root: str, out: str | None = None, pattern: str = "*.db", rows_per_partition: int = 0
+) -> DataFrame:
+    """Reads every SQLite catalog file under ``root`` and writes the five feeds of every catalog and
+    interface language in one job; rows and documents carry the ``catalog`` (file) they come from.
+    """
+    out = out or fresh_subdir(spark, "catalog-files-export")
+    tables = read_catalog_databases(spark, root, CATALOG_SCHEMAS, pattern, rows_per_partition)
+    scope = [CATALOG_COLUMN]
+    assets = catalog.current_assets(tables["media_asset"], scope)
+    texts = catalog.current_texts(tables["asset_text"], scope)
+    return export.export_feeds_all_languages(
+        assets, texts, tables["asset_genre"], tables["genre"], tables["object_relationship"],
+        tables["gui_language"], out, scope,
+    )
+
+
 # --------------------------------------------------------------------------- data quality
 
 def dangling_references(spark: SparkSession, path: str) -> DataFrame:

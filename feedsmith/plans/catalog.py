@@ -8,6 +8,11 @@ rows, i.e. the latest version per key.
 Languages are carried as a column through every join, so the same plan serves one language (the
 text scan is filtered first, and the filter reaches Parquet) or all interface languages at once.
 
+Every plan takes an optional ``scope``: columns such as ``catalog`` that tell apart catalogs
+loaded together (for example from many catalog files). Scope columns are prepended to every join,
+group and numbering key, so one job builds the feeds of every catalog at once, each exactly as if
+it ran alone; they also lead the output columns.
+
 Content addressing follows the catalog convention ``(content_id, series_id)`` with 0 for "none":
 a movie or standalone episode is ``(id, 0)``, an episode of a series ``(0, series)``. Feed group keys
 are the content id when the series id is 0, else the series id, so ids of different kinds collide
@@ -16,7 +21,8 @@ on purpose, exactly as the downstream players expect.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,33 +49,54 @@ WATCH_COLUMNS = ["poster_small", "poster_medium", "poster_large", "title", "cont
 ASSET_TIE_COLUMNS = [c for c in MEDIA_ASSET_COLUMNS if c not in ASSET_KEY and c != "modified_at"]
 TEXT_TIE_COLUMNS = ["title", "description", "artist_name"]
 
+Scope = Sequence[str]
+
+
+def _k(scope: Scope, *columns: str) -> list[str]:
+    """Key columns with the scope in front."""
+    return [*scope, *columns]
+
+
+def _same_scope(scope: Scope, prefix: str) -> Column | None:
+    """Equality of the scope columns with their copies renamed ``prefix + name``."""
+    if not scope:
+        return None
+    return reduce(lambda a, b: a & b, [F.col(c) == F.col(f"{prefix}{c}") for c in scope])
+
+
+def _with_scope(cond: Column, scope: Scope, prefix: str) -> Column:
+    same = _same_scope(scope, prefix)
+    return cond if same is None else cond & same
+
+
+def _renamed_scope(scope: Scope, prefix: str) -> list[Column]:
+    return [F.col(c).alias(f"{prefix}{c}") for c in scope]
+
 
-def current_assets(media_asset: DataFrame) -> DataFrame:
+def current_assets(media_asset: DataFrame, scope: Scope = ()) -> DataFrame:
     """One row per (asset_kind, asset_id): the version with the latest ``modified_at``.
 
     Ties on the latest time keep the row smallest by the remaining columns in table order, NULLs
     first. Values are copied unchanged.
     """
-    out = latest_version(media_asset.select(*MEDIA_ASSET_COLUMNS), ASSET_KEY, "modified_at", ASSET_TIE_COLUMNS)
-    return out.select(*MEDIA_ASSET_COLUMNS)
+    columns = _k(scope, *MEDIA_ASSET_COLUMNS)
+    out = latest_version(media_asset.select(*columns), _k(scope, *ASSET_KEY), "modified_at", ASSET_TIE_COLUMNS)
+    return out.select(*columns)
 
 
-def current_texts(asset_text: DataFrame) -> DataFrame:
+def current_texts(asset_text: DataFrame, scope: Scope = ()) -> DataFrame:
     """One row per (asset_kind, asset_id, language_id): the latest text version.
 
     Ties keep the smallest title, then description, then artist name (NULLs first, by code point).
     Texts in languages outside the interface list are kept.
     """
-    out = latest_version(asset_text.select(*ASSET_TEXT_COLUMNS), TEXT_KEY, "modified_at", TEXT_TIE_COLUMNS)
-    return out.select(*ASSET_TEXT_COLUMNS)
+    columns = _k(scope, *ASSET_TEXT_COLUMNS)
+    out = latest_version(asset_text.select(*columns), _k(scope, *TEXT_KEY), "modified_at", TEXT_TIE_COLUMNS)
+    return out.select(*columns)
 
 
 def texts_in(texts: DataFrame, languages: int | Iterable[int] | DataFrame | None) -> DataFrame:
-    """Restrict current texts to one language, a list of languages, or those of a DataFrame.
-
-    A literal filter is applied before the merge when ``texts`` is built from the raw table via
-    :func:`language_texts`, so it reaches the Parquet scan.
-    """
+    """Restrict current texts to one language, a list of languages, or those of a DataFrame."""
     if languages is None:
         return texts
     if isinstance(languages, DataFrame):
@@ -79,26 +106,26 @@ def texts_in(texts: DataFrame, languages: int | Iterable[int] | DataFrame | None
     return texts.where(F.col("language_id").isin(list(languages)))
 
 
-def language_texts(asset_text: DataFrame, languages: int | Iterable[int] | None) -> DataFrame:
+def language_texts(asset_text: DataFrame, languages: int | Iterable[int] | None, scope: Scope = ()) -> DataFrame:
     """Current texts of the given languages, filtering the raw export before the merge.
 
     The language is part of the text key, so filtering first gives the same rows as filtering the
     merged table, and the predicate is pushed into the scan.
     """
     if languages is None:
-        return current_texts(asset_text)
+        return current_texts(asset_text, scope)
     if isinstance(languages, int):
         raw = asset_text.where(F.col("language_id") == F.lit(languages))
     else:
         raw = asset_text.where(F.col("language_id").isin(list(languages)))
-    return current_texts(raw)
+    return current_texts(raw, scope)
 
 
-def interface_texts(asset_text: DataFrame, gui_language: DataFrame) -> DataFrame:
+def interface_texts(asset_text: DataFrame, gui_language: DataFrame, scope: Scope = ()) -> DataFrame:
     """Current texts in the interface languages only (language 99 and the like are dropped)."""
-    return current_texts(asset_text).join(
-        gui_language.select("language_id").distinct(), "language_id", "left_semi"
-    ).select(*ASSET_TEXT_COLUMNS)
+    return current_texts(asset_text, scope).join(
+        gui_language.select(*_k(scope, "language_id")).distinct(), _k(scope, "language_id"), "left_semi"
+    ).select(*_k(scope, *ASSET_TEXT_COLUMNS))
 
 
 def assets_of(assets: DataFrame, kind: str) -> DataFrame:
@@ -111,30 +138,33 @@ def texts_of(texts: DataFrame, kind: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- localized views
 
-def localized_titles(assets: DataFrame, texts: DataFrame) -> DataFrame:
+def localized_titles(assets: DataFrame, texts: DataFrame, scope: Scope = ()) -> DataFrame:
     """Current objects with their current text in each language they have (inner match)."""
     return (
-        assets.select(*ASSET_KEY, "poster_small")
-        .join(texts, ASSET_KEY)
-        .select("asset_kind", "asset_id", "language_id", "title", "description", "artist_name", "poster_small")
+        assets.select(*_k(scope, *ASSET_KEY), "poster_small")
+        .join(texts, _k(scope, *ASSET_KEY))
+        .select(*scope, "asset_kind", "asset_id", "language_id", "title", "description", "artist_name", "poster_small")
     )
 
 
-def genre_memberships(assets: DataFrame, texts: DataFrame, asset_genre: DataFrame, genre: DataFrame) -> DataFrame:
+def genre_memberships(
+    assets: DataFrame, texts: DataFrame, asset_genre: DataFrame, genre: DataFrame, scope: Scope = ()
+) -> DataFrame:
     """Each tagged current object's genres that exist in each language the object has text in."""
-    tags = asset_genre.select(*ASSET_KEY, "genre_id").distinct()
+    tags = asset_genre.select(*_k(scope, *ASSET_KEY), "genre_id").distinct()
     genres = genre.select(
-        "genre_id", "language_id", "genre_type", "genre_name", F.col("display_order").alias("genre_order")
+        *_k(scope, "genre_id", "language_id", "genre_type", "genre_name"), F.col("display_order").alias("genre_order")
     ).distinct()
     return (
-        tags.join(assets.select(*ASSET_KEY), ASSET_KEY, "left_semi")
-        .join(texts.select(*TEXT_KEY, "title"), ASSET_KEY)
-        .join(genres, ["genre_id", "language_id"])
-        .select("asset_kind", "asset_id", "genre_id", "language_id", "genre_type", "genre_name", "genre_order", "title")
+        tags.join(assets.select(*_k(scope, *ASSET_KEY)), _k(scope, *ASSET_KEY), "left_semi")
+        .join(texts.select(*_k(scope, *TEXT_KEY), "title"), _k(scope, *ASSET_KEY))
+        .join(genres, _k(scope, "genre_id", "language_id"))
+        .select(*scope, "asset_kind", "asset_id", "genre_id", "language_id", "genre_type", "genre_name",
+                "genre_order", "title")
     )
 
 
-def episode_series_view(assets: DataFrame, texts: DataFrame) -> DataFrame:
+def episode_series_view(assets: DataFrame, texts: DataFrame, scope: Scope = ()) -> DataFrame:
     """Every current episode in every language it has text in, with series fields inherited.
 
     The series is the current ``tv_series`` asset whose id is the episode's series id (none for 0,
@@ -143,32 +173,36 @@ def episode_series_view(assets: DataFrame, texts: DataFrame) -> DataFrame:
     when the series value is NULL (an empty string is a value).
     """
     episodes = assets_of(assets, "tv_episode").select(
-        F.col("asset_id").alias("episode_id"), "series_id", "episode_number",
+        *scope, F.col("asset_id").alias("episode_id"), "series_id", "episode_number",
         "poster_small", "poster_medium", "poster_large", "cms_id",
     )
     ep_text = texts_of(texts, "tv_episode").select(
-        F.col("asset_id").alias("episode_id"), "language_id", "title", "description"
+        *scope, F.col("asset_id").alias("episode_id"), "language_id", "title", "description"
     )
     series = assets_of(assets, "tv_series").select(
+        *_renamed_scope(scope, "__s_"),
         F.col("asset_id").alias("s_id"), F.col("display_order").alias("s_order"),
         F.col("poster_small").alias("s_poster_small"), F.col("poster_medium").alias("s_poster_medium"),
         F.col("poster_large").alias("s_poster_large"), F.lit(True).alias("s_found"),
     ).where(F.col("s_id") != 0)
     series_text = texts_of(texts, "tv_series").select(
+        *_renamed_scope(scope, "__st_"),
         F.col("asset_id").alias("st_id"), F.col("language_id").alias("st_language"),
         F.col("title").alias("s_title"), F.col("description").alias("s_description"),
         F.lit(True).alias("st_found"),
     )
     joined = (
-        episodes.join(ep_text, "episode_id")
-        .join(series, F.col("series_id") == F.col("s_id"), "left")
+        episodes.join(ep_text, _k(scope, "episode_id"))
+        .join(series, _with_scope(F.col("series_id") == F.col("s_id"), scope, "__s_"), "left")
         .join(
             series_text,
-            (F.col("s_id") == F.col("st_id")) & (F.col("language_id") == F.col("st_language")),
+            _with_scope((F.col("s_id") == F.col("st_id")) & (F.col("language_id") == F.col("st_language")),
+                        scope, "__st_"),
             "left",
         )
     )
     return joined.select(
+        *scope,
         "episode_id",
         "language_id",
         F.when(F.col("series_id") == 0, F.col("episode_id")).otherwise(F.lit(0)).cast("bigint").alias("content_id"),
@@ -187,27 +221,27 @@ def episode_series_view(assets: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def movie_preview_tracks(assets: DataFrame, vod_track: DataFrame) -> DataFrame:
+def movie_preview_tracks(assets: DataFrame, vod_track: DataFrame, scope: Scope = ()) -> DataFrame:
     """Every current movie with each preview track; a movie without previews keeps one NULL row."""
-    movies = assets_of(assets, "vod").select(F.col("asset_id").alias("vod_id"))
-    previews = vod_track.where(F.col("is_preview") == 1).select("vod_id", "track_id", "duration_s")
-    return movies.join(previews, "vod_id", "left").select("vod_id", "track_id", "duration_s")
+    movies = assets_of(assets, "vod").select(*scope, F.col("asset_id").alias("vod_id"))
+    previews = vod_track.where(F.col("is_preview") == 1).select(*_k(scope, "vod_id", "track_id", "duration_s"))
+    return movies.join(previews, _k(scope, "vod_id"), "left").select(*_k(scope, "vod_id", "track_id", "duration_s"))
 
 
-def ads_by_language(assets: DataFrame, gui_language: DataFrame) -> DataFrame:
+def ads_by_language(assets: DataFrame, gui_language: DataFrame, scope: Scope = ()) -> DataFrame:
     """Each current ad once per interface language, with its square poster and an empty title.
 
-    The product is the result itself (ads times languages); the language list is a fixed
-    dimension of a few rows, so the planner broadcasts it.
+    The product is the result itself (ads times languages). Within a scope it is an equi-join on
+    the scope; without one, the language list is a fixed dimension of a few rows that the planner
+    broadcasts to the ads.
     """
-    ads = assets_of(assets, "ad").select(F.col("asset_id").alias("ad_id"), "cms_id", "poster_small")
-    languages = gui_language.select("language_id").distinct()
-    return ads.crossJoin(languages).select(
-        "ad_id", "language_id", "cms_id", "poster_small", F.lit("").alias("title")
-    )
+    ads = assets_of(assets, "ad").select(*scope, F.col("asset_id").alias("ad_id"), "cms_id", "poster_small")
+    languages = gui_language.select(*_k(scope, "language_id")).distinct()
+    paired = ads.join(languages, list(scope)) if scope else ads.crossJoin(languages)
+    return paired.select(*scope, "ad_id", "language_id", "cms_id", "poster_small", F.lit("").alias("title"))
 
 
-def content_index(assets: DataFrame, texts: DataFrame, gui_language: DataFrame) -> DataFrame:
+def content_index(assets: DataFrame, texts: DataFrame, gui_language: DataFrame, scope: Scope = ()) -> DataFrame:
     """Distinct linkable content per language: movies, audio, games, episodes/series and ads.
 
     Rows are ``(content_id, series_id, cms_id, poster_small, title, language_id, content_kind)``;
@@ -215,18 +249,20 @@ def content_index(assets: DataFrame, texts: DataFrame, gui_language: DataFrame)
     """
     simple = (
         assets.where(F.col("asset_kind").isin("vod", "aod", "game"))
-        .select(*ASSET_KEY, "cms_id", "poster_small")
-        .join(texts.select(*TEXT_KEY, "title"), ASSET_KEY)
+        .select(*_k(scope, *ASSET_KEY), "cms_id", "poster_small")
+        .join(texts.select(*_k(scope, *TEXT_KEY), "title"), _k(scope, *ASSET_KEY))
         .select(
+            *scope,
             F.col("asset_id").alias("content_id"), F.lit(0).cast("bigint").alias("series_id"), "cms_id",
             "poster_small", "title", "language_id", F.col("asset_kind").alias("content_kind"),
         )
     )
-    episodes = episode_series_view(assets, texts).select(
-        "content_id", "series_id", "cms_id", "poster_small", "title", "language_id",
+    episodes = episode_series_view(assets, texts, scope).select(
+        *scope, "content_id", "series_id", "cms_id", "poster_small", "title", "language_id",
         F.lit("tv_episode").alias("content_kind"),
     )
-    ads = ads_by_language(assets, gui_language).select(
+    ads = ads_by_language(assets, gui_language, scope).select(
+        *scope,
         F.col("ad_id").alias("content_id"), F.lit(0).cast("bigint").alias("series_id"), "cms_id",
         "poster_small", "title", "language_id", F.lit("ad").alias("content_kind"),
     )
@@ -240,7 +276,14 @@ LISTEN_ORDER = ["genre_order", "display_order", "genre_id", "aod_id"]
 WATCH_ORDER = ["genre_order", "display_order", "genre_id", "group_key"]
 
 
-def showcase_rows(assets: DataFrame, texts: DataFrame, language_id: int | None = DEFAULT_LANGUAGE) -> DataFrame:
+def _feed_columns(scope: Scope, language_id: int | None, columns: Sequence[str]) -> list[str]:
+    """Output columns: the scope, the language when several are built, then the feed's own."""
+    return [*scope, *([] if language_id is not None else ["language_id"]), *columns]
+
+
+def showcase_rows(
+    assets: DataFrame, texts: DataFrame, language_id: int | None = DEFAULT_LANGUAGE, scope: Scope = ()
+) -> DataFrame:
     """Qualifying home-screen tiles with their text, ``language_id`` and order columns (not numbered).
 
     A tile qualifies when its type is exactly ``home`` and its category is set and is neither
@@ -254,7 +297,8 @@ def showcase_rows(assets: DataFrame, texts: DataFrame, language_id: int | None =
     tile_text = texts_of(texts, "showcase")
     if language_id is not None:
         tile_text = tile_text.where(F.col("language_id") == F.lit(language_id))
-    return tiles.join(tile_text.select(*TEXT_KEY, "title"), ASSET_KEY).select(
+    return tiles.join(tile_text.select(*_k(scope, *TEXT_KEY), "title"), _k(scope, *ASSET_KEY)).select(
+        *scope,
         "language_id",
         F.col("asset_id").alias("showcase_id"),
         F.col("category").alias("section"),
@@ -264,68 +308,70 @@ def showcase_rows(assets: DataFrame, texts: DataFrame, language_id: int | None =
     )
 
 
-def showcase_feed(assets: DataFrame, texts: DataFrame, language_id: int | None = DEFAULT_LANGUAGE) -> DataFrame:
+def showcase_feed(
+    assets: DataFrame, texts: DataFrame, language_id: int | None = DEFAULT_LANGUAGE, scope: Scope = ()
+) -> DataFrame:
     """Home-screen tiles with a current text in the language, numbered for display.
 
     With ``language_id=None`` the feed is built for every language in ``texts`` and carries
-    ``language_id``; positions restart per language.
+    ``language_id``; positions restart per language (and scope).
     """
-    rows = showcase_rows(assets, texts, language_id)
-    ranked = with_position(rows, SHOWCASE_ORDER, by=["language_id"])
-    cols = ["position", *SHOWCASE_COLUMNS]
-    return ranked.select(*cols) if language_id is not None else ranked.select("language_id", *cols)
+    rows = showcase_rows(assets, texts, language_id, scope)
+    ranked = with_position(rows, SHOWCASE_ORDER, by=_k(scope, "language_id"))
+    return ranked.select(*_feed_columns(scope, language_id, ["position", *SHOWCASE_COLUMNS]))
 
 
-def _genres_of_type(genre: DataFrame, genre_type: str) -> DataFrame:
+def _genres_of_type(genre: DataFrame, genre_type: str, scope: Scope = ()) -> DataFrame:
     return (
         genre.where(F.col("genre_type") == F.lit(genre_type))
-        .select("genre_id", "language_id", "genre_type", "genre_name", F.col("display_order").alias("genre_order"))
+        .select(*_k(scope, "genre_id", "language_id", "genre_type", "genre_name"),
+                F.col("display_order").alias("genre_order"))
         .distinct()
     )
 
 
-def _tags(asset_genre: DataFrame, kind: str, id_name: str) -> DataFrame:
+def _tags(asset_genre: DataFrame, kind: str, id_name: str, scope: Scope = ()) -> DataFrame:
     return (
         asset_genre.where(F.col("asset_kind") == F.lit(kind))
-        .select(F.col("asset_id").alias(id_name), "genre_id")
+        .select(*scope, F.col("asset_id").alias(id_name), "genre_id")
         .distinct()
     )
 
 
 def listen_rows(
     assets: DataFrame, texts: DataFrame, asset_genre: DataFrame, genre: DataFrame,
-    language_id: int | None = DEFAULT_LANGUAGE,
+    language_id: int | None = DEFAULT_LANGUAGE, scope: Scope = (),
 ) -> DataFrame:
     """Audio items under each ``listen`` genre that exists in the language (not numbered).
 
     One row per (genre_id, aod_id): an item in two genres appears twice.
     """
     items = assets_of(assets, "aod").select(
-        F.col("asset_id").alias("aod_id"), "display_order", "poster_small", "poster_medium", "poster_large"
+        *scope, F.col("asset_id").alias("aod_id"), "display_order", "poster_small", "poster_medium", "poster_large"
     )
     item_text = texts_of(texts, "aod")
     if language_id is not None:
         item_text = item_text.where(F.col("language_id") == F.lit(language_id))
     item_text = item_text.select(
-        F.col("asset_id").alias("aod_id"), "language_id", "title", F.col("artist_name").alias("subheader")
+        *scope, F.col("asset_id").alias("aod_id"), "language_id", "title", F.col("artist_name").alias("subheader")
     )
     return (
-        items.join(item_text, "aod_id")
-        .join(_tags(asset_genre, "aod", "aod_id"), "aod_id")
-        .join(_genres_of_type(genre, "listen"), ["genre_id", "language_id"])
+        items.join(item_text, _k(scope, "aod_id"))
+        .join(_tags(asset_genre, "aod", "aod_id", scope), _k(scope, "aod_id"))
+        .join(_genres_of_type(genre, "listen", scope), _k(scope, "genre_id", "language_id"))
     )
 
 
 def listen_feed(
     assets: DataFrame, texts: DataFrame, asset_genre: DataFrame, genre: DataFrame,
-    language_id: int | None = DEFAULT_LANGUAGE,
+    language_id: int | None = DEFAULT_LANGUAGE, scope: Scope = (),
 ) -> DataFrame:
     """The listen feed numbered for display. With ``language_id=None`` every language of ``texts``
     is built and ``language_id`` is kept.
     """
-    ranked = with_position(listen_rows(assets, texts, asset_genre, genre, language_id), LISTEN_ORDER, by=["language_id"])
-    cols = ["position", "genre_id", "aod_id", *LISTEN_COLUMNS]
-    return ranked.select(*cols) if language_id is not None else ranked.select("language_id", *cols)
+    rows = listen_rows(assets, texts, asset_genre, genre, language_id, scope)
+    ranked = with_position(rows, LISTEN_ORDER, by=_k(scope, "language_id"))
+    return ranked.select(*_feed_columns(scope, language_id, ["position", "genre_id", "aod_id", *LISTEN_COLUMNS]))
 
 
 def group_key(content_id: Column, series_id: Column) -> Column:
@@ -335,7 +381,7 @@ def group_key(content_id: Column, series_id: Column) -> Column:
 
 def watch_candidates(
     assets: DataFrame, texts: DataFrame, asset_genre: DataFrame, genre: DataFrame,
-    language_id: int | None = DEFAULT_LANGUAGE,
+    language_id: int | None = DEFAULT_LANGUAGE, scope: Scope = (),
 ) -> DataFrame:
     """Movies and episodes tagged with a ``watch`` genre that exists in the text's language.
 
@@ -343,21 +389,24 @@ def watch_candidates(
     the item order, posters, title, description, text ids and ``content_type``. Repeated tags never
     duplicate rows. Preview tracks do not affect the feed and are not joined.
     """
-    watch_genres = _genres_of_type(genre, "watch")
+    watch_genres = _genres_of_type(genre, "watch", scope)
     if language_id is not None:
         texts = texts.where(F.col("language_id") == F.lit(language_id))
         watch_genres = watch_genres.where(F.col("language_id") == F.lit(language_id))
 
     movies = (
         assets_of(assets, "vod")
-        .select(F.col("asset_id").alias("item_id"), "display_order", "poster_small", "poster_medium", "poster_large")
+        .select(*scope, F.col("asset_id").alias("item_id"), "display_order", "poster_small", "poster_medium",
+                "poster_large")
         .join(
-            texts_of(texts, "vod").select(F.col("asset_id").alias("item_id"), "language_id", "title", "description"),
-            "item_id",
+            texts_of(texts, "vod").select(*scope, F.col("asset_id").alias("item_id"), "language_id", "title",
+                                          "description"),
+            _k(scope, "item_id"),
         )
-        .join(_tags(asset_genre, "vod", "item_id"), "item_id")
-        .join(watch_genres, ["genre_id", "language_id"])
+        .join(_tags(asset_genre, "vod", "item_id", scope), _k(scope, "item_id"))
+        .join(watch_genres, _k(scope, "genre_id", "language_id"))
         .select(
+            *scope,
             F.lit("movie").alias("content_type"), "language_id", "genre_id", "genre_order", "genre_type", "genre_name",
             "display_order", "poster_small", "poster_medium", "poster_large", "title", "description",
             F.col("item_id").cast("string").alias("content_id"), F.lit("0").alias("series_id"),
@@ -365,10 +414,11 @@ def watch_candidates(
     )
 
     episodes = (
-        episode_series_view(assets, texts)
-        .join(_tags(asset_genre, "tv_episode", "episode_id"), "episode_id")
-        .join(watch_genres, ["genre_id", "language_id"])
+        episode_series_view(assets, texts, scope)
+        .join(_tags(asset_genre, "tv_episode", "episode_id", scope), _k(scope, "episode_id"))
+        .join(watch_genres, _k(scope, "genre_id", "language_id"))
         .select(
+            *scope,
             F.lit("tv").alias("content_type"), "language_id", "genre_id", "genre_order", "genre_type", "genre_name",
             "display_order", "poster_small", "poster_medium", "poster_large", "title",
             F.when(F.col("series_text_found"), F.col("series_description"))
@@ -387,17 +437,17 @@ VIDEO_UNION_COLUMNS = [
 ]
 
 
-def video_union(candidates: DataFrame, keep_language: bool = False) -> DataFrame:
+def video_union(candidates: DataFrame, keep_language: bool = False, scope: Scope = ()) -> DataFrame:
     """Distinct watch candidates before grouping (the columns the watch feed groups and orders by)."""
-    cols = (["language_id"] if keep_language else []) + VIDEO_UNION_COLUMNS
+    cols = [*scope, *(["language_id"] if keep_language else []), *VIDEO_UNION_COLUMNS]
     return candidates.select(*cols).distinct()
 
 
-def watch_groups(candidates: DataFrame) -> DataFrame:
+def watch_groups(candidates: DataFrame, scope: Scope = ()) -> DataFrame:
     """One row per (language, genre, group key): the candidate smallest by order, then columns."""
     return first_per_group(
         candidates,
-        ["language_id", "genre_id", "group_key"],
+        _k(scope, "language_id", "genre_id", "group_key"),
         ["display_order"],
         ["genre_order", "display_order", *WATCH_COLUMNS],
     )
@@ -405,7 +455,7 @@ def watch_groups(candidates: DataFrame) -> DataFrame:
 
 def watch_feed(
     assets: DataFrame, texts: DataFrame, asset_genre: DataFrame, genre: DataFrame,
-    language_id: int | None = DEFAULT_LANGUAGE,
+    language_id: int | None = DEFAULT_LANGUAGE, scope: Scope = (),
 ) -> DataFrame:
     """Movies, standalone episodes and series under each watch genre, one row per genre and group.
 
@@ -413,27 +463,27 @@ def watch_feed(
     rows are numbered by genre order, item order, genre id and group key. With
     ``language_id=None`` every language of ``texts`` is built and ``language_id`` is kept.
     """
-    groups = watch_groups(watch_candidates(assets, texts, asset_genre, genre, language_id))
-    ranked = with_position(groups, WATCH_ORDER, by=["language_id"])
-    cols = ["position", "genre_id", "group_key", *WATCH_COLUMNS]
-    return ranked.select(*cols) if language_id is not None else ranked.select("language_id", *cols)
+    groups = watch_groups(watch_candidates(assets, texts, asset_genre, genre, language_id, scope), scope)
+    ranked = with_position(groups, WATCH_ORDER, by=_k(scope, "language_id"))
+    return ranked.select(*_feed_columns(scope, language_id, ["position", "genre_id", "group_key", *WATCH_COLUMNS]))
 
 
-def first_watch_movies(groups: DataFrame) -> DataFrame:
+def first_watch_movies(groups: DataFrame, scope: Scope = ()) -> DataFrame:
     """Per language, the movie of the watch feed with the smallest position (no numbering needed)."""
     movies = groups.where(F.col("content_type") == F.lit("movie"))
     return first_per_group(
-        movies, ["language_id"], ["genre_order", "display_order", "genre_id", "group_key"], ["content_id", "genre_id"]
+        movies, _k(scope, "language_id"), ["genre_order", "display_order", "genre_id", "group_key"],
+        ["content_id", "genre_id"],
     )
 
 
 def first_watch_movie(
     assets: DataFrame, texts: DataFrame, asset_genre: DataFrame, genre: DataFrame,
-    language_id: int = DEFAULT_LANGUAGE,
+    language_id: int = DEFAULT_LANGUAGE, scope: Scope = (),
 ) -> DataFrame:
-    """At most one row: the content id and genre of the first movie of the watch feed."""
-    groups = watch_groups(watch_candidates(assets, texts, asset_genre, genre, language_id))
-    return first_watch_movies(groups).select("content_id", "genre_id")
+    """At most one row (per scope): the content id and genre of the first movie of the watch feed."""
+    groups = watch_groups(watch_candidates(assets, texts, asset_genre, genre, language_id, scope), scope)
+    return first_watch_movies(groups, scope).select(*scope, "content_id", "genre_id")
 
 
 SYNOPSIS_COLUMNS = [
@@ -442,7 +492,7 @@ SYNOPSIS_COLUMNS = [
 ]
 
 
-def synopsis_rows(candidates: DataFrame, movies: DataFrame) -> DataFrame:
+def synopsis_rows(candidates: DataFrame, movies: DataFrame, scope: Scope = ()) -> DataFrame:
     """Synopsis rows for the movies in ``movies`` (columns ``language_id``, ``movie_id`` as text).
 
     Candidates whose content id equals the movie id (a standalone episode with the same id
@@ -450,11 +500,11 @@ def synopsis_rows(candidates: DataFrame, movies: DataFrame) -> DataFrame:
     content type ('movie' first), order, genre order, genre id, then the output columns.
     """
     picked = candidates.join(
-        movies.select("language_id", F.col("movie_id").alias("content_id")), ["language_id", "content_id"]
+        movies.select(*scope, "language_id", F.col("movie_id").alias("content_id")), _k(scope, "language_id", "content_id")
     ).withColumn("category", F.col("genre_type")).withColumn("movie_id", F.col("content_id"))
     return first_per_group(
         picked,
-        ["language_id", "movie_id", "group_key"],
+        _k(scope, "language_id", "movie_id", "group_key"),
         ["content_type", "display_order", "genre_order", "genre_id"],
         SYNOPSIS_COLUMNS,
     )
@@ -462,62 +512,68 @@ def synopsis_rows(candidates: DataFrame, movies: DataFrame) -> DataFrame:
 
 def watch_synopsis_feed(
     assets: DataFrame, texts: DataFrame, asset_genre: DataFrame, genre: DataFrame,
-    language_id: int = DEFAULT_LANGUAGE,
+    language_id: int = DEFAULT_LANGUAGE, scope: Scope = (),
 ) -> DataFrame:
     """Detail rows for the first movie of the watch feed; empty when the feed has no movie.
 
     The watch candidates are computed once and feed both the first-movie pick and the synopsis;
-    the pick is joined in (no value passes through the driver).
+    the pick is joined in (no value passes through the Spark driver).
     """
-    candidates = watch_candidates(assets, texts, asset_genre, genre, language_id)
-    first = first_watch_movies(watch_groups(candidates)).select("language_id", F.col("content_id").alias("movie_id"))
-    return synopsis_rows(candidates, first).select(*SYNOPSIS_COLUMNS)
+    candidates = watch_candidates(assets, texts, asset_genre, genre, language_id, scope)
+    first = first_watch_movies(watch_groups(candidates, scope), scope).select(
+        *scope, "language_id", F.col("content_id").alias("movie_id")
+    )
+    return synopsis_rows(candidates, first, scope).select(*scope, *SYNOPSIS_COLUMNS)
 
 
 def synopsis_all_movies(
     assets: DataFrame, texts: DataFrame, asset_genre: DataFrame, genre: DataFrame,
-    language_id: int = DEFAULT_LANGUAGE,
+    language_id: int = DEFAULT_LANGUAGE, scope: Scope = (),
 ) -> DataFrame:
     """The synopsis rows of every movie shown in the watch feed, tagged with ``movie_id``."""
-    candidates = watch_candidates(assets, texts, asset_genre, genre, language_id)
+    candidates = watch_candidates(assets, texts, asset_genre, genre, language_id, scope)
     shown = (
-        watch_groups(candidates)
+        watch_groups(candidates, scope)
         .where(F.col("content_type") == F.lit("movie"))
-        .select("language_id", F.col("content_id").alias("movie_id"))
+        .select(*scope, "language_id", F.col("content_id").alias("movie_id"))
         .distinct()
     )
-    rows = synopsis_rows(candidates, shown)
-    return rows.select(F.col("movie_id").cast("bigint").alias("movie_id"), *[c for c in SYNOPSIS_COLUMNS])
+    rows = synopsis_rows(candidates, shown, scope)
+    return rows.select(*scope, F.col("movie_id").cast("bigint").alias("movie_id"), *SYNOPSIS_COLUMNS)
 
 
 def feeds_all_languages(
-    assets: DataFrame, asset_text: DataFrame, asset_genre: DataFrame, genre: DataFrame, gui_language: DataFrame
+    assets: DataFrame, asset_text: DataFrame, asset_genre: DataFrame, genre: DataFrame, gui_language: DataFrame,
+    scope: Scope = (),
 ) -> DataFrame:
     """The watch feed of every interface language in one job, positions restarting per language."""
-    texts = interface_texts(asset_text, gui_language)
-    return watch_feed(assets, texts, asset_genre, genre, language_id=None)
+    texts = interface_texts(asset_text, gui_language, scope)
+    return watch_feed(assets, texts, asset_genre, genre, language_id=None, scope=scope)
 
 
 def genre_feed_sizes(
-    assets: DataFrame, asset_text: DataFrame, asset_genre: DataFrame, genre: DataFrame, gui_language: DataFrame
+    assets: DataFrame, asset_text: DataFrame, asset_genre: DataFrame, genre: DataFrame, gui_language: DataFrame,
+    scope: Scope = (),
 ) -> DataFrame:
     """Rows each genre contributes to the watch and listen feeds, per interface language."""
-    texts = interface_texts(asset_text, gui_language)
+    texts = interface_texts(asset_text, gui_language, scope)
+    keys = _k(scope, "language_id", "genre_id")
     watch = (
-        watch_groups(watch_candidates(assets, texts, asset_genre, genre, None))
-        .groupBy("language_id", "genre_id").agg(F.count(F.lit(1)).alias("watch_rows"))
+        watch_groups(watch_candidates(assets, texts, asset_genre, genre, None, scope), scope)
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("watch_rows"))
     )
-    items = assets_of(assets, "aod").select(F.col("asset_id").alias("aod_id"))
+    items = assets_of(assets, "aod").select(*scope, F.col("asset_id").alias("aod_id"))
     listen = (
-        items.join(texts_of(texts, "aod").select(F.col("asset_id").alias("aod_id"), "language_id"), "aod_id")
-        .join(_tags(asset_genre, "aod", "aod_id"), "aod_id")
-        .join(_genres_of_type(genre, "listen").select("genre_id", "language_id"), ["genre_id", "language_id"])
-        .groupBy("language_id", "genre_id").agg(F.count(F.lit(1)).alias("listen_rows"))
+        items.join(texts_of(texts, "aod").select(*scope, F.col("asset_id").alias("aod_id"), "language_id"),
+                   _k(scope, "aod_id"))
+        .join(_tags(asset_genre, "aod", "aod_id", scope), _k(scope, "aod_id"))
+        .join(_genres_of_type(genre, "listen", scope).select(*keys), _k(scope, "genre_id", "language_id"))
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("listen_rows"))
     )
     return (
-        watch.join(listen, ["language_id", "genre_id"], "full")
+        watch.join(listen, keys, "full")
         .select(
-            "language_id", "genre_id",
+            *keys,
             F.coalesce("watch_rows", F.lit(0)).cast("bigint").alias("watch_rows"),
             F.coalesce("listen_rows", F.lit(0)).cast("bigint").alias("listen_rows"),
         )
