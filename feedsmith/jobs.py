@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedsmith.plans import catalog, export, listings, localization, quality, related
 from feedsmith.plans.catalog import DEFAULT_LANGUAGE
-from feedsmith.session import fresh_subdir
+from feedsmith.session import fresh_subdir, input_bytes
 from feedsmith.sources.sqlite import CATALOG_COLUMN, read_catalog_databases
 from feedsmith.sources.tables import CATALOG_SCHEMAS
 from feedsmith.sources.tables import ASSET_TEXT_COLUMNS, MEDIA_ASSET_COLUMNS, Tables, read_table, read_table_stream
@@ -21,10 +21,33 @@ from feedsmith.streaming import changes
 from feedsmith.streaming import listings as listing_streams
 
 
-def _catalog(spark: SparkSession, path: str, language_id: int | None = None):
+# Versioned exports larger than this are merged once and stored before a multi-branch plan reads
+# them; smaller ones are cheaper to merge again in each branch than to write.
+STAGE_MIN_BYTES = 1 << 30
+# Session setting that forces the choice: "true" or "false" (unset: decide by size).
+STAGE_CONF = "feedsmith.stageCurrentTables"
+
+
+def should_stage(spark: SparkSession, path: str) -> bool:
+    """Whether to store the current tables first: as the session says, or when the exports are large."""
+    setting = (spark.conf.get(STAGE_CONF, None) or "").strip().lower()
+    if setting in ("true", "false"):
+        return setting == "true"
+    size = sum(input_bytes(spark, f"{path.rstrip('/')}/{name}.parquet") for name in ("media_asset", "asset_text"))
+    return size >= STAGE_MIN_BYTES
+
+
+def _catalog(spark: SparkSession, path: str, language_id: int | None = None, stage: bool = False):
+    """The tables, the current assets and the current texts (of one language when given).
+
+    With ``stage`` the current tables are merged once and stored in a new work folder, split by
+    kind, for jobs whose plans read several kinds in several branches (see :func:`should_stage`).
+    """
     t = Tables(spark, path)
     assets = t.current_assets
     texts = t.current_texts if language_id is None else catalog.language_texts(t.asset_text, language_id)
+    if stage and should_stage(spark, path):
+        assets, texts = catalog.stage_current(assets, texts, fresh_subdir(spark, "current"))
     return t, assets, texts
 
 
@@ -49,7 +72,7 @@ def genre_memberships(spark: SparkSession, path: str) -> DataFrame:
 
 
 def episode_series_view(spark: SparkSession, path: str) -> DataFrame:
-    _, assets, texts = _catalog(spark, path)
+    _, assets, texts = _catalog(spark, path, stage=True)
     return catalog.episode_series_view(assets, texts).select(
         "episode_id", "language_id", "content_id", "series_id", "series_found", "display_order",
         "poster_small", "poster_medium", "poster_large", "title", "description",
@@ -67,7 +90,7 @@ def ads_by_language(spark: SparkSession, path: str) -> DataFrame:
 
 
 def content_index(spark: SparkSession, path: str) -> DataFrame:
-    t, assets, texts = _catalog(spark, path)
+    t, assets, texts = _catalog(spark, path, stage=True)
     return catalog.content_index(assets, texts, t.gui_language)
 
 
@@ -82,54 +105,54 @@ def listen_feed(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGU
 
 
 def watch_feed(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
-    t, assets, texts = _catalog(spark, path, language_id)
+    t, assets, texts = _catalog(spark, path, language_id, stage=True)
     return catalog.watch_feed(assets, texts, t.asset_genre, t.genre, language_id)
 
 
 def video_union(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
-    t, assets, texts = _catalog(spark, path, language_id)
+    t, assets, texts = _catalog(spark, path, language_id, stage=True)
     return catalog.video_union(catalog.watch_candidates(assets, texts, t.asset_genre, t.genre, language_id))
 
 
 def first_watch_movie(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
-    t, assets, texts = _catalog(spark, path, language_id)
+    t, assets, texts = _catalog(spark, path, language_id, stage=True)
     return catalog.first_watch_movie(assets, texts, t.asset_genre, t.genre, language_id)
 
 
 def watch_synopsis_feed(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
-    t, assets, texts = _catalog(spark, path, language_id)
+    t, assets, texts = _catalog(spark, path, language_id, stage=True)
     return catalog.watch_synopsis_feed(assets, texts, t.asset_genre, t.genre, language_id)
 
 
 def synopsis_all_movies(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
-    t, assets, texts = _catalog(spark, path, language_id)
+    t, assets, texts = _catalog(spark, path, language_id, stage=True)
     return catalog.synopsis_all_movies(assets, texts, t.asset_genre, t.genre, language_id)
 
 
 def feeds_all_languages(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    return catalog.feeds_all_languages(t.current_assets, t.asset_text, t.asset_genre, t.genre, t.gui_language)
+    t, assets, texts = _catalog(spark, path, stage=True)
+    return catalog.feeds_all_languages(assets, texts, t.asset_genre, t.genre, t.gui_language)
 
 
 def genre_feed_sizes(spark: SparkSession, path: str) -> DataFrame:
-    t = Tables(spark, path)
-    return catalog.genre_feed_sizes(t.current_assets, t.asset_text, t.asset_genre, t.genre, t.gui_language)
+    t, assets, texts = _catalog(spark, path, stage=True)
+    return catalog.genre_feed_sizes(assets, texts, t.asset_genre, t.genre, t.gui_language)
 
 
 # --------------------------------------------------------------------------- related content
 
 def related_link_targets(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
-    t, assets, texts = _catalog(spark, path, language_id)
+    t, assets, texts = _catalog(spark, path, language_id, stage=True)
     return related.related_link_targets(t.object_relationship, assets, texts, t.gui_language, language_id)
 
 
 def related_per_object(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE, n: int = 4) -> DataFrame:
-    t, assets, texts = _catalog(spark, path, language_id)
+    t, assets, texts = _catalog(spark, path, language_id, stage=True)
     return related.related_per_object(t.object_relationship, assets, texts, t.gui_language, language_id, n)
 
 
 def watch_related_feed(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE, n: int = 4) -> DataFrame:
-    t, assets, texts = _catalog(spark, path, language_id)
+    t, assets, texts = _catalog(spark, path, language_id, stage=True)
     return related.watch_related_feed(t.object_relationship, assets, texts, t.gui_language, language_id, n)
 
 
@@ -143,7 +166,7 @@ def export_feeds(
     spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE, out: str | None = None
 ) -> DataFrame:
     """Writes the five feeds of a language under ``out`` (default: a new folder in the work folder)."""
-    t, assets, texts = _catalog(spark, path, language_id)
+    t, assets, texts = _catalog(spark, path, language_id, stage=True)
     out = out or fresh_subdir(spark, "export-feeds")
     return export.export_feeds(
         assets, texts, t.asset_genre, t.genre, t.object_relationship, t.gui_language, out, language_id
@@ -152,7 +175,7 @@ def export_feeds(
 
 def export_feeds_all_languages(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Writes the five feeds of every interface language under ``out``."""
-    t, assets, texts = _catalog(spark, path)
+    t, assets, texts = _catalog(spark, path, stage=True)
     out = out or fresh_subdir(spark, "export-feeds-all")
     return export.export_feeds_all_languages(
         assets, texts, t.asset_genre, t.genre, t.object_relationship, t.gui_language, out
@@ -168,8 +191,10 @@ def export_catalog_files(
     out = out or fresh_subdir(spark, "catalog-files-export")
     tables = read_catalog_databases(spark, root, CATALOG_SCHEMAS, pattern, rows_per_partition)
     scope = [CATALOG_COLUMN]
-    assets = catalog.current_assets(tables["media_asset"], scope)
-    texts = catalog.current_texts(tables["asset_text"], scope)
+    assets, texts = catalog.stage_current(
+        catalog.current_assets(tables["media_asset"], scope), catalog.current_texts(tables["asset_text"], scope),
+        f"{out}/current",
+    )
     return export.export_feeds_all_languages(
         assets, texts, tables["asset_genre"], tables["genre"], tables["object_relationship"],
         tables["gui_language"], out, scope,
@@ -179,7 +204,7 @@ def export_catalog_files(
 # --------------------------------------------------------------------------- data quality
 
 def dangling_references(spark: SparkSession, path: str) -> DataFrame:
-    t, assets, texts = _catalog(spark, path)
+    t, assets, texts = _catalog(spark, path, stage=True)
     return quality.dangling_references(assets, texts, t.asset_genre, t.genre, t.object_relationship)
 
 
@@ -188,7 +213,7 @@ def orphan_episodes(spark: SparkSession, path: str) -> DataFrame:
 
 
 def id_collision_report(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
-    t, assets, texts = _catalog(spark, path, language_id)
+    t, assets, texts = _catalog(spark, path, language_id, stage=True)
     return quality.id_collision_report(assets, texts, t.asset_genre, t.genre, language_id)
 
 
@@ -198,12 +223,12 @@ def untranslated_assets(spark: SparkSession, path: str, language_id: int = DEFAU
 
 
 def translation_coverage(spark: SparkSession, path: str) -> DataFrame:
-    t, assets, texts = _catalog(spark, path)
+    t, assets, texts = _catalog(spark, path, stage=True)
     return quality.translation_coverage(assets, texts, t.gui_language)
 
 
 def series_episode_counts(spark: SparkSession, path: str) -> DataFrame:
-    _, assets, texts = _catalog(spark, path)
+    _, assets, texts = _catalog(spark, path, stage=True)
     return quality.series_episode_counts(assets, texts)
 
 

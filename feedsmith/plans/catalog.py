@@ -95,6 +95,22 @@ def current_texts(asset_text: DataFrame, scope: Scope = ()) -> DataFrame:
     return out.select(*columns)
 
 
+def stage_current(assets: DataFrame, texts: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
+    """Store the current assets and texts once under ``out``, partitioned by kind; return the copies.
+
+    Plans that read several kinds (movies, episodes and series for the watch feed; every kind for
+    the content index) would otherwise merge the versioned exports once per kind and branch, each
+    time scanning the raw export. The stored copies hold one row per key and are split by
+    ``asset_kind``, so a kind filter reads only that kind's files.
+    """
+    spark = assets.sparkSession
+    stored = []
+    for name, df in (("current_assets", assets), ("current_texts", texts)):
+        df.write.mode("errorifexists").partitionBy("asset_kind").parquet(f"{out}/{name}")
+        stored.append(spark.read.schema(df.schema).parquet(f"{out}/{name}").select(*df.columns))
+    return stored[0], stored[1]
+
+
 def texts_in(texts: DataFrame, languages: int | Iterable[int] | DataFrame | None) -> DataFrame:
     """Restrict current texts to one language, a list of languages, or those of a DataFrame."""
     if languages is None:
@@ -121,9 +137,9 @@ def language_texts(asset_text: DataFrame, languages: int | Iterable[int] | None,
     return current_texts(raw, scope)
 
 
-def interface_texts(asset_text: DataFrame, gui_language: DataFrame, scope: Scope = ()) -> DataFrame:
+def interface_texts(texts: DataFrame, gui_language: DataFrame, scope: Scope = ()) -> DataFrame:
     """Current texts in the interface languages only (language 99 and the like are dropped)."""
-    return current_texts(asset_text, scope).join(
+    return texts.join(
         gui_language.select(*_k(scope, "language_id")).distinct(), _k(scope, "language_id"), "left_semi"
     ).select(*_k(scope, *ASSET_TEXT_COLUMNS))
 
@@ -543,20 +559,20 @@ def synopsis_all_movies(
 
 
 def feeds_all_languages(
-    assets: DataFrame, asset_text: DataFrame, asset_genre: DataFrame, genre: DataFrame, gui_language: DataFrame,
+    assets: DataFrame, texts: DataFrame, asset_genre: DataFrame, genre: DataFrame, gui_language: DataFrame,
     scope: Scope = (),
 ) -> DataFrame:
     """The watch feed of every interface language in one job, positions restarting per language."""
-    texts = interface_texts(asset_text, gui_language, scope)
+    texts = interface_texts(texts, gui_language, scope)
     return watch_feed(assets, texts, asset_genre, genre, language_id=None, scope=scope)
 
 
 def genre_feed_sizes(
-    assets: DataFrame, asset_text: DataFrame, asset_genre: DataFrame, genre: DataFrame, gui_language: DataFrame,
+    assets: DataFrame, texts: DataFrame, asset_genre: DataFrame, genre: DataFrame, gui_language: DataFrame,
     scope: Scope = (),
 ) -> DataFrame:
     """Rows each genre contributes to the watch and listen feeds, per interface language."""
-    texts = interface_texts(asset_text, gui_language, scope)
+    texts = interface_texts(texts, gui_language, scope)
     keys = _k(scope, "language_id", "genre_id")
     watch = (
         watch_groups(watch_candidates(assets, texts, asset_genre, genre, None, scope), scope)

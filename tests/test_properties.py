@@ -83,3 +83,17 @@ def test_all_languages_mode_covers_every_translated_language(spark, tables_odd):
     every = localization.discovered_languages(entries, memory, mode="all")
     assert first.exceptAll(every).count() == 0
     assert spark_rows(every) == spark_rows(memory.select("workbook", "language").distinct())
+
+
+def test_stored_current_tables_give_the_same_feeds(spark, tables_odd):
+    from feedsmith.jobs import STAGE_CONF
+
+    names = ["watch_feed", "watch_related_feed", "content_index", "feeds_all_languages", "dangling_references"]
+    spark.conf.set(STAGE_CONF, "false")
+    try:
+        direct = {n: spark_rows(getattr(jobs, n)(spark, tables_odd)) for n in names}
+        spark.conf.set(STAGE_CONF, "true")
+        staged = {n: spark_rows(getattr(jobs, n)(spark, tables_odd)) for n in names}
+    finally:
+        spark.conf.unset(STAGE_CONF)
+    assert staged == direct
