@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedsmith.plans import catalog, export, listings, localization, quality, related
+from feedsmith.plans import catalog, export, history, listings, localization, quality, related
 from feedsmith.plans.catalog import DEFAULT_LANGUAGE
 from feedsmith.session import fresh_subdir, input_bytes
 from feedsmith.sources.sqlite import CATALOG_COLUMN, read_catalog_databases
@@ -139,6 +139,14 @@ def genre_feed_sizes(spark: SparkSession, path: str) -> DataFrame:
     return catalog.genre_feed_sizes(assets, texts, t.asset_genre, t.genre, t.gui_language)
 
 
+def watch_feed_changes(
+    spark: SparkSession, path: str, since: str = "2026-07-01 00:00:00", language_id: int = DEFAULT_LANGUAGE
+) -> DataFrame:
+    """Watch-feed rows added, removed or changed between ``since`` and the latest exports."""
+    t = Tables(spark, path)
+    return history.watch_feed_changes(t.media_asset, t.asset_text, t.asset_genre, t.genre, since, language_id)
+
+
 # --------------------------------------------------------------------------- related content
 
 def related_link_targets(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
