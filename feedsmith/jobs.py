@@ -54,24 +54,29 @@ def _catalog(spark: SparkSession, path: str, language_id: int | None = None, sta
 # --------------------------------------------------------------------------- catalog
 
 def current_assets(spark: SparkSession, path: str) -> DataFrame:
+    """One current row per catalog object: the latest version of each (kind, id)."""
     return Tables(spark, path).current_assets
 
 
 def current_texts(spark: SparkSession, path: str) -> DataFrame:
+    """One current text per object and language: the latest text version."""
     return Tables(spark, path).current_texts
 
 
 def localized_titles(spark: SparkSession, path: str) -> DataFrame:
+    """Current objects with their current text in each language they have one for."""
     _, assets, texts = _catalog(spark, path)
     return catalog.localized_titles(assets, texts)
 
 
 def genre_memberships(spark: SparkSession, path: str) -> DataFrame:
+    """Each tagged object's genres that exist in each language the object has text in."""
     t, assets, texts = _catalog(spark, path)
     return catalog.genre_memberships(assets, texts, t.asset_genre, t.genre)
 
 
 def episode_series_view(spark: SparkSession, path: str) -> DataFrame:
+    """Every current episode in each of its text languages, with series fields inherited."""
     _, assets, texts = _catalog(spark, path, stage=True)
     return catalog.episode_series_view(assets, texts).select(
         "episode_id", "language_id", "content_id", "series_id", "series_found", "display_order",
@@ -80,61 +85,73 @@ def episode_series_view(spark: SparkSession, path: str) -> DataFrame:
 
 
 def movie_preview_tracks(spark: SparkSession, path: str) -> DataFrame:
+    """Every current movie with each preview track; movies without one keep a NULL row."""
     t, assets, _ = _catalog(spark, path)
     return catalog.movie_preview_tracks(assets, t.vod_track)
 
 
 def ads_by_language(spark: SparkSession, path: str) -> DataFrame:
+    """Each current ad repeated for every interface language, with an empty title."""
     t, assets, _ = _catalog(spark, path)
     return catalog.ads_by_language(assets, t.gui_language)
 
 
 def content_index(spark: SparkSession, path: str) -> DataFrame:
+    """Distinct linkable content per language: movies, audio, games, episodes or series, ads."""
     t, assets, texts = _catalog(spark, path, stage=True)
     return catalog.content_index(assets, texts, t.gui_language)
 
 
 def showcase_feed(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
+    """The home-screen tiles of one language, numbered for display."""
     _, assets, texts = _catalog(spark, path, language_id)
     return catalog.showcase_feed(assets, texts, language_id)
 
 
 def listen_feed(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
+    """Audio items under each listen genre of one language, numbered by genre and item order."""
     t, assets, texts = _catalog(spark, path, language_id)
     return catalog.listen_feed(assets, texts, t.asset_genre, t.genre, language_id)
 
 
 def watch_feed(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
+    """Movies, standalone episodes and series under each watch genre, one row per genre and group."""
     t, assets, texts = _catalog(spark, path, language_id, stage=True)
     return catalog.watch_feed(assets, texts, t.asset_genre, t.genre, language_id)
 
 
 def video_union(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
+    """Distinct watch candidates of movies and episodes before grouping."""
     t, assets, texts = _catalog(spark, path, language_id, stage=True)
     return catalog.video_union(catalog.watch_candidates(assets, texts, t.asset_genre, t.genre, language_id))
 
 
 def first_watch_movie(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
+    """The first movie of the watch feed of one language (no row when there is none)."""
     t, assets, texts = _catalog(spark, path, language_id, stage=True)
     return catalog.first_watch_movie(assets, texts, t.asset_genre, t.genre, language_id)
 
 
 def watch_synopsis_feed(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
+    """Detail rows of the watch feed's first movie: its genres with posters, title and description."""
     t, assets, texts = _catalog(spark, path, language_id, stage=True)
     return catalog.watch_synopsis_feed(assets, texts, t.asset_genre, t.genre, language_id)
 
 
 def synopsis_all_movies(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
+    """Synopsis rows of every movie shown in the watch feed, tagged with the movie."""
     t, assets, texts = _catalog(spark, path, language_id, stage=True)
     return catalog.synopsis_all_movies(assets, texts, t.asset_genre, t.genre, language_id)
 
 
 def feeds_all_languages(spark: SparkSession, path: str) -> DataFrame:
+    """The watch feed of every interface language, numbered per language."""
     t, assets, texts = _catalog(spark, path, stage=True)
     return catalog.feeds_all_languages(assets, texts, t.asset_genre, t.genre, t.gui_language)
 
 
 def genre_feed_sizes(spark: SparkSession, path: str) -> DataFrame:
+    """Rows each genre contributes to the watch and listen feeds, per interface language."""
     t, assets, texts = _catalog(spark, path, stage=True)
     return catalog.genre_feed_sizes(assets, texts, t.asset_genre, t.genre, t.gui_language)
 
@@ -150,16 +167,19 @@ def watch_feed_changes(
 # --------------------------------------------------------------------------- related content
 
 def related_link_targets(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
+    """Every relationship link resolved to its content-index entry in one language."""
     t, assets, texts = _catalog(spark, path, language_id, stage=True)
     return related.related_link_targets(t.object_relationship, assets, texts, t.gui_language, language_id)
 
 
 def related_per_object(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE, n: int = 4) -> DataFrame:
+    """For each linked movie or series, its top related items resolved in one language."""
     t, assets, texts = _catalog(spark, path, language_id, stage=True)
     return related.related_per_object(t.object_relationship, assets, texts, t.gui_language, language_id, n)
 
 
 def watch_related_feed(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE, n: int = 4) -> DataFrame:
+    """The related feed: the four link groups with the smallest keys, resolved in one language."""
     t, assets, texts = _catalog(spark, path, language_id, stage=True)
     return related.watch_related_feed(t.object_relationship, assets, texts, t.gui_language, language_id, n)
 
@@ -167,6 +187,7 @@ def watch_related_feed(spark: SparkSession, path: str, language_id: int = DEFAUL
 # --------------------------------------------------------------------------- export
 
 def feed_item_xml(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
+    """Each showcase feed row rendered as its XML item element."""
     return export.feed_item_xml(showcase_feed(spark, path, language_id))
 
 
@@ -212,35 +233,42 @@ def export_catalog_files(
 # --------------------------------------------------------------------------- data quality
 
 def dangling_references(spark: SparkSession, path: str) -> DataFrame:
+    """References to no current object or genre, counted per source table and check."""
     t, assets, texts = _catalog(spark, path, stage=True)
     return quality.dangling_references(assets, texts, t.asset_genre, t.genre, t.object_relationship)
 
 
 def orphan_episodes(spark: SparkSession, path: str) -> DataFrame:
+    """Current episodes whose series is unknown or missing."""
     return quality.orphan_episodes(Tables(spark, path).current_assets)
 
 
 def id_collision_report(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
+    """Watch-feed groups where objects of different kinds share a key and one survives."""
     t, assets, texts = _catalog(spark, path, language_id, stage=True)
     return quality.id_collision_report(assets, texts, t.asset_genre, t.genre, language_id)
 
 
 def untranslated_assets(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
+    """Current feed objects with no current text in a language, so absent from its feeds."""
     _, assets, texts = _catalog(spark, path)
     return quality.untranslated_assets(assets, texts, language_id)
 
 
 def translation_coverage(spark: SparkSession, path: str) -> DataFrame:
+    """Share of current objects of each kind with text in each interface language."""
     t, assets, texts = _catalog(spark, path, stage=True)
     return quality.translation_coverage(assets, texts, t.gui_language)
 
 
 def series_episode_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Episodes per series, with standalone and unknown-series buckets and language reach."""
     _, assets, texts = _catalog(spark, path, stage=True)
     return quality.series_episode_counts(assets, texts)
 
 
 def export_duplicate_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Exact repeated rows and superseded versions per export table and kind."""
     t, assets, texts = _catalog(spark, path)
     return quality.export_duplicate_audit(t.media_asset, t.asset_text, t.asset_genre, assets, texts)
 
@@ -302,18 +330,22 @@ def _cells(spark: SparkSession, path: str) -> DataFrame:
 
 
 def translation_entries(spark: SparkSession, path: str) -> DataFrame:
+    """Every non-blank translation cell with its row's source text and column's language."""
     return localization.translation_entries(_cells(spark, path))
 
 
 def translation_memory(spark: SparkSession, path: str) -> DataFrame:
+    """One translation per workbook, source text and language; later cells win."""
     return localization.translation_memory(translation_entries(spark, path))
 
 
 def nested_translations(spark: SparkSession, path: str) -> DataFrame:
+    """Each translated source text of a workbook with its language-to-translation map."""
     return localization.nested_translations(translation_memory(spark, path))
 
 
 def discovered_languages(spark: SparkSession, path: str) -> DataFrame:
+    """The remap's output languages per workbook: those of its first translated text."""
     entries = translation_entries(spark, path)
     return localization.discovered_languages(entries, localization.translation_memory(entries))
 
@@ -325,10 +357,12 @@ def _grid(spark: SparkSession, path: str) -> DataFrame:
 
 
 def translation_grid(spark: SparkSession, path: str) -> DataFrame:
+    """Every translated source text under every discovered language, translation or NULL."""
     return _grid(spark, path)
 
 
 def missing_translations(spark: SparkSession, path: str) -> DataFrame:
+    """The remap's gap report: source texts lacking a discovered language."""
     return localization.missing_translations(_grid(spark, path))
 
 
@@ -339,37 +373,45 @@ def remap_translations(spark: SparkSession, path: str, out: str | None = None, f
 
 
 def translation_conflicts(spark: SparkSession, path: str) -> DataFrame:
+    """Source texts given different translations into one language within a workbook."""
     entries = translation_entries(spark, path)
     return localization.translation_conflicts(entries, localization.translation_memory(entries))
 
 
 def translation_reuse(spark: SparkSession, path: str) -> DataFrame:
+    """How many workbooks and languages each source text appears in."""
     return localization.translation_reuse(translation_entries(spark, path))
 
 
 def workbook_language_coverage(spark: SparkSession, path: str) -> DataFrame:
+    """Translated texts per workbook and language heading after merging."""
     entries = translation_entries(spark, path)
     memory = localization.translation_memory(entries)
     return localization.workbook_language_coverage(memory, localization.discovered_languages(entries, memory))
 
 
 def active_sheet_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The active sheet of each workbook as message records (id and source text)."""
     return localization.active_sheet_rows(_cells(spark, path))
 
 
 def sheet_language_columns(spark: SparkSession, path: str) -> DataFrame:
+    """Language columns of each active sheet with their locale and whether a later one replaces them."""
     return localization.sheet_language_columns(_cells(spark, path), read_table(spark, path, "locale_map"))
 
 
 def unknown_locale_headers(spark: SparkSession, path: str) -> DataFrame:
+    """Active-sheet language headings without a locale; their workbooks get no bundles."""
     return localization.unknown_locale_headers(sheet_language_columns(spark, path))
 
 
 def locale_bundle_messages(spark: SparkSession, path: str) -> DataFrame:
+    """The messages each locale bundle will contain, in sheet order."""
     return localization.locale_bundle_messages(_cells(spark, path), read_table(spark, path, "locale_map"))
 
 
 def render_ts_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Each bundle message rendered as its XML message element."""
     return localization.render_ts_messages(locale_bundle_messages(spark, path))
 
 
@@ -386,14 +428,17 @@ def _snapshots(spark: SparkSession, path: str) -> DataFrame:
 
 
 def extract_listing_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Every stored page's listing rows, numbered in page order, as cell texts."""
     return listings.extract_listing_rows(_snapshots(spark, path)).select("snapshot_id", "row_no", "cells")
 
 
 def format_listing_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every listing row as one report line."""
     return listings.format_listing_lines(listings.extract_listing_rows(_snapshots(spark, path)))
 
 
 def head_per_snapshot(spark: SparkSession, path: str, n: int = listings.SEARCH_ROWS) -> DataFrame:
+    """The first n listing rows of every stored page (negative n drops rows from the end)."""
     return listings.head_per_snapshot(_snapshots(spark, path), n)
 
 
@@ -401,10 +446,12 @@ def search_listings(
     spark: SparkSession, path: str, search_text: str | None = None, zone: str = listings.SEARCH_ZONE,
     n: int = listings.SEARCH_ROWS,
 ) -> DataFrame:
+    """First rows of each page of an item search in a zone, as report lines."""
     return listings.search_listings(_snapshots(spark, path), search_text, zone, n)
 
 
 def listing_numbers(spark: SparkSession, path: str) -> DataFrame:
+    """Quantity and price parsed from every listing row; NULL where they do not parse."""
     return listings.listing_numbers(listings.extract_listing_rows(_snapshots(spark, path)))
 
 
@@ -412,6 +459,7 @@ def screen_zone_prices(
     spark: SparkSession, path: str, category: str = listings.SCREEN_CATEGORY,
     zones: Sequence[str] = listings.SCREEN_ZONES,
 ) -> DataFrame:
+    """Rows of category searches whose price does not exceed the quantity, per screened zone."""
     return listings.screen_zone_prices(_snapshots(spark, path), read_table(spark, path, "trade_zone"), category, zones)
 
 
@@ -428,22 +476,27 @@ def snapshot_selection(
     spark: SparkSession, path: str, zones: Sequence[str] = listings.SCREEN_ZONES, category: str | None = None,
     search_text: str | None = None,
 ) -> DataFrame:
+    """Stored pages picked by the search that produced them."""
     return listings.snapshot_selection(_snapshots(spark, path), zones, category, search_text).select(
         "snapshot_id", "zone", "category", "search_text", "captured_at"
     )
 
 
 def latest_snapshot_per_search(spark: SparkSession, path: str) -> DataFrame:
+    """The newest stored page of each distinct search, with the page count."""
     return listings.latest_snapshot_per_search(_snapshots(spark, path))
 
 
 def search_term_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Searches per zone and item text, with pages that returned no rows."""
     return listings.search_term_counts(_snapshots(spark, path))
 
 
 def zone_price_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate price quartiles per zone and category, with exact row counts."""
     return listings.zone_price_quantiles(_snapshots(spark, path))
 
 
 def approx_sellers_per_zone(spark: SparkSession, path: str) -> DataFrame:
+    """Approximate distinct sellers per zone, with exact row counts."""
     return listings.approx_sellers_per_zone(_snapshots(spark, path))
