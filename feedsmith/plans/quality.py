@@ -127,8 +127,9 @@ def untranslated_assets(assets: DataFrame, texts: DataFrame, language_id: int =
 
 def translation_coverage(assets: DataFrame, texts: DataFrame, gui_language: DataFrame) -> DataFrame:
     """Share of current objects of each feed kind that have text in each interface language."""
-    kinds = assets.sparkSession.createDataFrame([(k,) for k in FEED_KINDS], "asset_kind string")
-    languages = gui_language.select("language_id").distinct()
+    grid = gui_language.select("language_id").distinct().select(
+        F.explode(F.array(*[F.lit(k) for k in FEED_KINDS])).alias("asset_kind"), "language_id"
+    )
     objects = assets.where(F.col("asset_kind").isin(FEED_KINDS)).groupBy("asset_kind").agg(
         F.count(F.lit(1)).alias("objects")
     )
@@ -138,8 +139,7 @@ def translation_coverage(assets: DataFrame, texts: DataFrame, gui_language: Data
         .groupBy("asset_kind", "language_id").agg(F.count(F.lit(1)).alias("with_text"))
     )
     return (
-        kinds.crossJoin(languages)
-        .join(objects, "asset_kind", "left")
+        grid.join(objects, "asset_kind", "left")
         .join(with_text, ["asset_kind", "language_id"], "left")
         .select(
             "asset_kind", "language_id",
