@@ -65,3 +65,26 @@ def test_scoped_export_of_all_languages(spark, two_catalogs, tables_small, table
     for name, path in (("a", tables_small), ("b", tables_odd)):
         alone = jobs.export_feeds_all_languages(spark, path, out=str(tmp_path / f"alone-{name}"))
         assert _alone(docs, name) == spark_rows(alone)
+
+
+def test_scoped_quality_reports(spark, two_catalogs, tables_small, tables_odd):
+    from feedsmith.plans import quality
+
+    t = two_catalogs
+    assets = catalog.current_assets(t["media_asset"], SCOPE)
+    texts = catalog.current_texts(t["asset_text"], SCOPE)
+    reports = {
+        "dangling_references": quality.dangling_references(
+            assets, texts, t["asset_genre"], t["genre"], t["object_relationship"], SCOPE),
+        "orphan_episodes": quality.orphan_episodes(assets, SCOPE),
+        "id_collision_report": quality.id_collision_report(
+            assets, texts.where(F.col("language_id") == 25), t["asset_genre"], t["genre"], 25, SCOPE),
+        "untranslated_assets": quality.untranslated_assets(assets, texts, 25, SCOPE),
+        "translation_coverage": quality.translation_coverage(assets, texts, t["gui_language"], SCOPE),
+        "series_episode_counts": quality.series_episode_counts(assets, texts, SCOPE),
+        "export_duplicate_audit": quality.export_duplicate_audit(
+            t["media_asset"], t["asset_text"], t["asset_genre"], assets, texts, SCOPE),
+    }
+    for name, path in (("a", tables_small), ("b", tables_odd)):
+        for report, df in reports.items():
+            assert _alone(df, name) == spark_rows(getattr(jobs, report)(spark, path)), (report, name)
