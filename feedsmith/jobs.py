@@ -33,7 +33,10 @@ def should_stage(spark: SparkSession, path: str) -> bool:
     setting = (spark.conf.get(STAGE_CONF, None) or "").strip().lower()
     if setting in ("true", "false"):
         return setting == "true"
-    size = sum(input_bytes(spark, f"{path.rstrip('/')}/{name}.parquet") for name in ("media_asset", "asset_text"))
+    try:
+        size = sum(input_bytes(spark, f"{path.rstrip('/')}/{name}.parquet") for name in ("media_asset", "asset_text"))
+    except Exception:  # a session without access to the file system's metadata: do not stage
+        return False
     return size >= STAGE_MIN_BYTES
 
 

@@ -209,3 +209,12 @@ def test_nested_translations_match_memory(spark, tables_small):
         memory[(r["workbook"], r["source"])][r["language"]] = r["translation"]
     got = {(r["workbook"], r["source"]): dict(r["translations"]) for r in jobs.nested_translations(spark, tables_small).collect()}
     assert got == dict(memory)
+
+
+def test_extract_rows_on_odd_pages(spark, tables_odd):
+    pages = jobs.read_table(spark, tables_odd, "market_snapshot").collect()
+    expected = [
+        (p["snapshot_id"], i + 1, tuple(cells))
+        for p in pages for i, cells in enumerate(parse_listing_rows(p["html"]) or [])
+    ]
+    assert_same_rows(spark_rows(jobs.extract_listing_rows(spark, tables_odd)), spark_rows_like(expected), "odd")
