@@ -35,6 +35,8 @@ TS_HEADER = '<?xml version="1.0" encoding="utf-8"?>\n<!DOCTYPE TS>\n<TS version=
 TS_FOOTER = "\n</context>\n</TS>"
 
 SHEET = ["workbook", "sheet_index"]
+# Row numbers of an active sheet generated per task.
+ROW_CHUNK = 100_000
 
 
 # --------------------------------------------------------------------------- remap
@@ -171,8 +173,17 @@ def active_sheet_rows(cells: DataFrame) -> DataFrame:
     """
     active = active_cells(cells)
     last = active.groupBy("workbook").agg(F.max("row_no").alias("last_row"))
-    rows = last.where(F.col("last_row") > HEADER_ROW).select(
-        "workbook", F.explode(F.sequence(F.lit(2).cast("bigint"), F.col("last_row"))).alias("row_no")
+    # Row numbers are generated in chunks spread over tasks, so a very long sheet is not
+    # enumerated by one task.
+    chunk = F.lit(ROW_CHUNK).cast("bigint")
+    chunks = last.where(F.col("last_row") > HEADER_ROW).select(
+        "workbook", "last_row",
+        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("last_row") - 2) / chunk).cast("bigint")))
+        .alias("chunk"),
+    ).repartition("workbook", "chunk")
+    first = F.lit(2).cast("bigint") + F.col("chunk") * chunk
+    rows = chunks.select(
+        "workbook", F.explode(F.sequence(first, F.least(F.col("last_row"), first + chunk - 1))).alias("row_no")
     )
     pivot = (
         active.where((F.col("row_no") > HEADER_ROW) & F.col("col_no").isin(1, SOURCE_COL))

@@ -97,3 +97,19 @@ def test_stored_current_tables_give_the_same_feeds(spark, tables_odd):
     finally:
         spark.conf.unset(STAGE_CONF)
     assert staged == direct
+
+
+def test_active_sheet_rows_across_row_chunks(spark, monkeypatch):
+    monkeypatch.setattr(localization, "ROW_CHUNK", 3)
+    # made-up cells: a sparse sheet, a header-only sheet and a short one
+    rows = [("w", 0, "S", True, r, c, f"v{r}{c}") for r in (1, 2, 5, 10) for c in (1, 2)]
+    rows += [("x", 0, "S", True, 1, 1, "ID"), ("y", 0, "S", True, 4, 1, "m"), ("y", 1, "T", False, 9, 1, "no")]
+    cells = spark.createDataFrame(
+        rows, "workbook string, sheet_index long, sheet_name string, is_active boolean, row_no long, col_no long, "
+        "value string",
+    )
+    got = sorted((r.workbook, r.row_no, r.message_id, r.source) for r in localization.active_sheet_rows(cells).collect())
+    expected = [("w", n, f"v{n}1" if n in (2, 5, 10) else None, f"v{n}2" if n in (2, 5, 10) else None)
+                for n in range(2, 11)]
+    expected += [("y", n, "m" if n == 4 else None, None) for n in range(2, 5)]
+    assert got == expected
