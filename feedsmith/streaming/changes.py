@@ -60,16 +60,20 @@ class VersionedUpsert:
         if not path_exists(spark, f"{stage}/_SUCCESS"):
             if batch.isEmpty():
                 return
-            changes = self._latest(batch).withColumn(BUCKET, bucket_of(self.keys, self.buckets))
-            if path_exists(spark, self.current_path):
-                # At most `buckets` values: a bounded broadcast, and the filter that prunes partitions.
-                touched = F.broadcast(changes.select(BUCKET).distinct())
-                stored = spark.read.parquet(self.current_path).join(touched, BUCKET, "left_semi")
-                merged = self._latest(stored.select(*self.columns).unionByName(changes.select(*self.columns)))
-                merged = merged.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
-            else:
-                merged = changes
-            merged.write.mode("overwrite").parquet(stage)
+            # The batch reduced to one row per key is read twice (touched buckets, merge): keep it.
+            changes = self._latest(batch).withColumn(BUCKET, bucket_of(self.keys, self.buckets)).persist()
+            try:
+                if path_exists(spark, self.current_path):
+                    # At most `buckets` values: a bounded broadcast, and the filter that prunes partitions.
+                    touched = F.broadcast(changes.select(BUCKET).distinct())
+                    stored = spark.read.parquet(self.current_path).join(touched, BUCKET, "left_semi")
+                    merged = self._latest(stored.select(*self.columns).unionByName(changes.select(*self.columns)))
+                    merged = merged.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
+                else:
+                    merged = changes
+                merged.write.mode("overwrite").parquet(stage)
+            finally:
+                changes.unpersist()
         (
             spark.read.parquet(stage)
             .repartition(BUCKET)
