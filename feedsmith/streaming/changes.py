@@ -25,7 +25,8 @@ from feedsmith.operators.versions import latest_version
 from feedsmith.session import path_exists
 
 BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
+# Buckets of the current table; size it so one bucket holds a few GB (a batch rewrites whole buckets).
+DEFAULT_BUCKETS = 256
 
 
 def bucket_of(keys: Sequence[str], buckets: int) -> Column:
@@ -74,9 +75,11 @@ class VersionedUpsert:
                 merged.write.mode("overwrite").parquet(stage)
             finally:
                 changes.unpersist()
+        # Range partitioning on (bucket, key) gives each task a contiguous slice: a task writes files
+        # for one or two buckets, and a large bucket is split over several tasks.
         (
             spark.read.parquet(stage)
-            .repartition(BUCKET)
+            .repartitionByRange(F.col(BUCKET), *[F.col(k) for k in self.keys])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
