@@ -130,7 +130,8 @@ def untranslated_assets(
         assets.where(F.col("asset_kind").isin(FEED_KINDS)).select(*_k(scope, *ASSET_KEY))
         .join(per_object, _k(scope, *ASSET_KEY), "left")
         .where(F.coalesce(F.col("has"), F.lit(0)) == 0)
-        .select(*scope, "asset_kind", "asset_id", F.coalesce("other_languages", F.lit(0)).cast("bigint").alias("other_languages"))
+        .select(*scope, "asset_kind", "asset_id",
+                F.coalesce("other_languages", F.lit(0)).cast("bigint").alias("other_languages"))
     )
 
 
