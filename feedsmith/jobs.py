@@ -418,10 +418,17 @@ def render_ts_messages(spark: SparkSession, path: str) -> DataFrame:
     return localization.render_ts_messages(locale_bundle_messages(spark, path))
 
 
-def build_locale_bundles(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
-    """Validates the headings, then writes one bundle per workbook and locale under ``out``."""
+def build_locale_bundles(
+    spark: SparkSession, path: str, out: str | None = None, strict: bool = False, escape: bool = True
+) -> DataFrame:
+    """Validates the headings, then writes one bundle per workbook and locale under ``out``.
+
+    With ``strict`` any heading without a locale stops the job before a bundle is written.
+    """
     out = out or fresh_subdir(spark, "locale-bundles")
-    return localization.write_bundles(_cells(spark, path), read_table(spark, path, "locale_map"), out)
+    return localization.write_bundles(
+        _cells(spark, path), read_table(spark, path, "locale_map"), out, strict=strict, escape=escape
+    )
 
 
 # --------------------------------------------------------------------------- listings

@@ -240,11 +240,10 @@ def locale_bundle_messages(cells: DataFrame, locale_map: DataFrame) -> DataFrame
     )
 
 
-def render_ts_messages(messages: DataFrame) -> DataFrame:
-    """Each bundle message as its XML ``message`` element (values escaped, NULL id as None)."""
-    return messages.select(
-        "workbook", "locale", "row_no", render_ts_message("message_id", "source", "translation").alias("element")
-    )
+def render_ts_messages(messages: DataFrame, escape: bool = True) -> DataFrame:
+    """Each bundle message as its XML ``message`` element (values escaped unless asked, NULL id as None)."""
+    element = render_ts_message("message_id", "source", "translation", escape)
+    return messages.select("workbook", "locale", "row_no", element.alias("element"))
 
 
 def bundle_list(cells: DataFrame, locale_map: DataFrame) -> DataFrame:
@@ -270,25 +269,32 @@ def assemble_bundles(elements: DataFrame, bundles: DataFrame) -> DataFrame:
     )
 
 
-def build_locale_bundles(cells: DataFrame, locale_map: DataFrame) -> DataFrame:
+def build_locale_bundles(cells: DataFrame, locale_map: DataFrame, escape: bool = True) -> DataFrame:
     """One TS document per (workbook, locale) of the valid workbooks, even without messages."""
-    elements = render_ts_messages(locale_bundle_messages(cells, locale_map))
+    elements = render_ts_messages(locale_bundle_messages(cells, locale_map), escape)
     return assemble_bundles(elements, bundle_list(cells, locale_map))
 
 
-def write_bundles(cells: DataFrame, locale_map: DataFrame, out: str) -> DataFrame:
+def write_bundles(
+    cells: DataFrame, locale_map: DataFrame, out: str, strict: bool = False, escape: bool = True
+) -> DataFrame:
     """Validate the headings, then write one bundle file per workbook and locale under ``out``.
 
     The headings without a locale are written first to ``out/unknown_locale_headers``; their
-    workbooks get no bundles. The rendered messages are stored once under ``out/messages`` and both
-    the bundle files (``out/bundles/workbook=.../locale=...``) and the returned documents come from
-    that copy.
+    workbooks get no bundles, or, with ``strict``, nothing is written and the call fails. The
+    rendered messages are stored once under ``out/messages`` and both the bundle files
+    (``out/bundles/workbook=.../locale=...``) and the returned documents come from that copy.
     """
     spark = cells.sparkSession
     columns = sheet_language_columns(cells, locale_map)
-    unknown_locale_headers(columns).write.mode("errorifexists").parquet(f"{out}/unknown_locale_headers")
+    unknown = unknown_locale_headers(columns)
+    unknown.write.mode("errorifexists").parquet(f"{out}/unknown_locale_headers")
+    if strict:
+        found = spark.read.parquet(f"{out}/unknown_locale_headers").limit(1).count()
+        if found:
+            raise ValueError(f"language headings without a locale; see {out}/unknown_locale_headers")
     bundles = bundle_columns(columns).select("workbook", "locale").distinct()
-    render_ts_messages(locale_bundle_messages(cells, locale_map)).write.mode("errorifexists").parquet(
+    render_ts_messages(locale_bundle_messages(cells, locale_map), escape).write.mode("errorifexists").parquet(
         f"{out}/messages"
     )
     stored = spark.read.parquet(f"{out}/messages")

@@ -135,3 +135,32 @@ def test_all_language_export_matches_single_language_exports(spark, tables_small
         expected = spark_rows(one.select("feed", "items", "document"))
         got = spark_rows(every.where(F.col("language_id") == language).select("feed", "items", "document"))
         assert got == expected, language
+
+
+def test_strict_bundles_stop_before_writing(spark, tables_small, tmp_path):
+    import os
+
+    import pytest as _pytest
+
+    unknown = jobs.unknown_locale_headers(spark, tables_small).count()
+    out = str(tmp_path / "strict")
+    if unknown:
+        with _pytest.raises(ValueError):
+            jobs.build_locale_bundles(spark, tables_small, out=out, strict=True)
+        assert not os.path.exists(f"{out}/bundles")
+    else:
+        jobs.build_locale_bundles(spark, tables_small, out=out, strict=True)
+
+
+def test_unescaped_messages_keep_raw_text(spark):
+    from feedsmith.plans import localization
+
+    # made-up message with XML-special characters and a missing id
+    messages = spark.createDataFrame(
+        [("w", "de_DE", 2, None, "a & <b>", "c 'd' \"e\"")],
+        "workbook string, locale string, row_no long, message_id string, source string, translation string",
+    )
+    raw = localization.render_ts_messages(messages, escape=False).first()["element"]
+    escaped = localization.render_ts_messages(messages).first()["element"]
+    assert '<message id="None">' in raw and "<source>a & <b></source>" in raw
+    assert "<source>a &amp; &lt;b&gt;</source>" in escaped and "&apos;d&apos; &quot;e&quot;" in escaped
