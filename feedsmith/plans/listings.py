@@ -25,7 +25,9 @@ SCREEN_CATEGORY = "23"
 SEARCH_ZONE = "13"
 SEARCH_ROWS = 20
 
-QUANTITY_CELL = 5  # 1-based position of the quantity cell
+# Cells compared by the price screen, as 1-based positions (negative: counted from the end).
+QUANTITY_CELL = 5
+PRICE_CELL = -1
 REPORT_RULE = "----------------------"
 REPORT_HEADING = "finding credit prices for zone: "
 
@@ -83,34 +85,45 @@ def search_listings(
     return format_listing_lines(head_rows(extract_listing_rows(pages), n))
 
 
-def listing_numbers(rows: DataFrame) -> DataFrame:
+def cell_numbers(quantity_cell: int = QUANTITY_CELL, price_cell: int = PRICE_CELL) -> tuple:
+    """Quantity and price columns: whole numbers from the given cells, commas removed from the price.
+
+    A missing cell or text that is not a whole number gives NULL.
+    """
+    quantity = parse_whole_number(F.try_element_at("cells", F.lit(quantity_cell)))
+    price = parse_whole_number(F.try_element_at("cells", F.lit(price_cell)), drop_commas=True)
+    return quantity.alias("quantity"), price.alias("price")
+
+
+def listing_numbers(rows: DataFrame, quantity_cell: int = QUANTITY_CELL, price_cell: int = PRICE_CELL) -> DataFrame:
     """Quantity (fifth cell) and price (last cell, commas removed) as whole numbers or NULL."""
-    return rows.select(
-        "snapshot_id", "row_no",
-        parse_whole_number(F.try_element_at("cells", F.lit(QUANTITY_CELL))).alias("quantity"),
-        parse_whole_number(F.try_element_at("cells", F.lit(-1)), drop_commas=True).alias("price"),
-    )
+    return rows.select("snapshot_id", "row_no", *cell_numbers(quantity_cell, price_cell))
 
 
-def _numbers_with_cells(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(
-        "quantity", parse_whole_number(F.try_element_at("cells", F.lit(QUANTITY_CELL)))
-    ).withColumn("price", parse_whole_number(F.try_element_at("cells", F.lit(-1)), drop_commas=True))
+def _numbers_with_cells(rows: DataFrame, quantity_cell: int = QUANTITY_CELL, price_cell: int = PRICE_CELL) -> DataFrame:
+    return rows.select("*", *cell_numbers(quantity_cell, price_cell))
 
 
 def screen_zone_prices(
     snapshots: DataFrame, trade_zone: DataFrame, category: str = SCREEN_CATEGORY,
-    zones: Sequence[str] = SCREEN_ZONES,
+    zones: Sequence[str] = SCREEN_ZONES, quantity_cell: int = QUANTITY_CELL, price_cell: int = PRICE_CELL,
 ) -> DataFrame:
     """Rows of category searches in the screened zones whose price does not exceed the quantity."""
     pages = snapshot_selection(snapshots, zones, category, None)
     rows = extract_listing_rows(pages, keep=["snapshot_id", "zone", "captured_at"])
-    return screen_rows(rows, trade_zone)
+    return screen_rows(rows, trade_zone, quantity_cell=quantity_cell, price_cell=price_cell)
+
 
+def screen_rows(
+    rows: DataFrame, trade_zone: DataFrame, with_time: bool = False, quantity_cell: int = QUANTITY_CELL,
+    price_cell: int = PRICE_CELL,
+) -> DataFrame:
+    """The price test and zone labels applied to parsed rows carrying ``zone`` (and ``captured_at``).
 
-def screen_rows(rows: DataFrame, trade_zone: DataFrame, with_time: bool = False) -> DataFrame:
-    """The price test and zone labels applied to parsed rows carrying ``zone`` (and ``captured_at``)."""
-    passed = _numbers_with_cells(rows).where(
+    A row passes when both numbers parse and the price cell's value does not exceed the quantity
+    cell's; with a five-cell row and the default cells, both are the same cell.
+    """
+    passed = _numbers_with_cells(rows, quantity_cell, price_cell).where(
         F.col("quantity").isNotNull() & F.col("price").isNotNull() & (F.col("price") <= F.col("quantity"))
     )
     cols = ["zone", "zone_name", "zone_order", "snapshot_id", "row_no", "quantity", "price", "line"]
