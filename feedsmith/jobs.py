@@ -2,7 +2,8 @@
 
 ``path`` is the folder holding the tables as ``<name>.parquet``. Each job reads what it needs and
 returns a lazy DataFrame; nothing is collected. Single-language jobs filter the text export on the
-language before merging versions, so the predicate reaches the Parquet scan.
+language before merging versions, so the predicate reaches the Parquet scan. Jobs that write take an
+``out`` folder (default: a new folder under the session's checkpoint folder).
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from feedsmith.plans import catalog, export, history, listings, localization, qu
 from feedsmith.plans.catalog import DEFAULT_LANGUAGE
 from feedsmith.session import fresh_subdir, input_bytes
 from feedsmith.sources.sqlite import CATALOG_COLUMN, read_catalog_databases
-from feedsmith.sources.tables import CATALOG_SCHEMAS
-from feedsmith.sources.tables import ASSET_TEXT_COLUMNS, MEDIA_ASSET_COLUMNS, Tables, read_table, read_table_stream
+from feedsmith.sources.tables import (
+    ASSET_TEXT_COLUMNS, CATALOG_SCHEMAS, MEDIA_ASSET_COLUMNS, Tables, read_table, read_table_stream,
+)
 from feedsmith.streaming import changes
 from feedsmith.streaming import listings as listing_streams
 
