@@ -26,11 +26,16 @@ def with_position(
     order: Sequence[str | Column],
     by: Sequence[str] = (),
     name: str = "position",
+    few_groups: bool = False,
 ) -> DataFrame:
     """Add ``name`` numbering rows from 1 within each ``by`` group in ``order``.
 
     ``order`` should be a total order (append key columns to break ties); string items sort
     ascending with NULLs first, Column items are used as given (e.g. ``F.col("x").desc()``).
+
+    The offset table has at most one row per range partition plus one per group. Without groups,
+    or with ``few_groups`` (the caller knows the groups are a small dimension, such as interface
+    languages), it is broadcast, so the numbered rows are not shuffled again for the join.
     """
     by = list(by)
     sort_exprs = [F.col(b).asc_nulls_first() for b in by] + [_asc(o) for o in order]
@@ -60,6 +65,8 @@ def with_position(
     )
     # The planner broadcasts the offsets when they are small (always, without groups) and joins
     # by (partition, group) otherwise; the tags were computed before any exchange, so either is exact.
+    if few_groups or not by:
+        offsets = F.broadcast(offsets)
     joined = tagged.join(offsets, cond)
     position = (F.col("__offset") + F.col("__rid") - F.col("__first") + 1).cast("bigint")
     return joined.select(*[F.col(c) for c in df.columns], position.alias(name))

@@ -333,7 +333,7 @@ def showcase_feed(
     ``language_id``; positions restart per language (and scope).
     """
     rows = showcase_rows(assets, texts, language_id, scope)
-    ranked = with_position(rows, SHOWCASE_ORDER, by=_k(scope, "language_id"))
+    ranked = with_position(rows, SHOWCASE_ORDER, by=_k(scope, "language_id"), few_groups=True)
     return ranked.select(*_feed_columns(scope, language_id, ["position", *SHOWCASE_COLUMNS]))
 
 
@@ -386,7 +386,7 @@ def listen_feed(
     is built and ``language_id`` is kept.
     """
     rows = listen_rows(assets, texts, asset_genre, genre, language_id, scope)
-    ranked = with_position(rows, LISTEN_ORDER, by=_k(scope, "language_id"))
+    ranked = with_position(rows, LISTEN_ORDER, by=_k(scope, "language_id"), few_groups=True)
     return ranked.select(*_feed_columns(scope, language_id, ["position", "genre_id", "aod_id", *LISTEN_COLUMNS]))
 
 
@@ -480,7 +480,7 @@ def watch_feed(
     ``language_id=None`` every language of ``texts`` is built and ``language_id`` is kept.
     """
     groups = watch_groups(watch_candidates(assets, texts, asset_genre, genre, language_id, scope), scope)
-    ranked = with_position(groups, WATCH_ORDER, by=_k(scope, "language_id"))
+    ranked = with_position(groups, WATCH_ORDER, by=_k(scope, "language_id"), few_groups=True)
     return ranked.select(*_feed_columns(scope, language_id, ["position", "genre_id", "group_key", *WATCH_COLUMNS]))
 
 
