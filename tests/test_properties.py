@@ -113,3 +113,41 @@ def test_active_sheet_rows_across_row_chunks(spark, monkeypatch):
                 for n in range(2, 11)]
     expected += [("y", n, "m" if n == 4 else None, None) for n in range(2, 5)]
     assert got == expected
+
+
+WHOLE_TEXT = st.text(alphabet=list("0123456789+-, .\t_ ١xe"), max_size=12)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(WHOLE_TEXT, min_size=1, max_size=40))
+def test_whole_number_parsing_matches_the_rule(spark, texts):
+    import re
+
+    from feedsmith.functions.text import parse_whole_number
+
+    space = " \t\n\x0b\f\r"
+    rule = re.compile(f"^[{space}]*[+-]?[0-9]+[{space}]*$")
+
+    def expected(text, commas):
+        text = text.replace(",", "") if commas else text
+        if not rule.match(text):
+            return None
+        value = int(text.strip(space))
+        return value if -(2**63) <= value < 2**63 else None
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, t string")
+    got = df.select("id", parse_whole_number("t").alias("a"), parse_whole_number("t", drop_commas=True).alias("b"))
+    for r in got.collect():
+        assert (r["a"], r["b"]) == (expected(texts[r["id"]], False), expected(texts[r["id"]], True)), texts[r["id"]]
+
+
+def test_whole_number_odd_texts(spark):
+    from feedsmith.functions.text import parse_whole_number
+
+    cases = {
+        " 12 ": 12, "+5": 5, "-7": -7, "1,200": None, "1.5": None, "n/a": None, "": None, "1_000": None,
+        "\u00a012": None, "\u0661\u0662": None, "9223372036854775807": 9223372036854775807, "9223372036854775808": None,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r["t"]: r["v"] for r in df.select("t", parse_whole_number("t").alias("v")).collect()}
+    assert got == cases
