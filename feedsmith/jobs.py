@@ -169,6 +169,14 @@ def watch_feed_changes(
     return history.watch_feed_changes(t.media_asset, t.asset_text, t.asset_genre, t.genre, since, language_id)
 
 
+def listen_feed_changes(
+    spark: SparkSession, path: str, since: str = "2026-07-01 00:00:00", language_id: int = DEFAULT_LANGUAGE
+) -> DataFrame:
+    """Listen-feed rows added, removed or changed between ``since`` and the latest exports."""
+    t = Tables(spark, path)
+    return history.listen_feed_changes(t.media_asset, t.asset_text, t.asset_genre, t.genre, since, language_id)
+
+
 # --------------------------------------------------------------------------- related content
 
 def related_link_targets(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:

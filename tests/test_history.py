@@ -48,3 +48,29 @@ def test_changes_match_a_plain_diff(spark, tables_small):
 
 def test_no_changes_since_the_last_version(spark, tables_odd):
     assert jobs.watch_feed_changes(spark, tables_odd, since="2027-01-01 00:00:00").count() == 0
+
+
+def test_listen_changes_match_a_plain_diff(spark, tables_small):
+    from feedsmith.plans.history import listen_feed_as_of
+
+    since = "2026-05-01 00:00:00"
+    before = {(r["genre_id"], r["aod_id"]): r for r in listen_feed_as_of(*_tables(spark, tables_small), since).collect()}
+    after = {(r["genre_id"], r["aod_id"]): r for r in jobs.listen_feed(spark, tables_small).collect()}
+    columns = ["poster_small", "poster_medium", "poster_large", "title", "subheader"]
+    expected = set()
+    for key in before.keys() | after.keys():
+        b, a = before.get(key), after.get(key)
+        if b is None:
+            change = "added"
+        elif a is None:
+            change = "removed"
+        elif any(b[c] != a[c] for c in columns):
+            change = "changed"
+        else:
+            continue
+        expected.add((*key, change, b and b["position"], a and a["position"]))
+    got = {
+        (r["genre_id"], r["aod_id"], r["change"], r["position_before"], r["position_after"])
+        for r in jobs.listen_feed_changes(spark, tables_small, since=since).collect()
+    }
+    assert got == expected and got
