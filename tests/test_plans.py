@@ -16,7 +16,8 @@ CATALOG_JOBS = [
     "video_union", "first_watch_movie", "watch_synopsis_feed", "synopsis_all_movies", "feeds_all_languages",
     "genre_feed_sizes", "related_link_targets", "related_per_object", "watch_related_feed", "feed_item_xml",
     "dangling_references", "orphan_episodes", "id_collision_report", "untranslated_assets",
-    "translation_coverage", "series_episode_counts", "export_duplicate_audit",
+    "translation_coverage", "series_episode_counts", "export_duplicate_audit", "watch_feed_changes",
+    "listen_feed_changes",
 ]
 WORKBOOK_JOBS = [
     "translation_entries", "translation_memory", "nested_translations", "discovered_languages",
@@ -64,3 +65,9 @@ def test_scans_read_only_needed_columns(spark, tables_tiny):
     plan = plan_of(jobs.translation_entries(spark, tables_tiny))
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert schemas and all("sheet_name" not in s and "is_active" not in s for s in schemas)
+
+
+def test_as_of_filter_reaches_the_scans(spark, tables_tiny):
+    plan = plan_of(jobs.watch_feed_changes(spark, tables_tiny, since="2026-05-01 00:00:00"))
+    pushed = re.findall(r"PushedFilters: \[(.*)\]", plan)
+    assert any("LessThanOrEqual(modified_at" in p for p in pushed)
