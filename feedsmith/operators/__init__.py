@@ -1 +1,2 @@
-"""operators."""
+"""Reusable DataFrame operators: one whole row per key (latest version, first under an ordering)
+and distributed row numbering within groups."""
