@@ -3,9 +3,14 @@
 ``row_number().over(Window.orderBy(...))`` moves every row into one task. Instead the rows are
 range-partitioned on the ordering, sorted within partitions, and tagged with their partition id and
 a per-partition increasing id. A small table of row counts per (partition, group) - bounded by the
-number of partitions times the groups that straddle them - gives each segment its offset, and the
-position is offset + index within the segment. Groups (``by``) may be arbitrarily large: a hot group
-spans several range partitions instead of landing in one task.
+number of partitions plus the number of groups - gives each segment its offset, and the position is
+offset + index within the segment. Groups (``by``) may be arbitrarily large: a hot group spans
+several range partitions instead of landing in one task.
+
+The tagged rows are written once to a new folder under the session's work folder and both the
+counts and the numbering read that copy. Computing the tags twice would not be safe: each
+computation samples its own range bounds and adaptive execution may merge partitions differently,
+so partition ids could disagree between the two.
 """
 
 from __future__ import annotations
@@ -16,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedsmith.session import fresh_subdir
+
 
 def _asc(c: str | Column) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
@@ -38,13 +45,17 @@ def with_position(
     languages), it is broadcast, so the numbered rows are not shuffled again for the join.
     """
     by = list(by)
+    spark = df.sparkSession
     sort_exprs = [F.col(b).asc_nulls_first() for b in by] + [_asc(o) for o in order]
-    tagged = (
+    folder = fresh_subdir(spark, "numbered") + "/rows"
+    (
         df.repartitionByRange(*sort_exprs)
         .sortWithinPartitions(*sort_exprs)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__rid", F.monotonically_increasing_id())
+        .write.mode("errorifexists").parquet(folder)
     )
+    tagged = spark.read.parquet(folder)
     segments = tagged.groupBy("__pid", *by).agg(
         F.count(F.lit(1)).alias("__n"), F.min("__rid").alias("__first")
     )
@@ -63,8 +74,7 @@ def with_position(
         lambda a, b: a & b,
         [F.col("__pid") == F.col("__opid")] + [F.col(b).eqNullSafe(F.col(f"__ob{i}")) for i, b in enumerate(by)],
     )
-    # The planner broadcasts the offsets when they are small (always, without groups) and joins
-    # by (partition, group) otherwise; the tags were computed before any exchange, so either is exact.
+    # The tags are stored values, so any join strategy is exact.
     if few_groups or not by:
         offsets = F.broadcast(offsets)
     joined = tagged.join(offsets, cond)

@@ -49,7 +49,11 @@ def test_no_cartesian_product_or_row_udf(spark, tables_tiny, name):
 
 
 def test_language_and_kind_filters_reach_the_scans(spark, tables_tiny):
-    plan = plan_of(jobs.showcase_feed(spark, tables_tiny, language_id=25))
+    # the feed's rows before numbering: the part of the job that reads the exports
+    from feedsmith.plans import catalog
+
+    _, assets, texts = jobs._catalog(spark, tables_tiny, 25)
+    plan = plan_of(catalog.showcase_rows(assets, texts, 25))
     pushed = re.findall(r"PushedFilters: \[(.*)\]", plan)
     assert any("EqualTo(language_id,25)" in p and "EqualTo(asset_kind,showcase)" in p for p in pushed)
     assert any("EqualTo(asset_kind,showcase)" in p for p in pushed if "language_id" not in p)
@@ -68,6 +72,13 @@ def test_scans_read_only_needed_columns(spark, tables_tiny):
 
 
 def test_as_of_filter_reaches_the_scans(spark, tables_tiny):
-    plan = plan_of(jobs.watch_feed_changes(spark, tables_tiny, since="2026-05-01 00:00:00"))
+    from feedsmith.plans import catalog
+    from feedsmith.plans.history import as_of
+
+    t = jobs.Tables(spark, tables_tiny)
+    since = "2026-05-01 00:00:00"
+    assets = catalog.current_assets(as_of(t.media_asset, since))
+    texts = catalog.current_texts(as_of(t.asset_text, since))
+    plan = plan_of(catalog.watch_candidates(assets, texts, t.asset_genre, t.genre, 25))
     pushed = re.findall(r"PushedFilters: \[(.*)\]", plan)
     assert any("LessThanOrEqual(modified_at" in p for p in pushed)

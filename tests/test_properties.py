@@ -151,3 +151,32 @@ def test_whole_number_odd_texts(spark):
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r["t"]: r["v"] for r in df.select("t", parse_whole_number("t").alias("v")).collect()}
     assert got == cases
+
+
+def test_positions_hold_when_partitions_are_merged(spark):
+    # made-up wide rows under settings that make adaptive execution merge shuffle partitions
+    settings_before = {k: spark.conf.get(k, None) for k in (
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.parallelismFirst",
+        "spark.sql.shuffle.partitions",
+    )}
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        n = 20_000
+        df = spark.range(n).select(
+            (F.col("id") % 3).alias("g"), ((F.col("id") * 7919) % n).alias("k"), F.repeat(F.lit("x"), 200).alias("pad")
+        ).repartition(17)
+        rows = with_position(df, ["k"], by=["g"]).select("g", "k", "position").collect()
+    finally:
+        for key, value in settings_before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault(r["g"], []).append(r)
+    for rs in groups.values():
+        rs.sort(key=lambda r: r["k"])
+        assert [r["position"] for r in rs] == list(range(1, len(rs) + 1))
