@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedsmith.functions.text import join_cells, parse_whole_number
 from feedsmith.operators.versions import newest_first_key
 from feedsmith.sinks.text import write_listing_report
-from feedsmith.sources.html_listings import explode_rows, page_rows
+from feedsmith.sources.html_listings import RESULTS_TBODY_ID, explode_rows, page_rows
 
 # Trade zones screened for underpriced listings, in screen order, and the screened category.
 SCREEN_ZONES = ["4", "10", "11", "12", "13"]
@@ -47,10 +47,18 @@ def snapshot_selection(
     return out
 
 
-def extract_listing_rows(snapshots: DataFrame, keep: Sequence[str] = ("snapshot_id",)) -> DataFrame:
-    """Every page's listing rows: ``row_no`` from 1 in page order, ``cells`` as texts, ``page_rows``."""
+def extract_listing_rows(
+    snapshots: DataFrame, keep: Sequence[str] = ("snapshot_id",), tbody_id: str = RESULTS_TBODY_ID,
+    row_tag: str = "tr", cell_tag: str = "td",
+) -> DataFrame:
+    """Every page's listing rows: ``row_no`` from 1 in page order, ``cells`` as texts, ``page_rows``.
+
+    The rows are the ``row_tag`` elements of the first ``tbody`` with id ``tbody_id``, the cells
+    their ``cell_tag`` elements.
+    """
     keep = list(keep)
-    return explode_rows(page_rows(snapshots.select(*keep, "html")), keep)
+    parsed = page_rows(snapshots.select(*keep, "html"), "html", tbody_id, row_tag, cell_tag)
+    return explode_rows(parsed, keep)
 
 
 def format_listing_lines(rows: DataFrame) -> DataFrame:

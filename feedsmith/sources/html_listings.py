@@ -24,14 +24,17 @@ ROWS_TYPE = T.ArrayType(T.ArrayType(T.StringType()))
 class _ListingParser(HTMLParser):
     """Collects the rows of the first ``tbody`` with the wanted id.
 
-    Cell text is all descendant text with entities decoded and nothing trimmed. An unclosed
-    ``td`` ends at the next ``td``, ``tr`` or the end of the body; a row with only ``th`` cells is
-    an empty list. Text inside ``script``/``style`` and rows of nested tables are ignored.
+    Rows are ``row_tag`` elements and cells ``cell_tag`` elements (``tr`` and ``td`` by default).
+    Cell text is all descendant text with entities decoded and nothing trimmed. An unclosed cell
+    ends at the next cell, row or the end of the body; a row with only ``th`` cells is an empty
+    list. Text inside ``script``/``style`` and rows of nested tables are ignored.
     """
 
-    def __init__(self, tbody_id: str):
+    def __init__(self, tbody_id: str, row_tag: str = "tr", cell_tag: str = "td"):
         super().__init__(convert_charrefs=True)
         self.tbody_id = tbody_id
+        self.row_tag = row_tag
+        self.cell_tag = cell_tag
         self.state = "before"  # before -> inside -> done
         self.depth_table = 0  # nested tables inside the results body
         self.skip = 0  # inside script or style
@@ -65,10 +68,10 @@ class _ListingParser(HTMLParser):
             return
         if self.depth_table:
             return
-        if tag == "tr":
+        if tag == self.row_tag:
             self._close_row()
             self.row = []
-        elif tag == "td":
+        elif tag == self.cell_tag:
             self._close_cell()
             if self.row is None:
                 self.row = []
@@ -96,9 +99,9 @@ class _ListingParser(HTMLParser):
         if tag == "tbody":
             self._close_row()
             self.state = "done"
-        elif tag == "tr":
+        elif tag == self.row_tag:
             self._close_row()
-        elif tag == "td":
+        elif tag == self.cell_tag:
             self._close_cell()
 
     def handle_data(self, data):
@@ -106,11 +109,13 @@ class _ListingParser(HTMLParser):
             self.cell.append(data)
 
 
-def parse_listing_rows(html: str | None, tbody_id: str = RESULTS_TBODY_ID) -> list[list[str]] | None:
+def parse_listing_rows(
+    html: str | None, tbody_id: str = RESULTS_TBODY_ID, row_tag: str = "tr", cell_tag: str = "td"
+) -> list[list[str]] | None:
     """The listing rows of one page, or None when the page has no results body."""
     if html is None:
         return None
-    parser = _ListingParser(tbody_id)
+    parser = _ListingParser(tbody_id, row_tag, cell_tag)
     parser.feed(html)
     parser.close()
     if parser.state == "before":
@@ -120,14 +125,27 @@ def parse_listing_rows(html: str | None, tbody_id: str = RESULTS_TBODY_ID) -> li
     return parser.rows
 
 
-@F.pandas_udf(ROWS_TYPE)
-def listing_rows_udf(html: pd.Series) -> pd.Series:
-    return html.map(parse_listing_rows)
+def listing_rows_udf(tbody_id: str = RESULTS_TBODY_ID, row_tag: str = "tr", cell_tag: str = "td"):
+    """A pandas UDF turning a column of pages into their rows (Arrow batches of pages per call)."""
 
+    @F.pandas_udf(ROWS_TYPE)
+    def rows_of(html: pd.Series) -> pd.Series:
+        return html.map(lambda page: parse_listing_rows(page, tbody_id, row_tag, cell_tag))
 
-def page_rows(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """Pages with their parsed listing rows as ``rows array<array<string>>`` (NULL: no results body)."""
-    return pages.withColumn("rows", listing_rows_udf(F.col(html_col))).drop(html_col)
+    return rows_of
+
+
+def page_rows(
+    pages: DataFrame, html_col: str = "html", tbody_id: str = RESULTS_TBODY_ID, row_tag: str = "tr",
+    cell_tag: str = "td",
+) -> DataFrame:
+    """Pages with their parsed listing rows as ``rows array<array<string>>`` (NULL: no results body).
+
+    The container is the first ``tbody`` whose id is ``tbody_id``; rows are its ``row_tag`` elements
+    and cells their ``cell_tag`` elements.
+    """
+    parse = listing_rows_udf(tbody_id, row_tag, cell_tag)
+    return pages.withColumn("rows", parse(F.col(html_col))).drop(html_col)
 
 
 def explode_rows(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -218,3 +218,16 @@ def test_extract_rows_on_odd_pages(spark, tables_odd):
         for p in pages for i, cells in enumerate(parse_listing_rows(p["html"]) or [])
     ]
     assert_same_rows(spark_rows(jobs.extract_listing_rows(spark, tables_odd)), spark_rows_like(expected), "odd")
+
+
+def test_other_container_and_cell_tags(spark):
+    from feedsmith.plans.listings import extract_listing_rows
+
+    # made-up page: the wanted body has another id and its cells are header cells
+    page = (
+        '<table><tbody id="marketResults"><tr><td>not this</td></tr></tbody></table>'
+        '<table><tbody id="summary"><tr><th>a</th><th>b &amp; c</th></tr><tr><th>d</th></tr></tbody></table>'
+    )
+    pages = spark.createDataFrame([("p1", page)], "snapshot_id string, html string")
+    got = extract_listing_rows(pages, tbody_id="summary", cell_tag="th").select("row_no", "cells").collect()
+    assert [(r["row_no"], r["cells"]) for r in got] == [(1, ["a", "b & c"]), (2, ["d"])]
