@@ -1,7 +1,8 @@
 """One entry point per query: ``job(spark, path, **parameters) -> DataFrame``.
 
 ``path`` is the folder holding the tables as ``<name>.parquet``. Each job reads what it needs and
-returns a lazy DataFrame; nothing is collected. Single-language jobs filter the text export on the
+returns a DataFrame; nothing is collected. Jobs that number rows or write outputs run those writes
+when called and return a DataFrame over the stored result. Single-language jobs filter the text export on the
 language before merging versions, so the predicate reaches the Parquet scan. Jobs that write take an
 ``out`` folder (default: a new folder under the session's checkpoint folder).
 """
