@@ -180,3 +180,43 @@ def test_positions_hold_when_partitions_are_merged(spark):
     for rs in groups.values():
         rs.sort(key=lambda r: r["k"])
         assert [r["position"] for r in rs] == list(range(1, len(rs) + 1))
+
+
+VERSION_ROWS = st.lists(
+    st.tuples(
+        st.sampled_from(["vod", "aod"]),
+        st.integers(min_value=1, max_value=4),
+        st.sampled_from([None, 1, 2, 3]),
+        st.sampled_from([None, "", "a", "b"]),
+        st.integers(min_value=0, max_value=3),
+    ),
+    min_size=1, max_size=40,
+)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(VERSION_ROWS)
+def test_latest_version_matches_a_plain_pick(spark, rows):
+    import datetime as dt
+
+    from feedsmith.operators.versions import latest_version
+
+    # made-up versions: (kind, id, order, poster, hour of modification), with ties and NULLs
+    data = [(k, i, o, p, dt.datetime(2026, 1, 1, h)) for k, i, o, p, h in rows]
+    df = spark.createDataFrame(
+        data, "asset_kind string, asset_id long, display_order long, poster string, modified_at timestamp_ntz"
+    )
+    got = {(r["asset_kind"], r["asset_id"]): tuple(r) for r in latest_version(
+        df, ["asset_kind", "asset_id"], "modified_at", ["display_order", "poster"]
+    ).select("asset_kind", "asset_id", "display_order", "poster", "modified_at").collect()}
+
+    def rank(row):
+        k, i, o, p, t = row
+        return (-t.timestamp(), o is not None, o or 0, p is not None, p or "")
+
+    expected = {}
+    for row in data:
+        key = row[:2]
+        if key not in expected or rank(row) < rank(expected[key]):
+            expected[key] = row
+    assert got == {k: tuple(v) for k, v in expected.items()}
