@@ -220,3 +220,35 @@ def test_latest_version_matches_a_plain_pick(spark, rows):
         if key not in expected or rank(row) < rank(expected[key]):
             expected[key] = row
     assert got == {k: tuple(v) for k, v in expected.items()}
+
+
+CELL_VALUES = st.sampled_from([None, "", " ", "0", "x", "y", "German", "French"])
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.dictionaries(
+    st.tuples(st.integers(0, 1), st.integers(1, 4), st.integers(1, 5)), CELL_VALUES, min_size=1, max_size=40
+))
+def test_merge_matches_a_plain_overwrite(spark, grid):
+    # made-up workbook cells: (sheet, row, column) -> value; row 1 holds the headings
+    rows = [("w", s, f"S{s}", s == 0, r, c, v) for (s, r, c), v in grid.items()]
+    cells = spark.createDataFrame(
+        rows, "workbook string, sheet_index long, sheet_name string, is_active boolean, row_no long, col_no long, "
+        "value string",
+    )
+    got = {(r["source"], r["language"]): r["translation"]
+           for r in localization.translation_memory(localization.translation_entries(cells)).collect()}
+
+    def blank(v):
+        return v is None or v == ""
+
+    expected = {}
+    for s, r, c in sorted(grid):
+        value = grid[(s, r, c)]
+        if r == 1 or c < 3 or blank(value):
+            continue
+        source, heading = grid.get((s, r, 2)), grid.get((s, 1, c))
+        if blank(source) or heading is None:
+            continue
+        expected[(source, heading)] = value
+    assert got == expected
