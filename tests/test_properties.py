@@ -252,3 +252,43 @@ def test_merge_matches_a_plain_overwrite(spark, grid):
             continue
         expected[(source, heading)] = value
     assert got == expected
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.sampled_from(["English", "German", "French", "Klingon"]), min_size=1, max_size=4),
+    st.dictionaries(st.tuples(st.integers(2, 5), st.integers(1, 5)), CELL_VALUES, max_size=25),
+)
+def test_bundle_messages_match_a_plain_loop(spark, headings, body):
+    # made-up active sheet: headings from column B on, then body cells; one inactive sheet beside it
+    locales = {"English": "en_US", "German": "de_DE", "French": "fr_FR"}
+    cells = [("w", 0, "S", True, 1, 1, "ID")]
+    cells += [("w", 0, "S", True, 1, c, h) for c, h in enumerate(headings, start=2)]
+    cells += [("w", 0, "S", True, r, c, v) for (r, c), v in body.items()]
+    cells += [("w", 1, "T", False, 2, 2, "other sheet")]
+    df = spark.createDataFrame(
+        cells, "workbook string, sheet_index long, sheet_name string, is_active boolean, row_no long, col_no long, "
+        "value string",
+    )
+    locale_map = spark.createDataFrame(list(locales.items()), "language string, locale string")
+    def order(t):
+        return tuple((x is None, "" if x is None else x) for x in t)
+
+    got = sorted(
+        (tuple(r) for r in localization.locale_bundle_messages(df, locale_map)
+         .select("locale", "row_no", "message_id", "source", "translation").collect()),
+        key=order,
+    )
+
+    def blank(v):
+        return v is None or v == ""
+
+    expected = []
+    if all(h in locales for h in headings):
+        last_col = {h: c for c, h in enumerate(headings, start=2)}
+        for heading, col in last_col.items():
+            for r in range(2, 6):
+                source, value = body.get((r, 2)), body.get((r, col))
+                if not blank(source) and not blank(value):
+                    expected.append((locales[heading], r, body.get((r, 1)), source, value))
+    assert got == sorted(expected, key=order)
