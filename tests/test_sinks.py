@@ -164,3 +164,19 @@ def test_unescaped_messages_keep_raw_text(spark):
     escaped = localization.render_ts_messages(messages).first()["element"]
     assert '<message id="None">' in raw and "<source>a & <b></source>" in raw
     assert "<source>a &amp; &lt;b&gt;</source>" in escaped and "&apos;d&apos; &quot;e&quot;" in escaped
+
+
+def test_bundle_documents_parse_back_to_messages(spark, tables_odd, tmp_path):
+    docs = jobs.build_locale_bundles(spark, tables_odd, out=str(tmp_path / "b")).collect()
+    messages: dict = {}
+    for r in jobs.locale_bundle_messages(spark, tables_odd).collect():
+        messages.setdefault((r["workbook"], r["locale"]), []).append(r)
+    assert docs
+    for doc in docs:
+        parsed = [
+            (m.get("id"), m.find("source").text or "", m.find("translation").text or "")
+            for m in ET.fromstring(doc["document"].encode("utf-8")).findall("context/message")
+        ]
+        rows = sorted(messages.get((doc["workbook"], doc["locale"]), []), key=lambda r: r["row_no"])
+        expected = [("None" if r["message_id"] is None else r["message_id"], r["source"], r["translation"]) for r in rows]
+        assert parsed == expected
