@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from feedsmith.plans.listings import (
     SCREEN_CATEGORY, SCREEN_ZONES, extract_listing_rows, screen_rows, snapshot_selection,
@@ -21,15 +22,26 @@ LISTING_COLUMNS = ["snapshot_id", "row_no", "cells"]
 SCREEN_COLUMNS = ["zone", "zone_name", "zone_order", "snapshot_id", "row_no", "quantity", "price", "line"]
 
 
-def _append(stream: DataFrame, out: str, checkpoint: str | None, trigger: dict | None) -> DataFrame:
-    """Start the append query; return the stored output, read with the stream's schema."""
-    query = (
+def start_append(
+    stream: DataFrame, out: str, checkpoint: str | None = None, trigger: dict | None = None
+) -> StreamingQuery:
+    """Start appending ``stream`` to the Parquet folder ``out/rows`` and return the running query.
+
+    ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process what is available, then
+    stop); use e.g. ``{"processingTime": "1 minute"}`` to keep running, and ``query.stop()`` to end.
+    """
+    return (
         stream.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint or f"{out}/_checkpoint")
         .outputMode("append")
         .trigger(**(trigger or {"availableNow": True}))
         .start(f"{out}/rows")
     )
+
+
+def _append(stream: DataFrame, out: str, checkpoint: str | None, trigger: dict | None) -> DataFrame:
+    """Start the append query (waiting for it without a trigger); return the stored output."""
+    query = start_append(stream, out, checkpoint, trigger)
     if not trigger:
         query.awaitTermination()
     return stream.sparkSession.read.schema(stream.schema).parquet(f"{out}/rows")

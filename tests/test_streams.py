@@ -100,3 +100,26 @@ def test_price_screen_stream_equals_batch_screen(spark, tables_small, tmp_path):
     expected = jobs.screen_zone_prices(spark, tables_small)
     assert_same_rows(spark_rows(streamed), spark_rows(expected.select(*streamed.columns)), "screen stream")
     assert streamed.where(F.col("price") > F.col("quantity")).count() == 0
+
+
+def test_continuous_screen_can_be_stopped_and_resumed(spark, tables_small, tmp_path):
+    from feedsmith.sources.tables import read_table_stream
+    from feedsmith.streaming.listings import price_screen_stream, start_append
+
+    src, out = str(tmp_path / "src"), str(tmp_path / "screen")
+    table = pq.read_table(f"{tables_small}/market_snapshot.parquet")
+    os.makedirs(f"{src}/market_snapshot.parquet")
+    _drop_file(src, "market_snapshot", table, 0)
+    pq.write_table(pq.read_table(f"{tables_small}/trade_zone.parquet"), f"{src}/trade_zone.parquet")
+    zones = jobs.read_table(spark, src, "trade_zone")
+    query = start_append(
+        price_screen_stream(read_table_stream(spark, src, "market_snapshot"), zones), out,
+        trigger={"processingTime": "1 second"},
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    streamed = jobs.price_screen_stream(spark, src, out=out)  # resumes from the same progress
+    expected = jobs.screen_zone_prices(spark, tables_small)
+    assert_same_rows(spark_rows(streamed), spark_rows(expected.select(*streamed.columns)), "continuous screen")
