@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedsmith.operators.versions import latest_version
 from feedsmith.session import path_exists
@@ -87,6 +88,25 @@ class VersionedUpsert:
         )
 
 
+def start_change_stream(
+    stream: DataFrame, table_path: str, keys: Sequence[str], time_col: str, tie_columns: Sequence[str],
+    buckets: int = DEFAULT_BUCKETS, checkpoint: str | None = None, trigger: dict | None = None,
+) -> StreamingQuery:
+    """Start applying ``stream`` to the current table at ``table_path``; return the running query.
+
+    ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process what is available, then
+    stop); e.g. ``{"processingTime": "5 minutes"}`` keeps it running until ``query.stop()``.
+    """
+    table_path = table_path.rstrip("/")
+    upsert = VersionedUpsert(table_path, keys, time_col, tie_columns, stream.columns, buckets)
+    return (
+        stream.writeStream.foreachBatch(upsert)
+        .option("checkpointLocation", checkpoint or f"{table_path}/_checkpoint")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
 def run_change_stream(
     spark: SparkSession, stream: DataFrame, table_path: str, keys: Sequence[str], time_col: str,
     tie_columns: Sequence[str], buckets: int = DEFAULT_BUCKETS, checkpoint: str | None = None,
@@ -99,13 +119,7 @@ def run_change_stream(
     table_path = table_path.rstrip("/")
     columns = stream.columns
     upsert = VersionedUpsert(table_path, keys, time_col, tie_columns, columns, buckets)
-    query = (
-        stream.writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint or f"{table_path}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    start_change_stream(stream, table_path, keys, time_col, tie_columns, buckets, checkpoint).awaitTermination()
     if not path_exists(spark, upsert.current_path):
         return spark.createDataFrame([], stream.schema)
     return spark.read.parquet(upsert.current_path).select(*columns)

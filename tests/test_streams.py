@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedsmith import jobs
 from feedsmith.streaming.changes import VersionedUpsert
 from feedsmith.plans.catalog import ASSET_KEY, ASSET_TIE_COLUMNS
-from feedsmith.sources.tables import MEDIA_ASSET_COLUMNS
+from feedsmith.sources.tables import ASSET_TEXT_COLUMNS, MEDIA_ASSET_COLUMNS
 
 from conftest import assert_same_rows, spark_rows
 
@@ -123,3 +123,25 @@ def test_continuous_screen_can_be_stopped_and_resumed(spark, tables_small, tmp_p
     streamed = jobs.price_screen_stream(spark, src, out=out)  # resumes from the same progress
     expected = jobs.screen_zone_prices(spark, tables_small)
     assert_same_rows(spark_rows(streamed), spark_rows(expected.select(*streamed.columns)), "continuous screen")
+
+
+def test_continuous_upsert_can_be_stopped_and_resumed(spark, tables_small, tmp_path):
+    from feedsmith.sources.tables import read_table_stream
+    from feedsmith.streaming.changes import start_change_stream
+
+    src, out = str(tmp_path / "src"), str(tmp_path / "current")
+    chunks = _split_table(tables_small, "asset_text", src, 2, newest_first=True)
+    _drop_file(src, "asset_text", chunks[0], 0)
+    stream = read_table_stream(spark, src, "asset_text").select(*ASSET_TEXT_COLUMNS)
+    query = start_change_stream(
+        stream, out, ["asset_kind", "asset_id", "language_id"], "modified_at", ["title", "description", "artist_name"],
+        buckets=8, trigger={"processingTime": "1 second"},
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    _drop_file(src, "asset_text", chunks[1], 1)
+    streamed = jobs.text_change_stream(spark, src, out=out, buckets=8)
+    expected = jobs.current_texts(spark, tables_small)
+    assert_same_rows(spark_rows(streamed), spark_rows(expected.select(*streamed.columns)), "continuous upsert")
