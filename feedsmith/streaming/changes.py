@@ -54,7 +54,8 @@ class VersionedUpsert:
         return f"{self.table_path}/current"
 
     def _latest(self, df: DataFrame) -> DataFrame:
-        return latest_version(df.select(*self.columns), self.keys, self.time_col, self.tie_columns).select(*self.columns)
+        latest = latest_version(df.select(*self.columns), self.keys, self.time_col, self.tie_columns)
+        return latest.select(*self.columns)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
