@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import xml.etree.ElementTree as ET
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedsmith import jobs
@@ -138,14 +140,10 @@ def test_all_language_export_matches_single_language_exports(spark, tables_small
 
 
 def test_strict_bundles_stop_before_writing(spark, tables_small, tmp_path):
-    import os
-
-    import pytest as _pytest
-
     unknown = jobs.unknown_locale_headers(spark, tables_small).count()
     out = str(tmp_path / "strict")
     if unknown:
-        with _pytest.raises(ValueError):
+        with pytest.raises(ValueError):
             jobs.build_locale_bundles(spark, tables_small, out=out, strict=True)
         assert not os.path.exists(f"{out}/bundles")
     else:
