@@ -11,7 +11,7 @@ import pytest
 from feedsmith import jobs
 from feedsmith.sources.html_listings import parse_listing_rows
 
-from conftest import assert_same_rows, spark_rows
+from conftest import assert_same_rows, norm_value, sort_key, spark_rows
 
 WHOLE = re.compile(r"^[ \t\n\x0b\f\r]*[+-]?[0-9]+[ \t\n\x0b\f\r]*$")
 
@@ -23,6 +23,11 @@ def whole_number(text):
     return value if -(2**63) <= value < 2**63 else None
 
 
+def spark_rows_like(rows):
+    """Plain Python rows normalised and sorted like collected Spark rows."""
+    return sorted((tuple(norm_value(v) for v in r) for r in rows), key=sort_key)
+
+
 # A made-up result page with the oddities stored pages have.
 ODD_PAGE = """<html><head><script>var x = "<tbody id='marketResults'><tr><td>fake</td></tr>";</script></head>
 <body>
@@ -98,12 +103,6 @@ def test_head_per_snapshot(spark, tables_small, parsed, n):
     assert_same_rows(spark_rows(got), spark_rows_like(expected), f"head {n}")
 
 
-def spark_rows_like(rows):
-    from conftest import norm_value, sort_key
-
-    return sorted((tuple(norm_value(v) for v in r) for r in rows), key=sort_key)
-
-
 def test_search_listings_for_each_item(spark, tables_small, parsed):
     pages, rows = parsed
     searches = sorted({(p["zone"], p["search_text"]) for p in pages.values() if p["search_text"] is not None})
