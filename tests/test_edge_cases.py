@@ -1,4 +1,4 @@
-"""Hand-worked feed cases on tiny catalogs built here (all rows are made up for the tests)."""
+"""Hand-worked cases on tiny catalogs, sheets and pages built here (all rows are made up for the tests)."""
 
 from __future__ import annotations
 
@@ -40,7 +40,8 @@ def test_showcase_rules_and_title_ties(spark):
         asset("showcase", 4, order=4, category=None, showcase_type="home"),
         asset("showcase", 5, order=5, category="watch", showcase_type="Home"),
     ]
-    texts = [text("showcase", i, f"t{i}") for i in range(2, 6)] + [text("showcase", 1, "b"), text("showcase", 1, "a")]
+    texts = [text("showcase", i, f"t{i}") for i in range(2, 6)]
+    texts += [text("showcase", 1, "b"), text("showcase", 1, "a")]
     a, t, _, _ = frames(spark, assets, texts)
     rows = catalog.showcase_feed(a, t).collect()
     assert [(r["showcase_id"], r["title"], r["position"]) for r in rows] == [(1, "a", 1)]
@@ -65,7 +66,8 @@ def test_episodes_of_a_series_form_one_group(spark):
     assets = [asset("tv_series", 9, order=5, poster="s"), asset("tv_episode", 1, 9, 1), asset("tv_episode", 2, 9, 2)]
     texts = [text("tv_series", 9, "Series"), text("tv_episode", 1, "e1"), text("tv_episode", 2, "e2")]
     rows = _watch(spark, assets, texts, [("tv_episode", 1, 1), ("tv_episode", 2, 1)])
-    assert [(r["content_id"], r["series_id"], r["title"], r["poster_small"]) for r in rows] == [("0", "9", "Series", "s")]
+    got = [(r["content_id"], r["series_id"], r["title"], r["poster_small"]) for r in rows]
+    assert got == [("0", "9", "Series", "s")]
 
 
 def test_series_text_without_series_row_is_ignored(spark):
@@ -115,3 +117,81 @@ def test_feed_text_escaping(spark):
     assert [r[0] for r in df.select(xml_value(F.col("v"))).collect()] == [
         "a&amp;b&lt;&apos;&quot;&gt;", "&amp;amp;", "None",
     ]
+
+
+CELLS = (
+    "workbook string, sheet_index long, sheet_name string, is_active boolean, row_no long, col_no long, "
+    "value string"
+)
+
+
+def sheet(spark, cells):
+    """(sheet, row, column, value) cells of workbook ``w``; sheet 0 is active."""
+    return spark.createDataFrame([("w", s, f"S{s}", s == 0, r, c, v) for s, r, c, v in cells], CELLS)
+
+
+def test_later_sheets_win_and_blanks_never_erase(spark):
+    from feedsmith.plans import localization
+
+    cells = []
+    for s, value in enumerate(["Oui", "Si", ""]):
+        cells += [(s, 1, 1, "ID"), (s, 1, 2, "English"), (s, 1, 3, "French"), (s, 2, 2, "Yes"), (s, 2, 3, value)]
+    cells += [(0, 3, 2, "No"), (0, 3, 3, "")]
+    memory = localization.translation_memory(localization.translation_entries(sheet(spark, cells)))
+    assert [(r["source"], r["translation"]) for r in memory.collect()] == [("Yes", "Si")]
+    entries = localization.translation_entries(sheet(spark, cells))
+    grid = localization.translation_grid(memory, localization.discovered_languages(entries, memory))
+    assert "No" not in {r["source"] for r in localization.missing_translations(grid).collect()}
+
+
+def test_languages_come_from_the_first_text(spark):
+    from feedsmith.plans import localization
+
+    cells = [(0, 1, 2, "English"), (0, 1, 3, "French"), (0, 1, 4, "Russian"),
+             (0, 2, 2, "Yes"), (0, 2, 3, "Oui"), (0, 3, 2, "No"), (0, 3, 3, "Non"), (0, 3, 4, "Net")]
+    entries = localization.translation_entries(sheet(spark, cells))
+    memory = localization.translation_memory(entries)
+    first = localization.discovered_languages(entries, memory)
+    every = localization.discovered_languages(entries, memory, mode="all")
+    assert sorted(r["language"] for r in first.collect()) == ["French"]
+    assert localization.missing_translations(localization.translation_grid(memory, first)).count() == 0
+    gaps = localization.missing_translations(localization.translation_grid(memory, every)).collect()
+    assert [(r["source"], r["language"]) for r in gaps] == [("Yes", "Russian")]
+
+
+def test_a_later_blank_column_replaces_an_earlier_one(spark):
+    from feedsmith.plans import localization
+
+    cells = [(0, 1, 1, "ID"), (0, 1, 2, "English"), (0, 1, 3, "French"), (0, 1, 4, "French"),
+             (0, 2, 1, "m1"), (0, 2, 2, "Yes"), (0, 2, 3, "Oui"), (0, 2, 4, "")]
+    locales = spark.createDataFrame([("English", "en_US"), ("French", "fr_FR")], "language string, locale string")
+    messages = localization.locale_bundle_messages(sheet(spark, cells), locales).collect()
+    assert [(r["locale"], r["message_id"], r["translation"]) for r in messages] == [("en_US", "m1", "Yes")]
+    built = localization.build_locale_bundles(sheet(spark, cells), locales)
+    bundles = {r["locale"]: r["messages"] for r in built.collect()}
+    assert bundles == {"en_US": 1, "fr_FR": 0}
+
+
+def test_page_rows_heads_and_price_screen(spark):
+    from feedsmith.plans import listings
+    from feedsmith.sources.html_listings import parse_listing_rows
+
+    assert parse_listing_rows(
+        '<tbody id="marketResults"><tr><th>h</th></tr><tr><td> a<b>&amp;</b></td></tr></tbody>'
+    ) == [[], [" a&"]]
+    rows = "".join(f"<tr><td>{i}</td></tr>" for i in range(5))
+    pages = spark.createDataFrame([("p", f'<table><tbody id="marketResults">{rows}</tbody></table>')],
+                                  "snapshot_id string, html string")
+    parsed = listings.extract_listing_rows(pages)
+    assert [listings.head_rows(parsed, n).count() for n in (20, 2, 0, -1)] == [5, 2, 0, 4]
+    prices = ["999", "1,000", "1,001", "n/a"]
+    body = "".join(f"<tr><td>1</td><td>x</td><td>s</td><td>4</td><td>1000</td><td>{p}</td></tr>" for p in prices)
+    body += "<tr><td>9</td><td>x</td><td>1,000</td></tr>"
+    page = f'<table><tbody id="marketResults">{body}</tbody></table>'
+    snapshots = spark.createDataFrame(
+        [("p", "4", "23", None, T0, page)],
+        "snapshot_id string, zone string, category string, search_text string, captured_at timestamp_ntz, html string",
+    )
+    zones = spark.createDataFrame([("4", "Copper", 1)], "zone string, zone_name string, zone_order long")
+    passed = listings.screen_zone_prices(snapshots, zones).orderBy("row_no").collect()
+    assert [(r["row_no"], r["price"]) for r in passed] == [(1, 999), (2, 1000)]
