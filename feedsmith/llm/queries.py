@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsmith.llm import packing, secrets, shards, token_codec, token_counts
+from feedsmith.llm import inner_products, nearest, packing, secrets, shards, token_codec, token_counts
 from feedsmith.llm.batches import tokenizer_path
 from feedsmith.sources.tables import read_table
 
@@ -51,3 +51,16 @@ def document_token_round_trip(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def nearest_embeddings(spark: SparkSession, path: str) -> DataFrame:
+    """The five nearest embeddings, by cosine, of every fiftieth one."""
+    vectors = read_table(spark, path, "embeddings")
+    return nearest.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def top_embedding_products(spark: SparkSession, path: str) -> DataFrame:
+    """The twenty highest inner products, over components in 64ths, of every twentieth embedding."""
+    vectors = read_table(spark, path, "embeddings")
+    top = inner_products.top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20, levels=64)
+    return top.withColumn("score", F.col("score").cast("long"))
