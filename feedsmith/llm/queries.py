@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsmith.llm import inner_products, nearest, packing, secrets, shards, token_codec, token_counts
-from feedsmith.llm.batches import tokenizer_path
+from feedsmith.llm import inner_products, nearest, packing, quality, secrets, shards, token_codec, token_counts
+from feedsmith.llm.batches import stored, tokenizer_path
 from feedsmith.sources.tables import read_table
 
+LEAST_QUALITY = 0.7
+
 
 def document_token_counts(spark: SparkSession, path: str) -> DataFrame:
     """Exact token count of every document, and which exceed 2,048 tokens."""
@@ -64,3 +66,14 @@ def top_embedding_products(spark: SparkSession, path: str) -> DataFrame:
     vectors = read_table(spark, path, "embeddings")
     top = inner_products.top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20, levels=64)
     return top.withColumn("score", F.col("score").cast("long"))
+
+
+def document_quality(spark: SparkSession, path: str) -> DataFrame:
+    """A quality score for every document, learnt from three quarters of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    stats = stored(quality.statistics(read_table(spark, path, "documents")), "statistics")
+    model = quality.fit(stats, read_table(spark, path, "labels").where(~held_out))
+    return quality.score(stats, model).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"),
+    )
