@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsmith.llm import inner_products, nearest, packing, quality, secrets, shards, token_codec, token_counts
+from feedsmith.llm import inner_products, jaccard_join, nearest, packing, quality, secrets, shards, token_codec, token_counts
 from feedsmith.llm.batches import stored, tokenizer_path
 from feedsmith.sources.tables import read_table
 
@@ -77,3 +77,8 @@ def document_quality(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"),
     )
+
+
+def similar_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The group of every document, linked by four-word shingles of at least 85 percent similarity."""
+    return jaccard_join.similar_groups(read_table(spark, path, "documents"), width=4, percent=85)
