@@ -17,7 +17,8 @@ def interleave(
 
     Rows are shuffled by a seeded hash and ranked within their source; row ``r`` of a source of ``n``
     stands at ``(r - 1/2) / n``, all sources are merged in that order, and the order is cut into shards
-    whose row counts differ by one at most. Each shard so has each source in its overall share.
+    whose row counts differ by one at most. Each shard so has each source in its overall share, give or
+    take at most one row for every source there is.
 
     Returns the id, ``size`` (UTF-8 bytes plus 1), ``text_crc32``, ``shard`` and ``slot``. A NULL text
     counts as empty, rows without a source are a source of their own, repeated rows are dealt like any
