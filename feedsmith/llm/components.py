@@ -21,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     while True:
         both = rows.unionByName(rows.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.least(F.min("root"), F.first("node")).alias("least"))
+        # Stored, so that Spark deals out both sides of the join anew and can split a node with many neighbours.
+        least = stored(both.groupBy("node").agg(F.least(F.min("root"), F.first("node")).alias("least")), "least")
         large = both.join(least, "node").where("root > node").select(F.col("root").alias("node"), F.col("least").alias("root"))
         large = large.distinct()
         lowest = large.groupBy("node").agg(F.min("root").alias("least"))

@@ -2,18 +2,20 @@
 
 1. Equal sets are one node, so copies cost nothing from here on.
 2. Unrelated texts are all at distance 1 from each other and from every pivot, which no metric can part.
-   Signatures (see ``shingles``) leave them out: only sets that share enough of them go on, and those that
-   share any are first regions.
+   Signatures (see ``shingles``) leave them out: only sets that share enough of them go on. Of these, sets
+   with too much text of their own to be similar to any other go, too. What still shares a signature,
+   directly or through others, is a first region.
 3. Regions are joined by pivots, Voronoi regions and triangle-inequality windows (see ``regions``). One too
    large for a task is first parted the same way by Spark, with pivots of its own, again and again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,15 +48,15 @@ def measured(docs: DataFrame, width: int, id_column: str, text_column: str) -> D
     return map_rows(docs.select(id_column, text_column), convert, f"id {kind}, n_shingles long, key long, second long")
 
 
-def shared_signatures(docs: DataFrame, width: int, percent: int, text_column: str) -> DataFrame:
+def in_common(rows: DataFrame, sign: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
     """The signatures that different sets have in common: rows (sign, key, need), one for each such set.
 
-    Signatures travel in blocks, one per bucket of their range, so a row stands for thousands of them.
+    ``sign`` makes 64-bit signatures and their entries of a batch. They travel in blocks, one per bucket of
+    their range, so a row stands for thousands of them.
     """
-    buckets = 4 * shuffle_partitions(docs.sparkSession)
+    buckets = 4 * shuffle_partitions(rows.sparkSession)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels = Levels(percent)
         waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
         def send() -> pa.RecordBatch:
@@ -70,12 +72,7 @@ def shared_signatures(docs: DataFrame, width: int, percent: int, text_column: st
             )
 
         for batch in batches:
-            for _, texts in text_slices(batch.column(0)) if batch.num_rows else ():
-                sets = shingle_sets(texts, width)
-                keys = sets.keys()[0]
-                once = np.zeros(len(keys), dtype=bool)
-                once[np.unique(keys, return_index=True)[1]] = True
-                signs, entries = levels.signatures(sets, keys, once & (sets.sizes > 0))
+            for signs, entries in sign(batch) if batch.num_rows else ():
                 if len(signs):
                     waiting.append((((signs >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32), entries))
                 if sum(e.nbytes for _, e in waiting) > SENT_BYTES:
@@ -114,16 +111,46 @@ def shared_signatures(docs: DataFrame, width: int, percent: int, text_column: st
         if blocks:
             yield common(at, blocks)
 
-    dealt = docs.select(text_column).mapInArrow(deal, "bucket int, entries binary")
+    dealt = rows.mapInArrow(deal, "bucket int, entries binary")
     return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, "sign long, key long, need int")
 
 
-def first_regions(signatures: DataFrame) -> DataFrame:
-    """Sets that share enough signatures, connected by those: rows (key, region)."""
+def shared_signatures(docs: DataFrame, width: int, percent: int, text_column: str) -> DataFrame:
+    """The signatures that sets have in common, of the sets that share enough of them: rows (sign, key)."""
+    def sign(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        levels = Levels(percent)
+        for _, texts in text_slices(batch.column(0)):
+            sets = shingle_sets(texts, width)
+            keys = sets.keys()[0]
+            once = np.zeros(len(keys), dtype=bool)
+            once[np.unique(keys, return_index=True)[1]] = True
+            yield levels.signatures(sets, keys, once & (sets.sizes > 0))
+
     level = F.col("sign") % 2
-    enough = signatures.groupBy("key", level.alias("level")).agg(F.count(F.lit(1)).alias("n"), F.first("need").alias("need"))
-    enough = enough.where("n >= need").select("key", "level")
-    left = signatures.withColumn("level", level).join(enough, ["key", "level"]).select("sign", "key")
+    signatures = stored(in_common(docs.select(text_column), sign).withColumn("level", level), "signatures")
+    enough = signatures.groupBy("key", "level").agg(F.count(F.lit(1)).alias("n"), F.first("need").alias("need"))
+    return signatures.join(enough.where("n >= need").select("key", "level"), ["key", "level"]).select("sign", "key")
+
+
+def supported(members: DataFrame, percent: int) -> DataFrame:
+    """Keys of the sets that have ``percent`` of their shingles in common with all others together."""
+    def sign(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for row in range(0, batch.num_rows, 1_000):
+            sets = batch.column(1)[row:row + 1_000]
+            shingles = np.frombuffer(b"".join(sets.to_pylist()), np.uint64)
+            entries = np.zeros(len(shingles), SIGNATURE)
+            entries["sign"] = shingles & np.uint64(0xFFFFFFFF)
+            sizes = pc.binary_length(sets).to_numpy(zero_copy_only=False) // 8
+            entries["key"] = np.repeat(batch.column(0)[row:row + 1_000].to_numpy().view(np.uint64), sizes)
+            yield shingles, entries
+
+    counts = in_common(members.select("key", "shingles"), sign).groupBy("key").agg(F.count(F.lit(1)).alias("common"))
+    sizes = members.select("key", (F.octet_length("shingles") / 8).alias("n"))
+    return sizes.join(counts, "key").where(F.col("common") * 100 >= F.col("n") * percent).select("key")
+
+
+def first_regions(left: DataFrame) -> DataFrame:
+    """Sets connected by the signatures (sign, key) that they share: rows (key, region)."""
     least = left.groupBy("sign").agg(F.min("key").alias("least"))
     edges = left.join(least, "sign").where("key != least").select(F.col("key").alias("a"), F.col("least").alias("b"))
     joined = connected_components(edges)
@@ -176,11 +203,12 @@ def part_regions(members: DataFrame, percent: int, limit: int) -> tuple[DataFram
                 others = [np.frombuffer(columns[f"shingles{i}"][row].as_buffer(), np.uint64) for i in range(PIVOTS)]
                 shared = np.array([np.isin(own, o, assume_unique=True).sum() for o in others])
                 union = np.array([len(own) + len(o) for o in others]) - shared
-                for i in np.flatnonzero(memberships((1 - shared / union)[None], radius)[0] | (100 * shared >= percent * union)):
+                linked = np.append(100 * shared >= percent * union, False)
+                for i in np.flatnonzero(memberships((1 - shared / union)[None], radius)[0] | linked):
                     rows.append(row)
                     regions.append(f"{columns['region'][row].as_py()}.{i}")
-                    pivot_of.append(columns[f"node{i}"][row].as_py())
-                    near.append(bool(100 * shared[i] >= percent * union[i]))
+                    pivot_of.append(columns[f"node{i}"][row].as_py() if linked[i] else None)
+                    near.append(bool(linked[i]))
             at = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(regions, pa.string()), columns["key"].take(at), columns["node"].take(at),
@@ -249,25 +277,28 @@ def similar_groups(
     rows = stored(measured(docs, width, id_column, text_column), "measured")
     nodes = rows.where("n_shingles > 0").groupBy("key", "second").agg(F.min("id").alias("node"))
     nodes = stored(nodes.where("node is not null"), "nodes")
-    regions = first_regions(stored(shared_signatures(docs, width, percent, text_column), "signatures"))
-    wanted = sized(stored(nodes.join(regions, "key").select("key", "node", "region"), "wanted"))
+    signatures = stored(shared_signatures(docs, width, percent, text_column), "signatures")
+    wanted = sized(stored(nodes.join(signatures.select("key").distinct(), "key").select("key", "node"), "wanted"))
 
     def load(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for row, texts in text_slices(batch.column(3)):
+        for row, texts in text_slices(batch.column(2)):
             sets = shingle_sets(texts, width)
             part = batch.slice(row, len(texts))
             # An id may have other texts besides the one that is wanted.
-            right = np.flatnonzero(sets.keys()[0].view(np.int64) == part.column(1).to_numpy())
+            right = np.flatnonzero(sets.keys()[0].view(np.int64) == part.column(0).to_numpy())
             found = [sets.shingles[sets.ends[t] - sets.sizes[t]:sets.ends[t]].tobytes() for t in right]
             part = part.take(pa.array(right))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), part.column(2), pa.array(found, pa.binary())],
-                ["region", "key", "node", "shingles"],
+                [part.column(0), part.column(1), pa.array(found, pa.binary())], ["key", "node", "shingles"]
             )
 
     texts = docs.select(F.col(id_column).alias("node"), F.col(text_column).alias("text"))
-    members = map_rows(texts.join(wanted, "node").select("region", "key", "node", "text"), load, MEMBER.format(kind=kind))
-    members, links = part_regions(stored(members, "members"), percent, region_sets)
+    members = stored(map_rows(
+        texts.join(wanted, "node").select("key", "node", "text"), load, f"key long, node {kind}, shingles binary"
+    ), "members")
+    left = sized(stored(supported(members, percent), "supported"))
+    regions = stored(first_regions(signatures.join(left, "key", "left_semi")), "regions")
+    members, links = part_regions(members.join(regions, "key"), percent, region_sets)
     edges = join_regions(members, percent)
     for more in links:
         edges = edges.unionByName(more)

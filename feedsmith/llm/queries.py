@@ -48,8 +48,7 @@ def document_shards(spark: SparkSession, path: str) -> DataFrame:
 
 def document_token_round_trip(spark: SparkSession, path: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    ids = token_codec.encode(read_table(spark, path, "documents"), tokenizer_path())
-    return token_codec.decode(ids, tokenizer_path()).select(
+    return token_codec.encode(read_table(spark, path, "documents"), tokenizer_path(), decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

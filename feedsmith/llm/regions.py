@@ -18,8 +18,16 @@ def distances(shared: np.ndarray, sizes: np.ndarray, size: int) -> np.ndarray:
 
 
 def memberships(to_pivots: np.ndarray, radius: float) -> np.ndarray:
-    """Which pivots' regions each set (a row) goes to."""
-    return to_pivots <= to_pivots.min(axis=1, keepdims=True) + 2 * radius + 1e-9
+    """Which regions each set (a row) goes to: one for each pivot, then one for the sets far from all pivots.
+
+    Unrelated sets are at distance 1 from every pivot, so windows alone would send them everywhere. Sets
+    farther than ``far`` from all pivots have the last region to themselves, and only those within a
+    radius of that border go to pivots, too.
+    """
+    far = 1 - 2 * radius
+    nearest = to_pivots.min(axis=1, keepdims=True)
+    inside = to_pivots <= np.where(nearest > far, far + radius, nearest + 2 * radius) + 1e-9
+    return np.column_stack([inside, nearest > far])
 
 
 class Region:
@@ -77,7 +85,21 @@ class Region:
             if fit.any():
                 self.compare(one, later[fit])
 
+    def supported(self) -> np.ndarray:
+        """Sets that have enough shingles in common with all others together to be similar to one of them."""
+        kept = np.ones(len(self.sizes), dtype=bool)
+        while True:
+            of_kept = np.repeat(kept, self.sizes)
+            often = np.bincount(self.items[of_kept], minlength=len(self.values)) > 1
+            common = np.add.reduceat(often[self.items], self.starts, dtype=np.int64)
+            after = kept & (100 * common >= self.percent * self.sizes)
+            if (after == kept).all():
+                return np.flatnonzero(kept)
+            kept = after
+
     def groups(self) -> np.ndarray:
         """For each set, the first set of its group."""
-        self.join(np.arange(len(self.sizes)))
+        some = self.supported()
+        if len(some) > 1:
+            self.join(some)
         return self.group

@@ -74,7 +74,7 @@ class Levels:
         self.lows = np.array(lows)
         high = self.lows[1:] - 1  # of two similar sets, the smaller has at most this size
         self.differences = (100 - percent) * (high + high * 100 // percent) // (100 + percent)
-        self.needed = 1 + self.differences // 8  # equal classes that have content
+        self.needed = 2 + self.differences // 6  # equal classes that have content
         self.empty = 1 + self.differences // 16  # empty classes that a set may have besides
         self.classes = self.differences + self.needed + self.empty
 

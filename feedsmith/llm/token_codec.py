@@ -29,13 +29,23 @@ def token_names(path: str) -> pa.Array:
     return pa.array(names, pa.large_string())
 
 
+def decoded_texts(ids: np.ndarray, bounds: np.ndarray, names: pa.Array) -> pa.Array:
+    """The texts of the ids between each two ``bounds``."""
+    tokens = names.take(pa.array(ids))
+    ends = np.frombuffer(tokens.buffers()[1], np.int64)[bounds].tolist()
+    data = memoryview(tokens.buffers()[2] or b"")
+    texts = [bytes(data[a:max(a, b - 1)]) for a, b in zip(ends, ends[1:], strict=False)]  # no space after the last
+    return pa.array(texts, pa.binary()).cast(pa.string())
+
+
 def encode(
-    docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, tokenizer: str, decoded: bool = False, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The token ids of each whole text, without added special tokens: the id column and ``ids`` (binary).
 
-    ``ids`` holds unsigned little-endian 32-bit numbers. A NULL text counts as empty; a NULL id is kept;
-    repeated rows give repeated results; other columns are ignored.
+    ``ids`` holds unsigned little-endian 32-bit numbers. With ``decoded``, a column of that name has the text
+    that they decode to, as :func:`decode` gives it, made in the same pass. A NULL text counts as empty; a
+    NULL id is kept; repeated rows give repeated results; other columns are ignored.
     """
     kind = docs.schema[id_column].dataType.simpleString()
 
@@ -43,38 +53,36 @@ def encode(
         bpe = word_bpe(tokenizer)
         for row, texts in text_slices(batch.column(1)):
             encoded = bpe.encode_texts(texts)
-            data = encoded.ids().tobytes()
+            flat = encoded.ids()
+            data = flat.tobytes()
             ends = (encoded.first * 4).tolist()
             ids = [data[a:b] for a, b in zip(ends, ends[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[row:row + len(texts)], pa.array(ids, pa.binary())], [id_column, "ids"]
-            )
+            columns = {id_column: batch.column(0)[row:row + len(texts)], "ids": pa.array(ids, pa.binary())}
+            if decoded:
+                columns["decoded"] = decoded_texts(flat, encoded.first, token_names(tokenizer))
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
-    return map_rows(docs.select(id_column, text_column), convert, f"`{id_column}` {kind}, ids binary")
+    schema = f"`{id_column}` {kind}, ids binary" + ", decoded string" * decoded
+    return map_rows(docs.select(id_column, text_column), convert, schema)
 
 
 def decode(encoded: DataFrame, tokenizer: str, id_column: str = "doc_id") -> DataFrame:
-    """Adds ``decoded``, the tokens' own texts with a space between them, to the rows of :func:`encode`.
+    """Adds ``decoded``, the tokens' own texts with a space between them, to rows of ids.
 
     The vocabulary has no decoder, so word ends stay marked. NULL ``ids`` decode to an empty text.
     """
     kind = encoded.schema[id_column].dataType.simpleString()
 
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        names = token_names(tokenizer)
         ids = pc.fill_null(batch.column(1), b"")
         for row in range(0, len(ids), DECODED_ROWS):
             part = ids[row:row + DECODED_ROWS]
             bounds = np.zeros(len(part) + 1, np.int64)
             np.cumsum(pc.binary_length(part).to_numpy(zero_copy_only=False) // 4, out=bounds[1:])
-            tokens = names.take(pa.array(np.frombuffer(b"".join(part.to_pylist()), "<u4")))
-            ends = np.frombuffer(tokens.buffers()[1], np.int64)[bounds].tolist()
-            data = (tokens.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
-            texts = [data[a:max(a, b - 1)] for a, b in zip(ends, ends[1:], strict=False)]  # no space after the last
+            flat = np.frombuffer(b"".join(part.to_pylist()), "<u4")
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0)[row:row + len(part)], part, pa.array(texts, pa.binary()).cast(pa.string())],
+                [batch.column(0)[row:row + len(part)], part, decoded_texts(flat, bounds, token_names(tokenizer))],
                 [id_column, "ids", "decoded"],
             )
 
     return map_rows(encoded.select(id_column, "ids"), convert, f"`{id_column}` {kind}, ids binary, decoded string")
-

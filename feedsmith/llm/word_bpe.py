@@ -24,9 +24,9 @@ import pyarrow as pa
 from feedsmith.llm.words import Words, find_words, hash_words
 
 # What a Python worker keeps between batches; beyond these numbers it starts anew.
-KNOWN_WORDS = 6_000_000
-CACHED_PARTS = 400_000
-CACHED_PAIRS = 500_000
+KNOWN_WORDS = 1_000_000
+CACHED_PARTS = 100_000
+CACHED_PAIRS = 200_000
 
 # Latin letters, then ASCII punctuation other than the apostrophe, which can open a contraction.
 LATIN_WORD = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]*)([!-&(-/:-;=?@\[-`{}~]*)")
@@ -46,11 +46,11 @@ class WordTable:
     table starts anew.
     """
 
-    def __init__(self):
+    def __init__(self, ids: int):
         self.slots = np.full(1 << 16, -1, np.int32)
         self.keys = np.zeros(1 << 15, np.uint64)
         self.starts, self.sizes = np.zeros(1 << 15, np.int64), np.zeros(1 << 15, np.int32)
-        self.ids = np.zeros(1 << 16, np.uint32)
+        self.ids = np.zeros(1 << 16, np.uint16 if ids <= 1 << 16 else np.uint32)
         self.rows = self.used = 0
 
     def find(self, keys: np.ndarray) -> np.ndarray:
@@ -80,16 +80,16 @@ class WordTable:
         rows, total = self.rows + len(keys), self.used + int(sizes.sum())
         if rows > len(self.keys):
             for name in ("keys", "starts", "sizes"):
-                setattr(self, name, np.resize(getattr(self, name), 2 * rows))
+                setattr(self, name, np.resize(getattr(self, name), rows + rows // 4))
         if total > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * total)
-        self.ids[self.used:total] = np.fromiter(chain.from_iterable(encoded), np.uint32, total - self.used)
+            self.ids = np.resize(self.ids, total + total // 4)
+        self.ids[self.used:total] = np.fromiter(chain.from_iterable(encoded), self.ids.dtype, total - self.used)
         self.keys[self.rows:rows] = keys
         self.sizes[self.rows:rows] = sizes
         self.starts[self.rows:rows] = self.used + np.cumsum(sizes, dtype=np.int64) - sizes
         first, self.rows, self.used = self.rows, rows, total
         if 2 * rows > len(self.slots):
-            self.slots = np.full(1 << (4 * rows).bit_length(), -1, np.int32)
+            self.slots = np.full(1 << (2 * rows).bit_length(), -1, np.int32)
             first = 0
         self._place(np.arange(first, rows, dtype=np.int32))
 
@@ -128,7 +128,7 @@ class WordBpe:
         self.latin = all(self._latin_pieces(w) in (None, self._library_pieces(w)) for w in probes)
         self.fits: dict[tuple[str, str], bool] = {}
         self.parts: dict[str, tuple[int, ...]] = {}
-        self.table = WordTable()
+        self.table = WordTable(max(self.names) + 1)
 
     def _symbols(self, token: str) -> list[str]:
         if not token.endswith(self.suffix):
@@ -255,7 +255,7 @@ class WordBpe:
         words = find_words(texts)
         keys = hash_words(words)
         if self.table.rows > KNOWN_WORDS:
-            self.table = WordTable()
+            self.table = WordTable(max(self.names) + 1)
         rows = self.table.find(keys)
         new = np.flatnonzero(rows < 0)
         if len(new):
