@@ -23,12 +23,13 @@ from feedsmith.llm.batches import map_rows, shuffle_partitions, sized, stored
 from feedsmith.llm.components import connected_components
 from feedsmith.llm.regions import PIVOTS, Region, memberships
 from feedsmith.llm.shingles import SIGNATURE, Levels, shingle_sets
+from feedsmith.llm.word_bpe import release_memory
 from feedsmith.llm.words import text_slices
 
 # Sets that one task joins at once; larger regions are parted before.
 REGION_SETS = 5_000
 # Signatures are sent in blocks of about this many bytes in all before they are dealt out.
-SENT_BYTES = 24 << 20
+SENT_BYTES = 8 << 20
 MEMBER = "region string, key long, node {kind}, shingles binary"
 
 
@@ -37,6 +38,7 @@ def measured(docs: DataFrame, width: int, id_column: str, text_column: str) -> D
     kind = docs.schema[id_column].dataType.simpleString()
 
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for row, texts in text_slices(batch.column(1)):
             sets = shingle_sets(texts, width)
             high, low = sets.keys()
@@ -119,6 +121,7 @@ def shared_signatures(docs: DataFrame, width: int, percent: int, text_column: st
     """The signatures that sets have in common, of the sets that share enough of them: rows (sign, key)."""
     def sign(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         levels = Levels(percent)
+        release_memory()
         for _, texts in text_slices(batch.column(0)):
             sets = shingle_sets(texts, width)
             keys = sets.keys()[0]

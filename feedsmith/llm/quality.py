@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsmith.llm.batches import map_rows, stored
+from feedsmith.llm.word_bpe import release_memory
 from feedsmith.llm.words import find_words, hash_words, mix, text_slices
 
 # Labelled rows to fit on, at most about this many, taken by a hash of the id.
@@ -73,6 +74,7 @@ def statistics(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
     kind = docs.schema[id_column].dataType.simpleString()
 
     def convert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for row, texts in text_slices(batch.column(1)):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0)[row:row + len(texts)],

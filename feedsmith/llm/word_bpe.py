@@ -292,3 +292,9 @@ class Encoded:
 def word_bpe(path: str) -> WordBpe:
     """One encoder per Python worker and file, so that what it has met lasts over tasks."""
     return WordBpe(path)
+
+
+def release_memory() -> None:
+    """Forget the encoders that this Python worker keeps, for operators that encode nothing."""
+    word_bpe.cache_clear()
+    pa.default_memory_pool().release_unused()
