@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedsmith.plans import catalog, export, history, listings, localization, quality, related
 from feedsmith.plans.catalog import DEFAULT_LANGUAGE
-from feedsmith.session import fresh_subdir, input_bytes
+from feedsmith.session import fresh_subdir
 from feedsmith.sources.sqlite import CATALOG_COLUMN, read_catalog_databases
 from feedsmith.sources.tables import (
     ASSET_TEXT_COLUMNS, CATALOG_SCHEMAS, MEDIA_ASSET_COLUMNS, Tables, read_table, read_table_stream,
@@ -24,35 +24,16 @@ from feedsmith.streaming import changes
 from feedsmith.streaming import listings as listing_streams
 
 
-# Versioned exports larger than this are merged once and stored before a multi-branch plan reads
-# them; smaller ones are cheaper to merge again in each branch than to write.
-STAGE_MIN_BYTES = 1 << 30
-# Session setting that forces the choice: "true" or "false" (unset: decide by size).
-STAGE_CONF = "feedsmith.stageCurrentTables"
-
-
-def should_stage(spark: SparkSession, path: str) -> bool:
-    """Whether to store the current tables first: as the session says, or when the exports are large."""
-    setting = (spark.conf.get(STAGE_CONF, None) or "").strip().lower()
-    if setting in ("true", "false"):
-        return setting == "true"
-    try:
-        size = sum(input_bytes(spark, f"{path.rstrip('/')}/{name}.parquet") for name in ("media_asset", "asset_text"))
-    except Exception:  # a session without access to the file system's metadata: do not stage
-        return False
-    return size >= STAGE_MIN_BYTES
-
-
 def _catalog(spark: SparkSession, path: str, language_id: int | None = None, stage: bool = False):
     """The tables, the current assets and the current texts (of one language when given).
 
     With ``stage`` the current tables are merged once and stored in a new work folder, split by
-    kind, for jobs whose plans read several kinds in several branches (see :func:`should_stage`).
+    kind, for jobs whose plans read several kinds in several branches.
     """
     t = Tables(spark, path)
     assets = t.current_assets
     texts = t.current_texts if language_id is None else catalog.language_texts(t.asset_text, language_id)
-    if stage and should_stage(spark, path):
+    if stage:
         assets, texts = catalog.stage_current(assets, texts, fresh_subdir(spark, "current"))
     return t, assets, texts
 

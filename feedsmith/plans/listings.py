@@ -228,7 +228,7 @@ def latest_snapshot_per_search(snapshots: DataFrame) -> DataFrame:
 def search_term_counts(snapshots: DataFrame) -> DataFrame:
     """Per (zone, exact search text): pages, pages without listing rows, and listing rows."""
     pages = page_rows(snapshots.where(F.col("search_text").isNotNull()).select("zone", "search_text", "html"))
-    sized = pages.select("zone", "search_text", F.coalesce(F.size("rows"), F.lit(0)).alias("n"))
+    sized = pages.select("zone", "search_text", F.coalesce(F.array_size("rows"), F.lit(0)).alias("n"))
     return sized.groupBy("zone", "search_text").agg(
         F.count(F.lit(1)).alias("pages"),
         F.sum(F.when(F.col("n") == 0, 1).otherwise(0)).cast("bigint").alias("empty_pages"),

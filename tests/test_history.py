@@ -6,7 +6,7 @@ from feedsmith import jobs
 from feedsmith.plans.history import watch_feed_as_of
 from feedsmith.sources.tables import read_table
 
-from conftest import spark_rows
+from result_rows import spark_rows
 
 FEED_COLUMNS = ["poster_small", "poster_medium", "poster_large", "title", "content_id", "series_id", "content_type"]
 

@@ -11,7 +11,7 @@ import pytest
 from feedsmith import jobs
 from feedsmith.sources.html_listings import parse_listing_rows
 
-from conftest import assert_same_rows, norm_value, sort_key, spark_rows
+from result_rows import assert_same_rows, norm_value, sort_key, spark_rows
 
 WHOLE = re.compile(r"^[ \t\n\x0b\f\r]*[+-]?[0-9]+[ \t\n\x0b\f\r]*$")
 

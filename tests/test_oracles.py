@@ -7,7 +7,7 @@ import pytest
 from feedsmith import jobs
 from feedsmith.plans.oracles import oracle_queries
 
-from conftest import assert_same_rows, duck, duck_rows, spark_rows
+from result_rows import assert_same_rows, duck, duck_rows, spark_rows
 
 ORACLES = oracle_queries()
 

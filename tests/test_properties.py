@@ -13,7 +13,7 @@ from feedsmith.functions.xml import render_item
 from feedsmith.operators.ordinal import with_position
 from feedsmith.plans import localization
 
-from conftest import spark_rows
+from result_rows import spark_rows
 
 
 def test_positions_are_dense_and_ordered_with_a_hot_group(spark):
@@ -85,18 +85,11 @@ def test_all_languages_mode_covers_every_translated_language(spark, tables_odd):
     assert spark_rows(every) == spark_rows(memory.select("workbook", "language").distinct())
 
 
-def test_stored_current_tables_give_the_same_feeds(spark, tables_odd):
-    from feedsmith.jobs import STAGE_CONF
-
+def test_stored_current_tables_give_the_same_feeds(spark, tables_odd, monkeypatch):
     names = ["watch_feed", "watch_related_feed", "content_index", "feeds_all_languages", "dangling_references"]
-    spark.conf.set(STAGE_CONF, "false")
-    try:
-        direct = {n: spark_rows(getattr(jobs, n)(spark, tables_odd)) for n in names}
-        spark.conf.set(STAGE_CONF, "true")
-        staged = {n: spark_rows(getattr(jobs, n)(spark, tables_odd)) for n in names}
-    finally:
-        spark.conf.unset(STAGE_CONF)
-    assert staged == direct
+    stored = {n: spark_rows(getattr(jobs, n)(spark, tables_odd)) for n in names}
+    monkeypatch.setattr(jobs.catalog, "stage_current", lambda assets, texts, folder: (assets, texts))
+    assert stored == {n: spark_rows(getattr(jobs, n)(spark, tables_odd)) for n in names}
 
 
 def test_active_sheet_rows_across_row_chunks(spark, monkeypatch):

@@ -9,7 +9,7 @@ from feedsmith import jobs
 from feedsmith.plans import catalog, export, related
 from feedsmith.sources.tables import read_table
 
-from conftest import spark_rows
+from result_rows import spark_rows
 
 CATALOG_TABLES = ["media_asset", "asset_text", "asset_genre", "genre", "gui_language", "object_relationship"]
 SCOPE = ["catalog"]

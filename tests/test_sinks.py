@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feedsmith import jobs
 from feedsmith.sinks import read_ordered_text, write_ordered_text
 
-from conftest import spark_rows
+from result_rows import spark_rows
 
 
 def test_ordered_text_keeps_line_order_across_tasks(spark, tmp_path):

@@ -14,7 +14,7 @@ from feedsmith.streaming.changes import VersionedUpsert
 from feedsmith.plans.catalog import ASSET_KEY, ASSET_TIE_COLUMNS
 from feedsmith.sources.tables import ASSET_TEXT_COLUMNS, MEDIA_ASSET_COLUMNS
 
-from conftest import assert_same_rows, spark_rows
+from result_rows import assert_same_rows, spark_rows
 
 
 def _split_table(src: str, name: str, dest: str, parts: int, newest_first: bool = False) -> list:
