@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsmith.llm.batches import map_rows, shuffle_partitions, sized, stored
@@ -51,7 +51,7 @@ def measured(docs: DataFrame, width: int, id_column: str, text_column: str) -> D
 
 
 def in_common(rows: DataFrame, sign: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
-    """The signatures that different sets have in common: rows (sign, key, need), one for each such set.
+    """The signatures that different sets have in common: rows (sign, key, need, sets), one for each such set.
 
     ``sign`` makes 64-bit signatures and their entries of a batch. They travel in blocks, one per bucket of
     their range, so a row stands for thousands of them.
@@ -91,14 +91,13 @@ def in_common(rows: DataFrame, sign: Callable[[pa.RecordBatch], Iterator[tuple[n
         fresh[1:] = ~same | (key[1:] != key[:-1])  # copies of a set sign alike
         entries = entries[fresh]
         sign = entries["sign"]
-        again = sign[1:] == sign[:-1]
-        several = np.zeros(len(sign), dtype=bool)
-        several[1:] |= again
-        several[:-1] |= again
-        some = entries[several]
+        opens = np.flatnonzero(np.append(True, sign[1:] != sign[:-1]))
+        sets = np.diff(opens, append=len(sign))
+        sets = np.repeat(sets, sets)
+        some = entries[sets > 1]
         return pa.RecordBatch.from_arrays(
             [pa.array((bucket << 32) + some["sign"].astype(np.int64)), pa.array(some["key"].astype(np.int64)),
-             pa.array(some["need"].astype(np.int32))], ["sign", "key", "need"],
+             pa.array(some["need"].astype(np.int32)), pa.array(sets[sets > 1])], ["sign", "key", "need", "sets"],
         )
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,11 +113,18 @@ def in_common(rows: DataFrame, sign: Callable[[pa.RecordBatch], Iterator[tuple[n
             yield common(at, blocks)
 
     dealt = rows.mapInArrow(deal, "bucket int, entries binary")
-    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(meet, "sign long, key long, need int")
+    return dealt.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        meet, "sign long, key long, need int, sets long"
+    )
 
 
 def shared_signatures(docs: DataFrame, width: int, percent: int, text_column: str) -> DataFrame:
-    """The signatures that sets have in common, of the sets that share enough of them: rows (sign, key)."""
+    """Enough of the signatures that sets have in common to bring every similar pair together: rows (sign, key).
+
+    Similar sets share at least ``need`` signatures. In one order for all sets, each can thus leave out its first
+    ``need - 1``: the last one that a pair shares stays in both. The commonest come first, so that passages found
+    in many documents do not tie those together.
+    """
     def sign(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         levels = Levels(percent)
         release_memory()
@@ -129,10 +135,9 @@ def shared_signatures(docs: DataFrame, width: int, percent: int, text_column: st
             once[np.unique(keys, return_index=True)[1]] = True
             yield levels.signatures(sets, keys, once & (sets.sizes > 0))
 
-    level = F.col("sign") % 2
-    signatures = stored(in_common(docs.select(text_column), sign).withColumn("level", level), "signatures")
-    enough = signatures.groupBy("key", "level").agg(F.count(F.lit(1)).alias("n"), F.first("need").alias("need"))
-    return signatures.join(enough.where("n >= need").select("key", "level"), ["key", "level"]).select("sign", "key")
+    order = Window.partitionBy("key", F.col("sign") % 2).orderBy(F.desc("sets"), "sign")
+    signatures = in_common(docs.select(text_column), sign).withColumn("place", F.row_number().over(order))
+    return signatures.where("place >= need").select("sign", "key")
 
 
 def supported(members: DataFrame, percent: int) -> DataFrame:
@@ -300,7 +305,7 @@ def similar_groups(
         texts.join(wanted, "node").select("key", "node", "text"), load, f"key long, node {kind}, shingles binary"
     ), "members")
     left = sized(stored(supported(members, percent), "supported"))
-    regions = stored(first_regions(signatures.join(left, "key", "left_semi")), "regions")
+    regions = sized(stored(first_regions(signatures.join(left, "key", "left_semi")), "regions"))
     members, links = part_regions(members.join(regions, "key"), percent, region_sets)
     edges = join_regions(members, percent)
     for more in links:
