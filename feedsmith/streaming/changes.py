@@ -8,14 +8,16 @@ version never replaces a newer one, and applying a batch twice changes nothing.
 
 The current table is stored partitioned by a hash bucket of the key. A batch rewrites only the
 buckets it touches: the stored rows of those buckets are read (the bucket filter prunes the other
-partitions), merged with the batch, staged under ``_changes/batch=<id>`` and then published with a
-dynamic partition overwrite. If a run stops between staging and publishing, the replay of the same
+partitions), merged with the batch, staged under ``_changes/<stream id>/batch=<id>`` and then published
+with a dynamic partition overwrite. The stream id comes from the checkpoint, because a new checkpoint
+counts its batches from 0 again. The number of buckets is stored with the table and holds for all runs. If a run stops between staging and publishing, the replay of the same
 batch after a restart finds the staged result and publishes it again, so no batch is lost or applied
 twice; the stream's checkpoint records which batches are done.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +42,7 @@ class VersionedUpsert:
 
     def __init__(
         self, table_path: str, keys: Sequence[str], time_col: str, tie_columns: Sequence[str],
-        columns: Sequence[str], buckets: int = DEFAULT_BUCKETS,
+        columns: Sequence[str], buckets: int = DEFAULT_BUCKETS, checkpoint: str | None = None,
     ):
         self.table_path = table_path.rstrip("/")
         self.keys = list(keys)
@@ -48,30 +50,45 @@ class VersionedUpsert:
         self.tie_columns = list(tie_columns)
         self.columns = list(columns)
         self.buckets = buckets
+        self.checkpoint = checkpoint
 
     @property
     def current_path(self) -> str:
         return f"{self.table_path}/current"
 
+    def _stream_id(self, spark: SparkSession) -> str:
+        """The id that Spark keeps in the stream's checkpoint; without a checkpoint all batches are one stream's."""
+        if self.checkpoint is None:
+            return "batches"
+        return json.loads(spark.read.text(f"{self.checkpoint}/metadata").first()[0])["id"]
+
+    def _table_buckets(self, spark: SparkSession) -> int:
+        """The number of buckets of the table, stored before its first rows."""
+        path = f"{self.table_path}/_buckets"
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            spark.range(1).select(F.lit(self.buckets).alias("buckets")).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path).first()[0]
+
     def _latest(self, df: DataFrame) -> DataFrame:
         latest = latest_version(df.select(*self.columns), self.keys, self.time_col, self.tie_columns)
         return latest.select(*self.columns)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stage = f"{self.table_path}/_changes/batch={batch_id}"
+        stage = f"{self.table_path}/_changes/{self._stream_id(spark)}/batch={batch_id}"
         if not path_exists(spark, f"{stage}/_SUCCESS"):
             if batch.isEmpty():
                 return
+            bucket = bucket_of(self.keys, self._table_buckets(spark))
             # The batch reduced to one row per key is read twice (touched buckets, merge): keep it.
-            changes = self._latest(batch).withColumn(BUCKET, bucket_of(self.keys, self.buckets)).persist()
+            changes = self._latest(batch).withColumn(BUCKET, bucket).persist()
             try:
                 if path_exists(spark, self.current_path):
                     # At most `buckets` values: a bounded broadcast, and the filter that prunes partitions.
                     touched = F.broadcast(changes.select(BUCKET).distinct())
                     stored = spark.read.parquet(self.current_path).join(touched, BUCKET, "left_semi")
                     merged = self._latest(stored.select(*self.columns).unionByName(changes.select(*self.columns)))
-                    merged = merged.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
+                    merged = merged.withColumn(BUCKET, bucket)
                 else:
                     merged = changes
                 merged.write.mode("overwrite").parquet(stage)
@@ -99,10 +116,11 @@ def start_change_stream(
     stop); e.g. ``{"processingTime": "5 minutes"}`` keeps it running until ``query.stop()``.
     """
     table_path = table_path.rstrip("/")
-    upsert = VersionedUpsert(table_path, keys, time_col, tie_columns, stream.columns, buckets)
+    checkpoint = checkpoint or f"{table_path}/_checkpoint"
+    upsert = VersionedUpsert(table_path, keys, time_col, tie_columns, stream.columns, buckets, checkpoint)
     return (
         stream.writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint or f"{table_path}/_checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )

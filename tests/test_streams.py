@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from feedsmith import jobs
-from feedsmith.streaming.changes import VersionedUpsert
+from feedsmith.streaming.changes import VersionedUpsert, run_change_stream
 from feedsmith.plans.catalog import ASSET_KEY, ASSET_TIE_COLUMNS
 from feedsmith.sources.tables import ASSET_TEXT_COLUMNS, MEDIA_ASSET_COLUMNS
 
@@ -69,6 +69,20 @@ def test_replayed_batch_changes_nothing(spark, tables_odd, tmp_path):
     assert_same_rows(again, spark_rows(expected.select(*MEDIA_ASSET_COLUMNS)), "replay")
 
 
+def test_new_checkpoint_and_bucket_count_keep_the_stored_rows(spark, tmp_path):
+    schema, out = "id long, modified_at timestamp_ntz, title string", str(tmp_path / "current")
+    for i, (day, ids, buckets) in enumerate([(1, range(40), 8), (2, [3, 50], 5)]):
+        rows = spark.createDataFrame([(k, None, f"v{day}") for k in ids], schema)
+        rows = rows.withColumn("modified_at", F.lit(f"2024-01-0{day} 00:00:00").cast("timestamp_ntz"))
+        rows.write.parquet(f"{tmp_path}/in{i}")
+        stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/in{i}")
+        current = run_change_stream(
+            spark, stream, out, ["id"], "modified_at", ["title"], buckets, checkpoint=f"{tmp_path}/progress{i}"
+        )
+    expected = {k: "v1" for k in range(40)} | {3: "v2", 50: "v2"}
+    assert sorted((r["id"], r["title"]) for r in current.collect()) == sorted(expected.items())
+
+
 def test_listing_stream_with_restart_equals_batch_rows(spark, tables_small, tmp_path):
     src, out = str(tmp_path / "src"), str(tmp_path / "rows")
     table = pq.read_table(f"{tables_small}/market_snapshot.parquet")
