@@ -302,23 +302,18 @@ def write_bundles(
     return assemble_bundles(stored, bundles)
 
 
-REMAP_SCHEMA = "row_no bigint, source string, translation string, workbook string, language string"
-
-
 def write_remap(grid: DataFrame, out: str, fmt: str = "parquet") -> DataFrame:
     """Write one table per workbook and language, and the gap report, under ``out``.
 
     The grid is stored once under ``out/grid``; the language tables (``out/tables``, sorted by
-    source) and the gaps (``out/missing``) are made from that copy. With Parquet the tables are
-    returned as read back; other formats return the numbered rows computed from the stored grid.
+    source) and the gaps (``out/missing``) are made from that copy. Returns the numbered rows, stored under
+    ``out/numbered``: folder names cannot tell an empty language heading from a missing one.
     """
     spark = grid.sparkSession
     grid.write.mode("errorifexists").parquet(f"{out}/grid")
     stored = spark.read.parquet(f"{out}/grid")
     missing_translations(stored).write.mode("errorifexists").parquet(f"{out}/missing")
-    table = remap_translations(stored)
+    remap_translations(stored).write.mode("errorifexists").parquet(f"{out}/numbered")
+    table = spark.read.parquet(f"{out}/numbered").select("workbook", "language", "row_no", "source", "translation")
     write_language_tables(table, f"{out}/tables", fmt)
-    if fmt == "parquet":
-        back = spark.read.schema(REMAP_SCHEMA).parquet(f"{out}/tables")
-        return back.select("workbook", "language", "row_no", "source", "translation")
     return table

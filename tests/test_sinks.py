@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedsmith import jobs
+from feedsmith.plans.localization import write_remap
 from feedsmith.sinks import read_ordered_text, write_ordered_text
 
 from result_rows import spark_rows
@@ -178,3 +179,11 @@ def test_bundle_documents_parse_back_to_messages(spark, tables_odd, tmp_path):
         rows = sorted(messages.get((doc["workbook"], doc["locale"]), []), key=lambda r: r["row_no"])
         expected = [("None" if r["message_id"] is None else r["message_id"], r["source"], r["translation"]) for r in rows]
         assert parsed == expected
+
+
+def test_remap_keeps_an_empty_language_heading(spark, tmp_path):
+    grid = spark.createDataFrame(
+        [("w", "", "a", "b"), ("w", "de", "a", None)], "workbook string, language string, source string, translation string"
+    )
+    rows = write_remap(grid, str(tmp_path / "remap")).collect()
+    assert sorted((r["language"], r["source"], r["translation"]) for r in rows) == [("", "a", "b"), ("de", "a", None)]
