@@ -64,7 +64,7 @@ class VersionedUpsert:
 
     def _table_buckets(self, spark: SparkSession) -> int:
         """The number of buckets of the table, stored before its first rows."""
-        path = f"{self.table_path}/_buckets"
+        path = f"{self.table_path}/buckets"
         if not path_exists(spark, f"{path}/_SUCCESS"):
             spark.range(1).select(F.lit(self.buckets).alias("buckets")).write.mode("overwrite").parquet(path)
         return spark.read.parquet(path).first()[0]
