@@ -40,14 +40,36 @@ def _catalog(spark: SparkSession, path: str, language_id: int | None = None, sta
 
 # --------------------------------------------------------------------------- catalog
 
-def current_assets(spark: SparkSession, path: str) -> DataFrame:
-    """One current row per catalog object: the latest version of each (kind, id)."""
-    return Tables(spark, path).current_assets
+def current_assets(
+    spark: SparkSession, path: str, out: str | None = None, batch_id: int | None = None,
+    buckets: int = changes.DEFAULT_BUCKETS,
+) -> DataFrame:
+    """One current row per catalog object: the latest version of each (kind, id), stored under ``out``.
 
+    Later exports are merged into the same table by calling this again with the same ``out``. An ``out``
+    needs a ``batch_id`` of the export's own: a run repeated after a stop is then applied once.
+    """
+    batch = read_table(spark, path, "media_asset").select(*MEDIA_ASSET_COLUMNS)
+    return _merged(batch, out, batch_id, "current-assets", catalog.ASSET_KEY, catalog.ASSET_TIE_COLUMNS, buckets)
 
-def current_texts(spark: SparkSession, path: str) -> DataFrame:
-    """One current text per object and language: the latest text version."""
-    return Tables(spark, path).current_texts
+
+def current_texts(
+    spark: SparkSession, path: str, out: str | None = None, batch_id: int | None = None,
+    buckets: int = changes.DEFAULT_BUCKETS,
+) -> DataFrame:
+    """One current text per object and language, stored and extended as in :func:`current_assets`."""
+    batch = read_table(spark, path, "asset_text").select(*ASSET_TEXT_COLUMNS)
+    return _merged(batch, out, batch_id, "current-texts", catalog.TEXT_KEY, catalog.TEXT_TIE_COLUMNS, buckets)
+
+
+def _merged(
+    batch: DataFrame, out: str | None, batch_id: int | None, name: str, keys: Sequence[str],
+    tie_columns: Sequence[str], buckets: int,
+) -> DataFrame:
+    if out is not None and batch_id is None:
+        raise ValueError("an out folder needs a batch_id, which tells a new export from a repeated one")
+    out = out or fresh_subdir(batch.sparkSession, name)
+    return changes.merge_batch(batch, batch_id or 0, out, keys, "modified_at", tie_columns, buckets)
 
 
 def localized_titles(spark: SparkSession, path: str) -> DataFrame:
@@ -445,7 +467,7 @@ def head_per_snapshot(spark: SparkSession, path: str, n: int = listings.SEARCH_R
 
 
 def search_listings(
-    spark: SparkSession, path: str, search_text: str | None = None, zone: str = listings.SEARCH_ZONE,
+    spark: SparkSession, path: str, search_text: str = listings.SEARCH_TEXT, zone: str = listings.SEARCH_ZONE,
     n: int = listings.SEARCH_ROWS,
 ) -> DataFrame:
     """First rows of each page of an item search in a zone, as report lines."""

@@ -21,8 +21,9 @@ from feedsmith.sources.html_listings import RESULTS_TBODY_ID, explode_rows, page
 # Trade zones screened for underpriced listings, in screen order, and the screened category.
 SCREEN_ZONES = ["4", "10", "11", "12", "13"]
 SCREEN_CATEGORY = "23"
-# Default zone and row count of an item search.
+# Default zone, item and row count of an item search.
 SEARCH_ZONE = "13"
+SEARCH_TEXT = "Guthejeth fazöba futouqu"
 SEARCH_ROWS = 20
 
 # Cells compared by the price screen, as 1-based positions (negative: counted from the end).
@@ -81,15 +82,10 @@ def head_per_snapshot(snapshots: DataFrame, n: int = SEARCH_ROWS) -> DataFrame:
 
 
 def search_listings(
-    snapshots: DataFrame, search_text: str | None = None, zone: str = SEARCH_ZONE, n: int = SEARCH_ROWS
+    snapshots: DataFrame, search_text: str, zone: str = SEARCH_ZONE, n: int = SEARCH_ROWS
 ) -> DataFrame:
-    """First ``n`` rows of each page of an exact item search in a zone, as report lines.
-
-    Without ``search_text`` every item search of the zone is reported (pages with any search text).
-    """
+    """First ``n`` rows of each page of an exact item search in a zone, as report lines."""
     pages = snapshot_selection(snapshots, [zone], None, search_text)
-    if search_text is None:
-        pages = pages.where(F.col("search_text").isNotNull())
     return format_listing_lines(head_rows(extract_listing_rows(pages), n))
 
 

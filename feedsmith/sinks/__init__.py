@@ -1,9 +1,8 @@
 """Writers for feed documents, translation bundles, language tables and listing reports.
 
-Every document is written as ordered text lines, never as one value: the lines are
-range-partitioned on (document, order) and sorted within partitions, so the part files of one
-document folder, concatenated in file-name order, are the document. A document of any size is
-therefore spread over as many tasks as its size calls for, and no single row or task has to hold it.
+Every document is written as ordered text lines, never as one value: the lines are partitioned by
+document and sorted within partitions, so that one task streams each document into one file without
+holding it in memory.
 """
 
 from feedsmith.sinks.text import (

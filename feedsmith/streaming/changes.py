@@ -10,9 +10,10 @@ The current table is stored partitioned by a hash bucket of the key. A batch rew
 buckets it touches: the stored rows of those buckets are read (the bucket filter prunes the other
 partitions), merged with the batch, staged under ``_changes/<stream id>/batch=<id>`` and then published
 with a dynamic partition overwrite. The stream id comes from the checkpoint, because a new checkpoint
-counts its batches from 0 again. The number of buckets is stored with the table and holds for all runs. If a run stops between staging and publishing, the replay of the same
-batch after a restart finds the staged result and publishes it again, so no batch is lost or applied
-twice; the stream's checkpoint records which batches are done.
+counts its batches from 0 again. The number of buckets is stored with the table and holds for all runs.
+If a run stops between staging and publishing, the replay of the same batch after a restart finds the
+staged result and publishes it again, so no batch is lost or applied twice; the stream's checkpoint
+records which batches are done.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from feedsmith.operators.versions import latest_version
 from feedsmith.session import path_exists
@@ -56,6 +58,12 @@ class VersionedUpsert:
     def current_path(self) -> str:
         return f"{self.table_path}/current"
 
+    def current(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The current table; before its first rows, an empty one of ``schema``."""
+        if not path_exists(spark, self.current_path):
+            return spark.createDataFrame([], schema)
+        return spark.read.parquet(self.current_path).select(*self.columns)
+
     def _stream_id(self, spark: SparkSession) -> str:
         """The id that Spark keeps in the stream's checkpoint; without a checkpoint all batches are one stream's."""
         if self.checkpoint is None:
@@ -106,6 +114,20 @@ class VersionedUpsert:
         )
 
 
+def merge_batch(
+    batch: DataFrame, batch_id: int, table_path: str, keys: Sequence[str], time_col: str,
+    tie_columns: Sequence[str], buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """Merge one stored export into the current table at ``table_path`` and return that table.
+
+    ``batch_id`` names the export among those merged into the table. Repeat only the last one: an older
+    one's staged result would bring back the rows of its time.
+    """
+    upsert = VersionedUpsert(table_path, keys, time_col, tie_columns, batch.columns, buckets)
+    upsert(batch, batch_id)
+    return upsert.current(batch.sparkSession, batch.schema)
+
+
 def start_change_stream(
     stream: DataFrame, table_path: str, keys: Sequence[str], time_col: str, tie_columns: Sequence[str],
     buckets: int = DEFAULT_BUCKETS, checkpoint: str | None = None, trigger: dict | None = None,
@@ -136,9 +158,6 @@ def run_change_stream(
     the same ``table_path`` resumes from the saved progress and applies only new input.
     """
     table_path = table_path.rstrip("/")
-    columns = stream.columns
-    upsert = VersionedUpsert(table_path, keys, time_col, tie_columns, columns, buckets)
+    upsert = VersionedUpsert(table_path, keys, time_col, tie_columns, stream.columns, buckets)
     start_change_stream(stream, table_path, keys, time_col, tie_columns, buckets, checkpoint).awaitTermination()
-    if not path_exists(spark, upsert.current_path):
-        return spark.createDataFrame([], stream.schema)
-    return spark.read.parquet(upsert.current_path).select(*columns)
+    return upsert.current(spark, stream.schema)

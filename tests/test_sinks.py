@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import xml.etree.ElementTree as ET
 
@@ -9,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedsmith import jobs
+from feedsmith.plans.catalog import watch_candidates
 from feedsmith.plans.localization import write_remap
-from feedsmith.sinks import read_ordered_text, write_ordered_text
+from feedsmith.sinks import read_ordered_text, write_feed_documents, write_ordered_text
 
 from result_rows import spark_rows
 
@@ -28,6 +30,7 @@ def test_ordered_text_keeps_line_order_across_tasks(spark, tmp_path):
     for doc in range(3):
         expected = sorted((i * 7919) % n for i in range(n) if i % 3 == doc)
         assert back[doc] == "".join(f"line-{k:06d}\n" for k in expected)
+        assert len(glob.glob(f"{out}/doc={doc}/*.txt")) == 1
 
 
 def test_feed_documents_written_as_returned(spark, tables_small, tmp_path):
@@ -42,6 +45,33 @@ def test_feed_documents_written_as_returned(spark, tables_small, tmp_path):
         assert len(root.findall("item")) == row["items"]
 
 
+def test_large_feed_is_one_valid_file(spark, tmp_path):
+    n, out = 50_000, str(tmp_path / "feeds")
+    items = spark.range(n, numPartitions=7).select(
+        F.lit(1).alias("language_id"), F.lit("watch").alias("feed"), F.col("id").alias("ord"),
+        F.format_string("<item><id>%d</id><text>%s</text></item>", "id", F.repeat(F.lit("x"), 200)).alias("item"),
+    )
+    documents = spark.createDataFrame([(1, "watch"), (1, "listen")], "language_id int, feed string")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "64k")  # the feed is far larger than a shuffle partition
+    try:
+        write_feed_documents(items, documents, out)
+    finally:
+        spark.conf.unset(size)
+    for feed, expected in (("watch", n), ("listen", 0)):
+        (file,) = glob.glob(f"{out}/language_id=1/feed={feed}/*.txt")
+        ids = [int(i.findtext("id")) for i in ET.parse(file).getroot().findall("item")]
+        assert ids == list(range(expected))
+
+
+def test_watch_candidates_are_read_from_one_stored_copy(spark, tables_small, tmp_path):
+    jobs.export_feeds(spark, tables_small, out=str(tmp_path / "feeds"))
+    t, assets, texts = jobs._catalog(spark, tables_small, 25)
+    stored = spark.read.parquet(f"{tmp_path}/feeds/watch_candidates")
+    expected = watch_candidates(assets, texts, t.asset_genre, t.genre, 25)
+    assert spark_rows(stored.select(*expected.columns)) == spark_rows(expected)
+
+
 def test_feed_items_parse_back_to_values(spark, tables_small, tmp_path):
     feed = jobs.showcase_feed(spark, tables_small).orderBy("position").collect()
     doc = {r["feed"]: r["document"] for r in jobs.export_feeds(spark, tables_small, out=str(tmp_path / "f")).collect()}

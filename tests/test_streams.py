@@ -7,11 +7,12 @@ import time
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from feedsmith import jobs
 from feedsmith.streaming.changes import VersionedUpsert, run_change_stream
-from feedsmith.plans.catalog import ASSET_KEY, ASSET_TIE_COLUMNS
+from feedsmith.plans.catalog import ASSET_KEY, ASSET_TIE_COLUMNS, current_assets
 from feedsmith.sources.tables import ASSET_TEXT_COLUMNS, MEDIA_ASSET_COLUMNS
 
 from result_rows import assert_same_rows, spark_rows
@@ -69,6 +70,20 @@ def test_replayed_batch_changes_nothing(spark, tables_odd, tmp_path):
     assert_same_rows(again, spark_rows(expected.select(*MEDIA_ASSET_COLUMNS)), "replay")
 
 
+def test_exports_merged_in_any_split_give_one_table(spark, tables_odd, tmp_path):
+    raw = spark.read.parquet(f"{tables_odd}/media_asset.parquet").select(*MEDIA_ASSET_COLUMNS)
+    expected = spark_rows(current_assets(raw).select(*MEDIA_ASSET_COLUMNS))
+    for parts in (1, 3):
+        for i in range(parts):
+            part = raw.where(F.pmod(F.hash("modified_at"), F.lit(parts)) == i)
+            part.write.parquet(f"{tmp_path}/{parts}-{i}/media_asset.parquet")
+            for _ in range(2):  # the second run repeats the batch, as after a stop
+                table = jobs.current_assets(spark, f"{tmp_path}/{parts}-{i}", f"{tmp_path}/out{parts}", i, buckets=4)
+        assert_same_rows(spark_rows(table), expected, f"{parts} exports")
+    with pytest.raises(ValueError):
+        jobs.current_assets(spark, tables_odd, out=f"{tmp_path}/out1")
+
+
 def test_new_checkpoint_and_bucket_count_keep_the_stored_rows(spark, tmp_path):
     schema, out = "id long, modified_at timestamp_ntz, title string", str(tmp_path / "current")
     for i, (day, ids, buckets) in enumerate([(1, range(40), 8), (2, [3, 50], 5)]):
