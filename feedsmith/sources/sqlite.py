@@ -17,8 +17,10 @@ import glob as globlib
 import os
 import sqlite3
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -173,3 +175,18 @@ def read_catalog_databases(
         table: read_catalog_table(spark, root, table, schema, pattern, rows_per_partition)
         for table, schema in schemas.items()
     }
+
+
+def catalog_contents(tables: dict[str, DataFrame]) -> DataFrame:
+    """What each catalog file holds: its rows and its different rows per table.
+
+    ``tables`` is the result of :func:`read_catalog_databases`; returns
+    ``(catalog, table_name, n_rows, n_different)``. Tables without rows in a file have no row.
+    """
+    rows = [
+        df.groupBy(*df.columns).count().groupBy(CATALOG_COLUMN).agg(
+            F.sum("count").alias("n_rows"), F.count(F.lit(1)).alias("n_different")
+        ).select(CATALOG_COLUMN, F.lit(name).alias("table_name"), "n_rows", "n_different")
+        for name, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, rows)
