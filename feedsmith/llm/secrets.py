@@ -7,8 +7,10 @@ their sign, are searched in the texts that contain a sign and a name.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from math import log2
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -41,11 +43,12 @@ CLASSES = (
     CharacterClass(re.compile(rb"[0-9A-Fa-f]{32,}"), 32, 3.2),
     CharacterClass(re.compile(rb"[A-Za-z0-9+/_=-]{20,}"), 20, 3.8),
 )
-# Strings that look random and are none: identifiers, dates and numbers, paths and compounds of plain words.
+# Strings that look random and are none: identifiers, dates and numbers, paths and compounds of plain words. A
+# word has one case throughout or only its first letter large, since keys of letters alone mix both.
 ALLOWED = re.compile(
     rb"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
     rb"|[0-9+/_=-]+"
-    rb"|[/_=+-]*([A-Za-z]+[0-9]{0,4}|[0-9]+)([/_=+-]+([A-Za-z]+[0-9]{0,4}|[0-9]+))*[/_=+-]*"
+    rb"|[/_=+-]*(([A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}|[0-9]+)([/_=+-]+(([A-Z]?[a-z]+|[A-Z]+)[0-9]{0,4}|[0-9]+))*[/_=+-]*"
 )
 
 
@@ -71,19 +74,32 @@ def peak_entropy(text: bytes, window: int) -> float:
     return log2(window) - least / window
 
 
-def word_secrets(word: bytes) -> Iterator[tuple[int, int, int]]:
-    """Start, end and kind (its place in ``KINDS``) of each key in one word."""
-    known = []
+def between(spans: Iterable[tuple[int, int]], end: int) -> list[tuple[int, int]]:
+    """What ``spans`` leave of the places from 0 to ``end``."""
+    left, at = [], 0
+    for a, b in sorted(spans):
+        if a > at:
+            left.append((at, a))
+        at = max(at, b)
+    return [*left, (at, end)] if at < end else left
+
+
+def word_secrets(word: bytes, assigned: Iterable[tuple[int, int]] = ()) -> Iterator[tuple[int, int, int]]:
+    """Start, end and kind (its place in ``KINDS``) of each key in one word.
+
+    Entropy is measured in what known forms and the ``assigned`` spans leave of the word.
+    """
+    taken = list(assigned)
     for kind, pattern in ((1, ACCESS), (2, HEX)):
-        known += [(m.start(), m.end(), kind) for m in pattern.finditer(word)]
-    yield from known
+        for m in pattern.finditer(word):
+            taken.append(m.span())
+            yield *m.span(), kind
     for chars, window, bits in CLASSES:
-        for m in chars.finditer(word):
-            start, end = m.span()
-            if all(end <= a or b <= start for a, b, _ in known) and not ALLOWED.fullmatch(m[0]) \
-                    and peak_entropy(m[0], window) >= bits:
-                known.append((start, end, 3))
-                yield start, end, 3
+        for a, b in between(taken, len(word)):
+            for m in chars.finditer(word, a, b):
+                if not ALLOWED.fullmatch(m[0]) and peak_entropy(m[0], window) >= bits:
+                    taken.append(m.span())
+                    yield *m.span(), 3
 
 
 def find_in_slice(texts: pa.Array) -> list[list[tuple[int, int, int]]]:
@@ -93,26 +109,33 @@ def find_in_slice(texts: pa.Array) -> list[list[tuple[int, int, int]]]:
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     bounds = bounds - bounds[0]
     signs = np.flatnonzero((words.data == ord("=")) | (words.data == ord(":")))
+    assigned: list[tuple[int, int]] = []  # in bytes of the slice, ascending
     for t in np.unique(np.searchsorted(bounds, signs, "right") - 1).tolist():
         text = texts[t].as_py()
         lower = text.lower()
         if any(name in lower for name in NAMES):
-            found[t] += [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGNED_CHARS]
+            at, byte = 0, int(bounds[t])
+            for m in ASSIGN.finditer(text):
+                if len(m[2]) >= ASSIGNED_CHARS:
+                    found[t].append((m.start(), m.end(), 0))
+                    byte += len(text[at:m.start()].encode())
+                    at = m.end()
+                    assigned.append((byte, byte := byte + m.end() - m.start()))  # assignments are ASCII
     long = np.flatnonzero(words.ends - words.starts >= SHORTEST_KEY)
     owners = np.searchsorted(words.first, long, "right") - 1
     by_text: dict[int, list[tuple[int, int, int]]] = {}
     spans = zip(owners.tolist(), words.starts[long].tolist(), words.ends[long].tolist(), strict=True)
     for t, a, b in spans:
-        for start, end, kind in word_secrets(words.data[a:b].tobytes()):
+        own = assigned[bisect_right(assigned, a, key=itemgetter(1)):bisect_left(assigned, b, key=itemgetter(0))]
+        own = [(max(start, a) - a, min(end, b) - a) for start, end in own]
+        for start, end, kind in word_secrets(words.data[a:b].tobytes(), own):
             by_text.setdefault(t, []).append((a + start, a + end, kind))
     for t, keys in by_text.items():
         data = words.data[bounds[t]:bounds[t + 1]]
         points = np.cumsum((data & 0xC0) != 0x80)  # code points up to and with each byte
         for a, b, kind in keys:
             start = int(points[a - bounds[t]]) - 1
-            end = start + b - a  # keys are ASCII
-            if kind != 3 or all(end <= s or e <= start for s, e, k in found[t] if k == 0):
-                found[t].append((start, end, kind))
+            found[t].append((start, start + b - a, kind))  # keys are ASCII
     for spans_ in found:
         spans_.sort(key=lambda s: (s[0], s[2], s[1]))
     return found
