@@ -25,18 +25,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
 def keep_different(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
     """Keeps the document of the smallest id of each group of near duplicates.
 
-    Similar are texts with at least 80 percent of their five-word shingles in common. Of rows that share an id
-    one stays; rows without an id stay, since no group can name them.
+    Similar are texts with at least 80 percent of their five-word shingles in common. A document is named by its
+    id and its text, so different texts that share an id are told apart; documents without an id come last in
+    their group. Of rows alike in both, one stays.
     """
-    groups = stored(jaccard_join.similar_groups(docs, width=5, percent=80), "groups")
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    left = docs.join(sized(stored(dropped, "dropped")), "doc_id", "left_anti").select(docs.columns)
-    repeated = stored(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1"), "repeated")
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    named = docs.withColumn("name", name)
+    groups = stored(jaccard_join.similar_groups(named, width=5, percent=80, id_column="name"), "groups")
+    dropped = groups.where("name != component_id").select("name").distinct()
+    left = named.join(sized(stored(dropped, "dropped")), "name", "left_anti")
+    repeated = stored(groups.groupBy("name").count().where("count > 1").select("name"), "repeated")
     if repeated.isEmpty():
-        return left
-    ids = sized(repeated.select("doc_id"))
-    once = left.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return left.join(ids, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+        return left.select(docs.columns)
+    names = sized(repeated)
+    once = left.join(names, "name", "left_semi").dropDuplicates(["name"])
+    return left.join(names, "name", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
