@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsmith.llm import inner_products, jaccard_join, nearest, packing, quality, secrets, shards, token_codec, token_counts
+from feedsmith.llm import (
+    inner_products, jaccard_join, near_duplicates, nearest, packing, quality, secrets, shards, token_codec, token_counts,
+)
 from feedsmith.llm.batches import stored, tokenizer_path
 from feedsmith.sources.tables import read_table
 
@@ -81,3 +83,8 @@ def document_quality(spark: SparkSession, path: str) -> DataFrame:
 def similar_documents(spark: SparkSession, path: str) -> DataFrame:
     """The group of every document, linked by four-word shingles of at least 85 percent similarity."""
     return jaccard_join.similar_groups(read_table(spark, path, "documents"), width=4, percent=85)
+
+
+def near_duplicate_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The group of every document, linked by two-word shingles of at least 80 percent similarity, and who stays."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, path, "documents"), width=2, percent=80)
