@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.llm import (
-    inner_products, jaccard_join, near_duplicates, nearest, packing, quality, secrets, shards, token_codec, token_counts,
+    inner_products, jaccard_join, near_duplicates, nearest, packing, quality, secrets, shards, token_alignment, token_codec,
+    token_counts,
 )
 from feedsmith.llm.batches import stored, tokenizer_path
 from feedsmith.sources.tables import read_table
@@ -88,3 +89,9 @@ def similar_documents(spark: SparkSession, path: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, path: str) -> DataFrame:
     """The group of every document, linked by two-word shingles of at least 80 percent similarity, and who stays."""
     return near_duplicates.near_duplicate_groups(read_table(spark, path, "documents"), width=2, percent=80)
+
+
+def document_token_alignment(spark: SparkSession, path: str) -> DataFrame:
+    """How a byte-level and a word-marking vocabulary cut every document, and how well their tokens match."""
+    docs = read_table(spark, path, "documents")
+    return token_alignment.align_tokens(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
