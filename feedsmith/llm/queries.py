@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.llm import (
-    inner_products, jaccard_join, near_duplicates, nearest, packing, quality, secrets, shards, token_alignment, token_codec,
-    token_counts,
+    inner_products, jaccard_join, lexical_search, near_duplicates, nearest, packing, quality, secrets, shards,
+    token_alignment, token_codec, token_counts,
 )
 from feedsmith.llm.batches import stored, tokenizer_path
 from feedsmith.sources.tables import read_table
@@ -95,3 +95,8 @@ def document_token_alignment(spark: SparkSession, path: str) -> DataFrame:
     """How a byte-level and a word-marking vocabulary cut every document, and how well their tokens match."""
     docs = read_table(spark, path, "documents")
     return token_alignment.align_tokens(docs, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def benchmark_hits(spark: SparkSession, path: str) -> DataFrame:
+    """The ten documents that rank highest for the words of each benchmark item."""
+    return lexical_search.ranked_documents(read_table(spark, path, "documents"), read_table(spark, path, "benchmark"), k=10)
