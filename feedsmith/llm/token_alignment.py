@@ -31,10 +31,11 @@ from feedsmith.llm.word_bpe import BYTES, release_memory
 from feedsmith.llm.words import text_slices
 
 # Where a chapter ends: distinct windows, their characters, and windows of its texts.
-CHAPTER_WINDOWS = 800_000
+CHAPTER_WINDOWS = 400_000
 CHAPTER_CHARACTERS = 64 << 20
 CHAPTER_USES = 16_000_000
 PAIRS_A_ROW = 100_000
+ENCODED_WINDOWS = 2_000
 
 WORD = re.compile(r"(?<![\s᠎]) ")
 SHIFT = 32
@@ -74,9 +75,11 @@ class Tokenizers:
 
     def encode(self, windows: list[str]) -> Iterator[tuple[list[int], list[int]]]:
         """Both tokenizers' ids of each window, given without the space that it starts with."""
-        ids_a = self.a.encode_batch_fast([f" {w}" for w in windows], add_special_tokens=False)
-        ids_b = self.b.encode(windows, num_threads=1)
-        return zip((e.ids for e in ids_a), (ids or self.space for ids in ids_b), strict=True)
+        for row in range(0, len(windows), ENCODED_WINDOWS):
+            some = windows[row:row + ENCODED_WINDOWS]
+            ids_a = self.a.encode_batch_fast([f" {w}" for w in some], add_special_tokens=False)
+            for a, b in zip(ids_a, self.b.encode(some, num_threads=1), strict=True):
+                yield a.ids, b or self.space
 
 
 @lru_cache(maxsize=1)

@@ -74,19 +74,19 @@ def test_hits_are_those_of_scoring_everything(spark, docs, items, pass_items, pa
 
 def test_blocks_are_skipped_and_no_hit_is_lost():
     rng = np.random.default_rng(1)
-    subjects = rng.integers(0, 40, 4_000)
-    values = np.where(rng.random((4_000, 120)) < 0.3, rng.integers(1, 1_000, (4_000, 120)), 0) * (
+    subjects = rng.integers(0, 40, 20_000)
+    values = np.where(rng.random((20_000, 120)) < 0.3, rng.integers(1, 1_000, (20_000, 120)), 0) * (
         np.arange(120)[None] // 3 == subjects[:, None])
     values = values.astype(np.float32)
     asked = [np.arange(3 * s, 3 * s + 3) for s in range(40)]
     ones = [np.ones(3, np.int64)] * 40
     items = lexical_search.Items(pa.array(range(40)), asked, ones, {bytes([i]): i for i in range(120)})
     search = lexical_search.Search(items, np.ones(120), 5)
-    for part in range(0, 4_000, 500):
+    for part in range(0, 20_000, 500):
         search.add(np.arange(part, part + 500), values[part:part + 500])
     for (ids, scores), terms_ in zip(search.top, asked, strict=True):
         every = values[:, terms_].sum(axis=1)
-        expected = np.lexsort((np.arange(4_000), -every))[:5]
+        expected = np.lexsort((np.arange(20_000), -every))[:5]
         expected = expected[every[expected] > 0]
         assert ids.tolist() == expected.tolist() and scores.tolist() == every[expected].tolist()
     holding = sum((values[:, terms_] > 0).any(axis=1).sum() for terms_ in asked)
