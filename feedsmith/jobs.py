@@ -12,27 +12,43 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedsmith.plans import catalog, export, history, listings, localization, quality, related
+from feedsmith.plans import (
+    catalog, drafts, export, history, inventory, listings, localization, prices, quality, reach, related,
+    saved_versions,
+)
 from feedsmith.plans.catalog import DEFAULT_LANGUAGE
 from feedsmith.session import fresh_subdir
 from feedsmith.sources.sqlite import CATALOG_COLUMN, read_catalog_databases
 from feedsmith.sources.tables import (
     ASSET_TEXT_COLUMNS, CATALOG_SCHEMAS, MEDIA_ASSET_COLUMNS, Tables, read_table, read_table_stream,
 )
+from feedsmith.sources.workbooks import read_workbook_cells
 from feedsmith.streaming import changes
 from feedsmith.streaming import listings as listing_streams
 
 
-def _catalog(spark: SparkSession, path: str, language_id: int | None = None, stage: bool = False):
-    """The tables, the current assets and the current texts (of one language when given).
+# The kinds that the watch feed and the synopsis are made of.
+VIDEO_KINDS = ("vod", "tv_episode", "tv_series")
+
+
+def _catalog(
+    spark: SparkSession, path: str, language_id: int | None = None, stage: bool = False, kinds: Sequence[str] = (),
+):
+    """The tables, the current assets and the current texts (of one language and some kinds when given).
 
     With ``stage`` the current tables are merged once and stored in a new work folder, split by
-    kind, for jobs whose plans read several kinds in several branches.
+    kind, for jobs whose plans read several kinds in several branches. Language and kind are part of the
+    keys, so the exports are filtered before they are merged.
     """
     t = Tables(spark, path)
-    assets = t.current_assets
-    texts = t.current_texts if language_id is None else catalog.language_texts(t.asset_text, language_id)
+    if kinds:
+        assets = catalog.current_assets(t.media_asset.where(F.col("asset_kind").isin(list(kinds))))
+        texts = catalog.language_texts(t.asset_text.where(F.col("asset_kind").isin(list(kinds))), language_id)
+    else:
+        assets = t.current_assets
+        texts = t.current_texts if language_id is None else catalog.language_texts(t.asset_text, language_id)
     if stage:
         assets, texts = catalog.stage_current(assets, texts, fresh_subdir(spark, "current"))
     return t, assets, texts
@@ -125,37 +141,37 @@ def listen_feed(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGU
 
 def watch_feed(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
     """Movies, standalone episodes and series under each watch genre, one row per genre and group."""
-    t, assets, texts = _catalog(spark, path, language_id, stage=True)
+    t, assets, texts = _catalog(spark, path, language_id, stage=True, kinds=VIDEO_KINDS)
     return catalog.watch_feed(assets, texts, t.asset_genre, t.genre, language_id)
 
 
 def video_union(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
     """Distinct watch candidates of movies and episodes before grouping."""
-    t, assets, texts = _catalog(spark, path, language_id, stage=True)
+    t, assets, texts = _catalog(spark, path, language_id, stage=True, kinds=VIDEO_KINDS)
     return catalog.video_union(catalog.watch_candidates(assets, texts, t.asset_genre, t.genre, language_id))
 
 
 def first_watch_movie(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
     """The first movie of the watch feed of one language (no row when there is none)."""
-    t, assets, texts = _catalog(spark, path, language_id, stage=True)
+    t, assets, texts = _catalog(spark, path, language_id, stage=True, kinds=VIDEO_KINDS)
     return catalog.first_watch_movie(assets, texts, t.asset_genre, t.genre, language_id)
 
 
 def watch_synopsis_feed(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
     """Detail rows of the watch feed's first movie: its genres with posters, title and description."""
-    t, assets, texts = _catalog(spark, path, language_id, stage=True)
+    t, assets, texts = _catalog(spark, path, language_id, stage=True, kinds=VIDEO_KINDS)
     return catalog.watch_synopsis_feed(assets, texts, t.asset_genre, t.genre, language_id)
 
 
 def synopsis_all_movies(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE) -> DataFrame:
     """Synopsis rows of every movie shown in the watch feed, tagged with the movie."""
-    t, assets, texts = _catalog(spark, path, language_id, stage=True)
+    t, assets, texts = _catalog(spark, path, language_id, stage=True, kinds=VIDEO_KINDS)
     return catalog.synopsis_all_movies(assets, texts, t.asset_genre, t.genre, language_id)
 
 
 def feeds_all_languages(spark: SparkSession, path: str) -> DataFrame:
     """The watch feed of every interface language, numbered per language."""
-    t, assets, texts = _catalog(spark, path, stage=True)
+    t, assets, texts = _catalog(spark, path, stage=True, kinds=VIDEO_KINDS)
     return catalog.feeds_all_languages(assets, texts, t.asset_genre, t.genre, t.gui_language)
 
 
@@ -189,6 +205,16 @@ def related_link_targets(spark: SparkSession, path: str, language_id: int = DEFA
     return related.related_link_targets(t.object_relationship, assets, texts, t.gui_language, language_id)
 
 
+def content_reach(
+    spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE, out: str | None = None
+) -> DataFrame:
+    """How many related links lead from the watch feed to each movie and series; stored step by step under ``out``."""
+    t, assets, texts = _catalog(spark, path, language_id, stage=True)
+    watch = catalog.watch_groups(catalog.watch_candidates(assets, texts, t.asset_genre, t.genre, language_id))
+    resolved = related.related_link_targets(t.object_relationship, assets, texts, t.gui_language, language_id)
+    return reach.content_reach(assets, watch, t.object_relationship, resolved, out or fresh_subdir(spark, "reach"))
+
+
 def related_per_object(spark: SparkSession, path: str, language_id: int = DEFAULT_LANGUAGE, n: int = 4) -> DataFrame:
     """For each linked movie or series, its top related items resolved in one language."""
     t, assets, texts = _catalog(spark, path, language_id, stage=True)
@@ -228,6 +254,15 @@ def export_feeds_all_languages(spark: SparkSession, path: str, out: str | None =
     )
 
 
+def broken_feed_items(spark: SparkSession, path: str) -> DataFrame:
+    """Every item of the five feeds, in every interface language, that would be published with an empty field."""
+    t, assets, texts = _catalog(spark, path, stage=True)
+    texts = catalog.interface_texts(texts, t.gui_language)
+    return export.broken_feed_items(export.feed_rows(
+        assets, texts, t.asset_genre, t.genre, t.object_relationship, t.gui_language, fresh_subdir(spark, "feed-rows"), None
+    ))
+
+
 def export_catalog_files(
     spark: SparkSession, root: str, out: str | None = None, pattern: str = "*.db", rows_per_partition: int = 0
 ) -> DataFrame:
@@ -247,6 +282,19 @@ def export_catalog_files(
     )
 
 
+def merge_catalog_files(
+    spark: SparkSession, root: str, out: str | None = None, language_id: int = DEFAULT_LANGUAGE, pattern: str = "*.db",
+    rows_per_partition: int = 0,
+) -> DataFrame:
+    """Merges every SQLite catalog file under ``root`` into one catalog under ``out`` and returns its inventory.
+
+    ``out`` then holds the seven tables as the other jobs read them.
+    """
+    tables = read_catalog_databases(spark, root, CATALOG_SCHEMAS, pattern, rows_per_partition)
+    merged = inventory.write_merged_catalog(tables, out or fresh_subdir(spark, "merged-catalog"))
+    return inventory.catalog_inventory(merged, language_id)
+
+
 # --------------------------------------------------------------------------- data quality
 
 def dangling_references(spark: SparkSession, path: str) -> DataFrame:
@@ -445,6 +493,36 @@ def build_locale_bundles(
     )
 
 
+def remap_workbook_files(spark: SparkSession, root: str, out: str | None = None, mode: str = "first_key") -> DataFrame:
+    """Remaps every XLSX file under ``root`` as :func:`remap_translations` does a workbook of the cells table.
+
+    Writes the decoded cells, one table per file and language and the gaps under ``out``; ``workbook`` is the file's
+    path below ``root``.
+    """
+    out = out or fresh_subdir(spark, "remapped-files")
+    read_workbook_cells(spark, root).write.mode("errorifexists").parquet(f"{out}/cells.parquet")
+    entries = localization.translation_entries(read_table(spark, out, "cells"))
+    memory = localization.translation_memory(entries)
+    languages = localization.discovered_languages(entries, memory, mode)
+    return localization.write_remap(localization.translation_grid(memory, languages), out)
+
+
+# --------------------------------------------------------------------------- saved versions
+
+def draft_translations(spark: SparkSession, path: str) -> DataFrame:
+    """Every text still open in a workbook's newest version, with the closest known translation as its draft."""
+    return drafts.draft_translations(_stored_cells(spark, path))
+
+
+def bundle_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Messages added, removed or retranslated per locale bundle from one saved version to the next."""
+    return saved_versions.bundle_changes(_stored_cells(spark, path), read_table(spark, path, "locale_map"))
+
+
+def _stored_cells(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, "saved_cells")
+
+
 # --------------------------------------------------------------------------- listings
 
 def _snapshots(spark: SparkSession, path: str) -> DataFrame:
@@ -524,3 +602,13 @@ def zone_price_quantiles(spark: SparkSession, path: str) -> DataFrame:
 def approx_sellers_per_zone(spark: SparkSession, path: str) -> DataFrame:
     """Approximate distinct sellers per zone, with exact row counts."""
     return listings.approx_sellers_per_zone(_snapshots(spark, path))
+
+
+def item_price_history(spark: SparkSession, path: str) -> DataFrame:
+    """Each item's lowest unit price per zone and day, beside that of the last day it was on offer."""
+    return prices.item_price_history(_snapshots(spark, path))
+
+
+def cross_zone_margins(spark: SparkSession, path: str) -> DataFrame:
+    """For each item, the zone where it is now cheapest and the zone where it sells highest."""
+    return prices.cross_zone_margins(_snapshots(spark, path))

@@ -56,6 +56,7 @@ def newest_first_key(df: DataFrame, time_col: str) -> Column:
     micros = (F.date_part(F.lit("SECOND"), col) * 1_000_000).cast("bigint")
     return F.lit(0) - (days * 86_400_000_000 + seconds.cast("bigint") * 1_000_000 + micros)
 
+
 def latest_version(
     df: DataFrame,
     keys: Sequence[str],
@@ -66,20 +67,9 @@ def latest_version(
 
     Versions tying on the latest time are resolved by the smallest ``tie_columns`` in order,
     NULLs first. Exact repeated rows therefore count once. The result is the same for any split
-    of the input into batches merged one after another (see :func:`merge_versions`), because the
+    of the input into batches merged one after another, because the
     choice is a minimum under a total order.
     """
     newest_first = newest_first_key(df, time_col).alias("__newest_first")
     columns = [c for c in df.columns if c not in keys]
     return first_per_group(df, keys, [newest_first, *tie_columns], columns)
-
-
-def merge_versions(
-    current: DataFrame,
-    batch: DataFrame,
-    keys: Sequence[str],
-    time_col: str,
-    tie_columns: Sequence[str],
-) -> DataFrame:
-    """Upsert ``batch`` into ``current``: per key the newer version wins; older arrivals change nothing."""
-    return latest_version(current.unionByName(batch), keys, time_col, tie_columns)

@@ -111,17 +111,6 @@ def stage_current(assets: DataFrame, texts: DataFrame, out: str) -> tuple[DataFr
     return stored[0], stored[1]
 
 
-def texts_in(texts: DataFrame, languages: int | Iterable[int] | DataFrame | None) -> DataFrame:
-    """Restrict current texts to one language, a list of languages, or those of a DataFrame."""
-    if languages is None:
-        return texts
-    if isinstance(languages, DataFrame):
-        return texts.join(languages.select("language_id").distinct(), "language_id", "left_semi")
-    if isinstance(languages, int):
-        return texts.where(F.col("language_id") == F.lit(languages))
-    return texts.where(F.col("language_id").isin(list(languages)))
-
-
 def language_texts(asset_text: DataFrame, languages: int | Iterable[int] | None, scope: Scope = ()) -> DataFrame:
     """Current texts of the given languages, filtering the raw export before the merge.
 
@@ -258,7 +247,12 @@ def ads_by_language(assets: DataFrame, gui_language: DataFrame, scope: Scope = (
 
 
 def content_index(assets: DataFrame, texts: DataFrame, gui_language: DataFrame, scope: Scope = ()) -> DataFrame:
-    """Distinct linkable content per language: movies, audio, games, episodes/series and ads.
+    """Distinct linkable content per language, see :func:`linkable_content`."""
+    return linkable_content(assets, texts, gui_language, scope).distinct()
+
+
+def linkable_content(assets: DataFrame, texts: DataFrame, gui_language: DataFrame, scope: Scope = ()) -> DataFrame:
+    """Linkable content per language, a series once per episode: movies, audio, games, episodes/series and ads.
 
     Rows are ``(content_id, series_id, cms_id, poster_small, title, language_id, content_kind)``;
     episodes carry their series' poster and title when present and their own cms id.
@@ -282,7 +276,7 @@ def content_index(assets: DataFrame, texts: DataFrame, gui_language: DataFrame,
         F.col("ad_id").alias("content_id"), F.lit(0).cast("bigint").alias("series_id"), "cms_id",
         "poster_small", "title", "language_id", F.lit("ad").alias("content_kind"),
     )
-    return simple.unionByName(episodes).unionByName(ads).distinct()
+    return simple.unionByName(episodes).unionByName(ads)
 
 
 # --------------------------------------------------------------------------- feeds
@@ -333,7 +327,7 @@ def showcase_feed(
     ``language_id``; positions restart per language (and scope).
     """
     rows = showcase_rows(assets, texts, language_id, scope)
-    ranked = with_position(rows, SHOWCASE_ORDER, by=_k(scope, "language_id"), few_groups=True)
+    ranked = with_position(rows, SHOWCASE_ORDER, by=_k(scope, "language_id"), few_groups=not scope)
     return ranked.select(*_feed_columns(scope, language_id, ["position", *SHOWCASE_COLUMNS]))
 
 
@@ -386,7 +380,7 @@ def listen_feed(
     is built and ``language_id`` is kept.
     """
     rows = listen_rows(assets, texts, asset_genre, genre, language_id, scope)
-    ranked = with_position(rows, LISTEN_ORDER, by=_k(scope, "language_id"), few_groups=True)
+    ranked = with_position(rows, LISTEN_ORDER, by=_k(scope, "language_id"), few_groups=not scope)
     return ranked.select(*_feed_columns(scope, language_id, ["position", "genre_id", "aod_id", *LISTEN_COLUMNS]))
 
 
@@ -480,7 +474,7 @@ def watch_feed(
     ``language_id=None`` every language of ``texts`` is built and ``language_id`` is kept.
     """
     groups = watch_groups(watch_candidates(assets, texts, asset_genre, genre, language_id, scope), scope)
-    ranked = with_position(groups, WATCH_ORDER, by=_k(scope, "language_id"), few_groups=True)
+    ranked = with_position(groups, WATCH_ORDER, by=_k(scope, "language_id"), few_groups=not scope)
     return ranked.select(*_feed_columns(scope, language_id, ["position", "genre_id", "group_key", *WATCH_COLUMNS]))
 
 

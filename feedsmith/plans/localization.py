@@ -185,15 +185,21 @@ def active_sheet_rows(cells: DataFrame) -> DataFrame:
     rows = chunks.select(
         "workbook", F.explode(F.sequence(first, F.least(F.col("last_row"), first + chunk - 1))).alias("row_no")
     )
-    pivot = (
-        active.where((F.col("row_no") > HEADER_ROW) & F.col("col_no").isin(1, SOURCE_COL))
+    return rows.join(message_rows(cells), ["workbook", "row_no"], "left").select(
+        "workbook", "row_no", "message_id", "source"
+    )
+
+
+def message_rows(cells: DataFrame) -> DataFrame:
+    """Id and source text of the active sheet's rows that store at least one of them."""
+    return (
+        active_cells(cells).where((F.col("row_no") > HEADER_ROW) & F.col("col_no").isin(1, SOURCE_COL))
         .groupBy("workbook", "row_no")
         .agg(
             F.max(F.when(F.col("col_no") == 1, F.col("value"))).alias("message_id"),
             F.max(F.when(F.col("col_no") == SOURCE_COL, F.col("value"))).alias("source"),
         )
     )
-    return rows.join(pivot, ["workbook", "row_no"], "left").select("workbook", "row_no", "message_id", "source")
 
 
 def sheet_language_columns(cells: DataFrame, locale_map: DataFrame) -> DataFrame:
@@ -231,7 +237,7 @@ def locale_bundle_messages(cells: DataFrame, locale_map: DataFrame) -> DataFrame
     values = active_cells(cells).where(F.col("row_no") > HEADER_ROW).select(
         "workbook", "col_no", "row_no", F.col("value").alias("translation")
     )
-    rows = active_sheet_rows(cells).where(non_blank("source"))
+    rows = message_rows(cells).where(non_blank("source"))
     return (
         values.where(non_blank("translation"))
         .join(columns, ["workbook", "col_no"])

@@ -7,8 +7,8 @@ has one row per stored cell with a value::
 
     workbook, sheet_index (from 0 in tab order), sheet_name, is_active, row_no, col_no (from 1), value
 
-Values are text: shared and inline strings (rich text runs joined), formula results as stored,
-numbers printed plainly (``3`` rather than ``3.0``), booleans as ``True``. A numeric 0 and FALSE
+Values are text: shared and inline strings (rich text runs joined), formulas as they are written
+(``=B12``), never calculated and with or without a stored result, numbers printed plainly (``3`` rather than ``3.0``), booleans as ``True``. A numeric 0 and FALSE
 count as blank in the workbooks' conventions, so outside column A they become NULL; the texts
 ``"0"`` and ``" "`` stay text. A cell without a value has no row.
 """
@@ -36,6 +36,10 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 _ROWS_PER_CHUNK = 50_000
+# In a formula: quoted text and sheet names, which stay, or a reference to a cell with its fixed parts marked by $.
+_FORMULA_REF = re.compile(
+    r"""("[^"]*"|'[^']*')|(?<![A-Za-z0-9_.$])(\$?)([A-Z]{1,3})(\$?)([0-9]+)(?![A-Za-z0-9_.(])"""
+)
 
 
 def column_number(letters: str) -> int:
@@ -46,6 +50,39 @@ def column_number(letters: str) -> int:
     return n
 
 
+def column_letters(number: int) -> str:
+    """The reverse of :func:`column_number`."""
+    letters = ""
+    while number > 0:
+        number, last = divmod(number - 1, 26)
+        letters = chr(ord("A") + last) + letters
+    return letters
+
+
+def moved_formula(formula: str, rows: int, columns: int) -> str:
+    """A formula as it reads in a cell that lies so many rows and columns farther; fixed references stay."""
+    def moved(ref: re.Match) -> str:
+        text, fixed_column, letters, fixed_row, row = ref.groups()
+        if text:
+            return text
+        letters = letters if fixed_column else column_letters(column_number(letters) + columns)
+        row = row if fixed_row else str(int(row) + rows)
+        return f"{fixed_column}{letters}{fixed_row}{row}"
+
+    return _FORMULA_REF.sub(moved, formula)
+
+
+def _formula(element: ET.Element, row_no: int, col_no: int, shared: dict[str | None, tuple[str, int, int]]) -> str:
+    """A cell's formula; cells that share one store its text in the first of them only."""
+    if element.get("t") == "shared":
+        if element.text:
+            shared[element.get("si")] = element.text, row_no, col_no
+        elif element.get("si") in shared:
+            text, row, col = shared[element.get("si")]
+            return f"={moved_formula(text, row_no - row, col_no - col)}"
+    return f"={element.text or ''}"
+
+
 def _text_of(element: ET.Element) -> str:
     """All ``t`` texts of a string item or inline string (rich text runs joined), without phonetic runs."""
     phonetic = {id(t) for run in element.iter(f"{_MAIN}rPh") for t in run.iter(f"{_MAIN}t")}
@@ -105,6 +142,7 @@ def decode_workbook(name: str, content: bytes) -> Iterator[tuple]:
         if target is None or target not in book.namelist():
             continue
         row_no = 0
+        shared: dict[str | None, tuple[str, int, int]] = {}
         for _, element in ET.iterparse(book.open(target), events=("end",)):
             if element.tag != f"{_MAIN}row":
                 continue
@@ -114,7 +152,10 @@ def decode_workbook(name: str, content: bytes) -> Iterator[tuple]:
                 ref = _CELL_REF.match(cell.get("r", ""))
                 col_no = column_number(ref.group(1)) if ref else col_no + 1
                 kind = cell.get("t", "n")
-                if kind == "inlineStr":
+                formula = cell.find(f"{_MAIN}f")
+                if formula is not None:
+                    value = _formula(formula, row_no, col_no, shared)
+                elif kind == "inlineStr":
                     inline = cell.find(f"{_MAIN}is")
                     if inline is None:
                         continue
@@ -129,7 +170,7 @@ def decode_workbook(name: str, content: bytes) -> Iterator[tuple]:
                         value = "True" if raw.strip() == "1" else ("False" if col_no == 1 else None)
                     elif kind == "n":
                         value = _number_text(raw) if col_no == 1 or not _is_zero(raw) else None
-                    else:  # formula string results and errors are kept as stored
+                    else:  # dates and errors are kept as stored
                         value = raw
                 yield (name, index, sheet_name, index == active, row_no, col_no, value)
             element.clear()

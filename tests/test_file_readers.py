@@ -7,8 +7,10 @@ import os
 import sqlite3
 import zipfile
 
+from feedsmith import jobs
 from feedsmith.sources.sqlite import read_catalog_table
-from feedsmith.sources.workbooks import column_number, read_workbook_cells
+from feedsmith.sources.tables import CATALOG_SCHEMAS, read_table
+from feedsmith.sources.workbooks import column_letters, column_number, moved_formula, read_workbook_cells
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -107,3 +109,68 @@ def test_sqlite_files_read_in_rowid_ranges(spark, tmp_path):
     assert sorted(tuple(r) for r in df.collect()) == sorted(expected)
     whole = read_catalog_table(spark, str(root), "media_asset", schema)
     assert whole.count() == len(expected)
+
+
+def test_formulas_are_read_as_written(spark, tmp_path):
+    """With a stored result, without one, and shared by several cells."""
+    root = str(tmp_path / "formulas")
+    rows = (
+        '<row r="1"><c r="A1" t="inlineStr"><is><t>ID</t></is></c><c r="B1" t="inlineStr"><is><t>English</t></is></c>'
+        '<c r="C1" t="inlineStr"><is><t>French</t></is></c></row>'
+        '<row r="2"><c r="B2" t="str"><f>A2&amp;" x"</f><v>old result</v></c><c r="C2"><f>B12</f></c></row>'
+        '<row r="3"><c r="B3" t="inlineStr"><is><t>b</t></is></c><c r="C3"><f t="shared" ref="C3:C4" si="0">B3+$A$1</f><v>0</v></c></row>'
+        '<row r="4"><c r="B4" t="inlineStr"><is><t>a</t></is></c><c r="C4"><f t="shared" si="0"/><v>0</v></c></row>'
+    )
+    _xlsx(os.path.join(root, "f.xlsx"), [("Main", rows)], [], active=0)
+    cells = {(r.row_no, r.col_no): r.value for r in read_workbook_cells(spark, root).collect()}
+    assert [cells[2, 2], cells[2, 3], cells[3, 3], cells[4, 3]] == ['=A2&" x"', "=B12", "=B3+$A$1", "=B4+$A$1"]
+    out = str(tmp_path / "remapped")
+    remapped = jobs.remap_workbook_files(spark, root, out)
+    assert [tuple(r) for r in remapped.orderBy("row_no").collect()] == [
+        ("f.xlsx", "French", 1, '=A2&" x"', "=B12"), ("f.xlsx", "French", 2, "a", "=B4+$A$1"), ("f.xlsx", "French", 3, "b", "=B3+$A$1"),
+    ]
+    assert os.path.isdir(os.path.join(out, "tables")) and spark.read.parquet(f"{out}/missing").count() == 0
+
+
+def test_moved_formulas():
+    assert moved_formula("SUM(A1:$B2)+C$3*LOG10(AZ9)", 2, 1) == "SUM(B3:$B4)+D$3*LOG10(BA11)"
+    assert moved_formula("""'B2 x'!B2&"A1 "&Tab1!A1&A1b""", 1, 0) == """'B2 x'!B3&"A1 "&Tab1!A2&A1b"""
+    assert [column_letters(n) for n in (1, 26, 27, 52, 53, 703)] == ["A", "Z", "AA", "AZ", "BA", "AAA"]
+
+
+def test_merged_catalogs_hold_every_row_once(spark, tmp_path):
+    """Two made-up catalogs that share genres, a movie and one of its texts."""
+    root = tmp_path / "catalogs"
+    root.mkdir()
+    movie = ("vod", 1, None, None, None, 5, None, None, None, "p", None, None, "2026-01-01 00:00:00")
+    newer = (*movie[:5], 6, *movie[6:12], "2026-02-01 00:00:00")
+    series = ("tv_series", 1, *movie[2:])
+    content = {
+        "a": {
+            "media_asset": [movie, movie, series], "asset_text": [("vod", 1, 25, "Old", None, None, "2026-01-01 00:00:00")],
+            "asset_genre": [("vod", 1, 3), ("vod", 1, 9)], "vod_track": [(1, 1, 1, None, None), (2, 1, 0, None, None)],
+            "object_relationship": [(1, 1, 0, 1, 0, None, "movie", None)],
+        },
+        "b": {
+            "media_asset": [newer], "asset_text": [("vod", 1, 25, " New ", None, None, "2026-03-01 00:00:00"),
+                                                   ("vod", 1, 99, "x", None, None, "2026-03-01 00:00:00")],
+            "asset_genre": [("vod", 1, 3)], "vod_track": [(2, 1, 0, None, None)],
+            "object_relationship": [(1, 1, 0, 1, 0, None, "movie", None), (2, 0, 1, 1, 0, None, "movie", None)],
+        },
+    }
+    shared = {"genre": [(3, 25, 1, "watch", "g")], "gui_language": [(25, "English")]}
+    for name, tables in content.items():
+        con = sqlite3.connect(root / f"{name}.db")
+        for table, schema in CATALOG_SCHEMAS.items():
+            columns = [c.split()[0] for c in schema.split(", ")]
+            con.execute(f"CREATE TABLE {table} ({', '.join(columns)})")
+            rows = (tables | shared)[table]
+            con.executemany(f"INSERT INTO {table} VALUES ({', '.join('?' * len(columns))})", rows)
+        con.commit()
+        con.close()
+    out = str(tmp_path / "merged")
+    found = jobs.merge_catalog_files(spark, str(root), out)
+    assert sorted(map(tuple, found.collect())) == [("tv_series", 1, None, 0, 0, 0, 1), ("vod", 1, " New ", 1, 1, 2, 1)]
+    assert {t: read_table(spark, out, t).count() for t in CATALOG_SCHEMAS} == {
+        "media_asset": 3, "asset_text": 3, "asset_genre": 2, "genre": 1, "gui_language": 1, "vod_track": 2, "object_relationship": 2,
+    }
