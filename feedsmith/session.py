@@ -80,6 +80,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a pattern with wildcards."""
+    p, fs = _hadoop_path(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file, with its folders, on whatever file system the cluster uses for it."""
+    p, fs = _hadoop_path(spark, path)
+    fs.create(p, True).close()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of working rows; only for folders that the caller has written in the same run."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     p, fs = _hadoop_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

@@ -8,17 +8,20 @@ version never replaces a newer one, and applying a batch twice changes nothing.
 
 The current table is stored partitioned by a hash bucket of the key. A batch rewrites only the
 buckets it touches: the stored rows of those buckets are read (the bucket filter prunes the other
-partitions), merged with the batch, staged under ``_changes/<stream id>/batch=<id>`` and then published
-with a dynamic partition overwrite. The stream id comes from the checkpoint, because a new checkpoint
-counts its batches from 0 again. The number of buckets is stored with the table and holds for all runs.
-If a run stops between staging and publishing, the replay of the same batch after a restart finds the
-staged result and publishes it again, so no batch is lost or applied twice; the stream's checkpoint
-records which batches are done.
+partitions), merged with the batch, staged under ``_changes/<stream id>`` and then published with a dynamic
+partition overwrite. The first batch is written at once. The stream id comes from the checkpoint, because a
+new checkpoint counts its batches from 0 again. The number of buckets is stored with the table and holds for
+all runs.
+
+A published batch is noted as applied and skipped when it comes again; its staged rows are removed. A run that
+stops while it publishes may leave a bucket without its rows. They are still staged, and the replay of the batch
+merges them with whatever the table holds by then. A stream replays such a batch by itself before the next one.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from feedsmith.operators.versions import latest_version
-from feedsmith.session import path_exists
+from feedsmith.session import any_path, create_file, path_exists, remove_folder
 
 BUCKET = "bucket"
 # Buckets of the current table; size it so one bucket holds a few GB (a batch rewrites whole buckets).
@@ -83,30 +86,46 @@ class VersionedUpsert:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        stage = f"{self.table_path}/_changes/{self._stream_id(spark)}/batch={batch_id}"
-        if not path_exists(spark, f"{stage}/_SUCCESS"):
-            if batch.isEmpty():
-                return
-            bucket = bucket_of(self.keys, self._table_buckets(spark))
-            # The batch reduced to one row per key is read twice (touched buckets, merge): keep it.
-            changes = self._latest(batch).withColumn(BUCKET, bucket).persist()
-            try:
-                if path_exists(spark, self.current_path):
-                    # At most `buckets` values: a bounded broadcast, and the filter that prunes partitions.
-                    touched = F.broadcast(changes.select(BUCKET).distinct())
-                    stored = spark.read.parquet(self.current_path).join(touched, BUCKET, "left_semi")
-                    merged = self._latest(stored.select(*self.columns).unionByName(changes.select(*self.columns)))
-                    merged = merged.withColumn(BUCKET, bucket)
-                else:
-                    merged = changes
-                merged.write.mode("overwrite").parquet(stage)
-            finally:
-                changes.unpersist()
-        # Range partitioning on (bucket, key) gives each task a contiguous slice: a task writes files
-        # for one or two buckets, and a large bucket is split over several tasks.
+        changes = f"{self.table_path}/_changes/{self._stream_id(spark)}"
+        applied = f"{changes}/applied/batch={batch_id}"
+        if path_exists(spark, applied) or batch.isEmpty():
+            return
+        bucket = bucket_of(self.keys, self._table_buckets(spark))
+        if path_exists(spark, self.current_path):
+            self._merge(batch, bucket, f"{changes}/batch={batch_id}")
+        else:
+            self._publish(self._latest(batch).withColumn(BUCKET, bucket))
+        create_file(spark, applied)
+
+    def _merge(self, batch: DataFrame, bucket: Column, staged: str) -> None:
+        """Merge the batch, and what stopped runs have staged of it, with the stored rows of the same buckets."""
+        spark = batch.sparkSession
+        left = spark.read.schema(batch.select(*self.columns).schema).option("recursiveFileLookup", "true")
+        rows = batch.select(*self.columns)
+        if any_path(spark, f"{staged}-*"):
+            rows = rows.unionByName(left.parquet(f"{staged}-*"))
+        # The batch reduced to one row per key is read twice (touched buckets, merge): keep it.
+        changes = self._latest(rows).withColumn(BUCKET, bucket).persist()
+        stage = f"{staged}-{uuid.uuid4().hex}"
+        try:
+            # At most `buckets` values: a bounded broadcast, and the filter that prunes partitions.
+            touched = F.broadcast(changes.select(BUCKET).distinct())
+            stored = spark.read.parquet(self.current_path).join(touched, BUCKET, "left_semi")
+            merged = self._latest(stored.select(*self.columns).unionByName(changes.select(*self.columns)))
+            merged.withColumn(BUCKET, bucket).write.parquet(stage)
+        finally:
+            changes.unpersist()
+        self._publish(spark.read.parquet(stage))
+        remove_folder(spark, stage)  # written above
+
+    def _publish(self, rows: DataFrame) -> None:
+        """Replace the buckets of ``rows`` in the current table.
+
+        Range partitioning on (bucket, key) gives each task a contiguous slice: a task writes files for one or
+        two buckets, and a large bucket is split over several tasks.
+        """
         (
-            spark.read.parquet(stage)
-            .repartitionByRange(F.col(BUCKET), *[F.col(k) for k in self.keys])
+            rows.repartitionByRange(F.col(BUCKET), *[F.col(k) for k in self.keys])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
@@ -120,8 +139,7 @@ def merge_batch(
 ) -> DataFrame:
     """Merge one stored export into the current table at ``table_path`` and return that table.
 
-    ``batch_id`` names the export among those merged into the table. Repeat only the last one: an older
-    one's staged result would bring back the rows of its time.
+    ``batch_id`` names the export among those merged into the table; one that was merged before changes nothing.
     """
     upsert = VersionedUpsert(table_path, keys, time_col, tie_columns, batch.columns, buckets)
     upsert(batch, batch_id)

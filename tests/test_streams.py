@@ -70,6 +70,34 @@ def test_replayed_batch_changes_nothing(spark, tables_odd, tmp_path):
     assert_same_rows(again, spark_rows(expected.select(*MEDIA_ASSET_COLUMNS)), "replay")
 
 
+def test_old_batches_that_come_again_bring_nothing_back(spark, tmp_path):
+    """Also after a run that stopped between staging and publishing, and without staged copies left behind."""
+    schema = "id long, modified_at timestamp_ntz, title string"
+
+    def rows(day: int, ids: list[int]):
+        made = spark.createDataFrame([(k, None, f"v{day}") for k in ids], schema)
+        return made.withColumn("modified_at", F.lit(f"2024-01-0{day} 00:00:00").cast("timestamp_ntz"))
+
+    upsert = VersionedUpsert(str(tmp_path / "t"), ["id"], "modified_at", ["title"], ["id", "modified_at", "title"], 2)
+    old, new = rows(1, [1, 2, 3]), rows(5, [1, 4])
+    for batch, number in ((old, 0), (new, 1), (old, 0), (rows(3, [1, 2]), 2)):
+        upsert(batch, number)
+    expected = [(1, "v5"), (2, "v3"), (3, "v1"), (4, "v5")]
+    current = spark.read.parquet(upsert.current_path)
+    assert sorted((r["id"], r["title"]) for r in current.collect()) == expected
+    assert os.listdir(tmp_path / "t" / "_changes" / "batches") == ["applied"]
+
+    publish = upsert._publish
+    upsert._publish = lambda staged: (_ for _ in ()).throw(RuntimeError("stopped"))
+    with pytest.raises(RuntimeError):
+        upsert(rows(2, [3, 5]), 3)
+    upsert._publish = publish
+    upsert(rows(7, [5]), 4)
+    upsert(rows(2, [3, 5]), 3)
+    current = spark.read.parquet(upsert.current_path)
+    assert sorted((r["id"], r["title"]) for r in current.collect()) == [*expected[:2], (3, "v2"), (4, "v5"), (5, "v7")]
+
+
 def test_exports_merged_in_any_split_give_one_table(spark, tables_odd, tmp_path):
     raw = spark.read.parquet(f"{tables_odd}/media_asset.parquet").select(*MEDIA_ASSET_COLUMNS)
     expected = spark_rows(current_assets(raw).select(*MEDIA_ASSET_COLUMNS))
