@@ -28,11 +28,13 @@ EXACT = 2.0 ** 53
 class TopProducts:
     """The best products of a block of queries with the vectors that have passed."""
 
-    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int, head: int):
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int, head: int, whole: bool):
         self.ids, self.queries, self.k, self.head = ids, queries, k, head
+        self.kind = np.int64 if whole else np.float64  # of the scores
         self.lengths = np.sqrt((queries * queries).sum(axis=1))
-        self.least = np.full(len(ids), -np.inf)  # the k-th best score of each query
-        self.top = [(np.zeros(0, np.int64), np.zeros(0))] * len(ids)
+        lowest = np.iinfo(np.int64).min if whole else -np.inf
+        self.least = np.full(len(ids), lowest, self.kind)  # the k-th best score of each query
+        self.top = [(np.zeros(0, np.int64), np.zeros(0, self.kind))] * len(ids)
         self.axes = None
 
     def turn(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,11 +43,12 @@ class TopProducts:
         rest = turned[:, self.head:]
         return turned[:, :self.head], np.sqrt((rest * rest).sum(axis=1))
 
-    def full(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        if np.abs(queries).max() * np.abs(vectors).max() * vectors.shape[1] < EXACT:
-            return queries @ vectors.T
-        whole = (queries == np.floor(queries)).all() and (vectors == np.floor(vectors)).all()
-        return queries.astype(np.int64) @ vectors.T.astype(np.int64) if whole else queries @ vectors.T
+    def exact(self, queries: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Both as numbers whose products and sums are exact: doubles do up to 2**53, and are faster."""
+        largest = np.abs(queries).max(initial=0) * np.abs(vectors).max(initial=0) * vectors.shape[1]
+        if self.kind == np.float64 or largest < EXACT:
+            return queries, vectors
+        return queries.astype(np.int64), vectors.astype(np.int64)
 
     def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         if self.axes is None:
@@ -61,15 +64,15 @@ class TopProducts:
         bound += np.outer(self.turned[1][live], rest)
         hopeful = bound >= (self.least - slack)[live, None]
         if hopeful.mean() > DENSE:
-            scores = self.full(self.queries[live], vectors)
+            queries, vectors = self.exact(self.queries[live], vectors)
+            scores = (queries @ vectors.T).astype(self.kind)
             hopeful &= scores >= self.least[live, None]
             rows, columns = np.nonzero(hopeful)
             scores = scores[rows, columns]
         else:
             rows, columns = np.nonzero(hopeful)
-            pairs = self.queries[live[rows]], vectors[columns]
-            scores = np.einsum("ij,ij->i", *(p.astype(np.int64) for p in pairs) if np.abs(pairs[0]).max(initial=0)
-                               * np.abs(pairs[1]).max(initial=0) * vectors.shape[1] >= EXACT else pairs)
+            pairs = self.exact(self.queries[live[rows]], vectors[columns])
+            scores = np.einsum("ij,ij->i", *pairs).astype(self.kind)
         ends = np.searchsorted(rows, np.arange(len(live) + 1))
         for i, q in enumerate(live.tolist()):
             a, b = ends[i], ends[i + 1]
@@ -120,10 +123,10 @@ def top_products(
             if is_held:
                 if top is not None:
                     yield top.rows()
-                top = TopProducts(ids, values, k, head)
+                top = TopProducts(ids, values, k, head, levels is not None)
             else:
                 top.add(ids, values)
         if top is not None:
             yield top.rows()
 
-    return ranked(meet(held, passing).mapInArrow(run, FOUND_SCHEMA), k)
+    return ranked(meet(held, passing).mapInArrow(run, FOUND_SCHEMA.format(kind="double" if levels is None else "long")), k)

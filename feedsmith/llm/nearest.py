@@ -133,4 +133,4 @@ def nearest_neighbours(
             elif block is not None and len(ids):
                 yield found(*map(np.concatenate, zip(*block.nearest(ids, values, k, enough), strict=True)))
 
-    return ranked(meet(held, passing).mapInArrow(run, FOUND_SCHEMA), k)
+    return ranked(meet(held, passing).mapInArrow(run, FOUND_SCHEMA.format(kind="double")), k)

@@ -66,8 +66,7 @@ def nearest_embeddings(spark: SparkSession, path: str) -> DataFrame:
 def top_embedding_products(spark: SparkSession, path: str) -> DataFrame:
     """The twenty highest inner products, over components in 64ths, of every twentieth embedding."""
     vectors = read_table(spark, path, "embeddings")
-    top = inner_products.top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20, levels=64)
-    return top.withColumn("score", F.col("score").cast("long"))
+    return inner_products.top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20, levels=64)
 
 
 def document_quality(spark: SparkSession, path: str) -> DataFrame:

@@ -18,7 +18,7 @@ BLOCK_ARROW = pa.schema([
     ("block", pa.string()), ("longest", pa.float64()), ("width", pa.int32()), ("ids", pa.binary()),
     ("vectors", pa.binary()),
 ])
-FOUND_SCHEMA = "query_id long, vec_id long, score double"
+FOUND_SCHEMA = "query_id long, vec_id long, score {kind}"
 
 
 def usable(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +102,7 @@ def met_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, np.nda
 
 def found(query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(query, pa.int64()), pa.array(ids, pa.int64()), pa.array(scores, pa.float64())],
+        [pa.array(query, pa.int64()), pa.array(ids, pa.int64()), pa.array(scores)],
         ["query_id", "vec_id", "score"],
     )
 

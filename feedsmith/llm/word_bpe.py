@@ -108,6 +108,7 @@ class WordBpe:
             raise ValueError(f"{path} is not a BPE vocabulary of whole words")
         self.library = Tokenizer.from_file(path)
         self.special = [t["content"] for t in spec.get("added_tokens", [])]
+        self.special_text = re.compile(f"({'|'.join(map(re.escape, self.special)) or '(?!)'})")
         self.vocab = model["vocab"]
         pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.rank = {(a, b): i for i, (a, b) in enumerate(pairs)}
@@ -218,11 +219,10 @@ class WordBpe:
         """The parts of a word that BPE encodes separately; a special token's text is given as its id."""
         if self.latin and (parts := self._latin_pieces(word)) is not None:
             return parts
-        for token in self.special:
-            if token in word:
-                left, _, right = word.partition(token)
-                return [*self.pieces(left), self.library.token_to_id(token), *self.pieces(right)]
-        return self._library_pieces(word)
+        found: list[str | int] = []
+        for i, part in enumerate(self.special_text.split(word)):  # every second part is a special token
+            found += [self.library.token_to_id(part)] if i % 2 else self._library_pieces(part)
+        return found
 
     def _library_pieces(self, word: str) -> list[str]:
         plain = self.library.normalizer.normalize_str(word)

@@ -76,9 +76,8 @@ def hash_words(words: Words, fold_case: bool = False) -> np.ndarray:
     table = _FOLDED if fold_case else _BYTES
     hashes = np.zeros(len(words.starts), np.uint64)
     gaps = np.diff(words.starts, append=len(words.data))
-    powers = np.full(int(gaps.max(initial=0)) + 1, _BASE, np.uint64)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
+    # Each place has a factor of its own; powers of one number would let patterns such as abba baab cancel out.
+    factors = mix(np.arange(1, int(gaps.max(initial=0)) + 2, dtype=np.uint64) * _BASE) | U64(1)
     word = 0
     while word < len(hashes):  # parts small enough for the processor's cache
         begin = int(words.starts[word])
@@ -86,6 +85,6 @@ def hash_words(words: Words, fold_case: bool = False) -> np.ndarray:
         end = int(words.starts[after]) if after < len(hashes) else len(words.data)
         starts = words.starts[word:after] - begin
         place = np.arange(end - begin) - np.repeat(starts, gaps[word:after])
-        hashes[word:after] = np.add.reduceat(table.take(words.data[begin:end]) * powers.take(place), starts)
+        hashes[word:after] = np.add.reduceat(table.take(words.data[begin:end]) * factors.take(place), starts)
         word = after
     return mix(hashes + (words.ends - words.starts).astype(np.uint64))

@@ -105,6 +105,16 @@ def test_top_products_equal_brute_force(spark, vectors):
     assert {tuple(r) for r in got} == expected
 
 
+def test_products_beyond_the_range_of_doubles_are_exact(spark):
+    """Scores that differ in their last digit only."""
+    rows = spark.createDataFrame(
+        [(i, [float(2**27), float(2**27), float(i)]) for i in range(1, 9)] + [(100, [float(2**27), float(2**27), 1.0])],
+        "vec_id long, embedding array<double>",
+    )
+    got = inner_products.top_products(rows, rows.where("vec_id = 100"), k=3, levels=1, head=1).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(i, 2**55 + i) for i in (8, 7, 6)]
+
+
 def test_nearest_neighbours_find_most_and_score_exactly(spark, vectors):
     rows = table(spark, vectors).repartition(3)
     got = nearest.nearest_neighbours(rows, rows.where("vec_id % 20 = 0"), k=5, enough=150).collect()
