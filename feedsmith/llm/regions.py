@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import numpy as np
 
-SMALL = 48
 PIVOTS = 6
 
 
@@ -69,8 +68,8 @@ class Region:
         """Find the groups among ``members``; those already in one group need no more comparisons."""
         if (self.group[members] == self.group[members[0]]).all():
             return
-        if len(members) > SMALL:
-            pivots = members[np.linspace(0, len(members) - 1, PIVOTS).astype(int)]
+        if len(members) > 2:
+            pivots = members[np.unique(np.linspace(0, len(members) - 1, min(PIVOTS, len(members) - 1)).astype(int))]
             to_pivots = np.column_stack([self.compare(p, members) for p in pivots.tolist()])
             inside = memberships(to_pivots, self.radius)
             if inside.sum(axis=0).max() < 0.9 * len(members):

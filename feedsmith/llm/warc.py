@@ -11,6 +11,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,10 +28,17 @@ BREAKS = re.compile(
 TAG = re.compile(r"</?[A-Za-z!?][^<>]*>")
 SPACES = re.compile(r"[^\S\n]+")
 LINES = re.compile(r" ?\n[ \n]*")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.DOTALL | re.IGNORECASE)
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""", re.IGNORECASE)
+# Tags end at the next one at the latest, so broken pages take no longer than others.
+TITLE = re.compile(r"<title\b[^<>]*>", re.IGNORECASE)
+TITLE_END = re.compile(r"</title", re.IGNORECASE)
+LINK = re.compile(r"<a\b[^<>]*", re.IGNORECASE)
+HREF = re.compile(r"""\bhref\s*=\s*["']?([^"'\s>]+)""", re.IGNORECASE)
 CHARSET = re.compile(r"charset=[\"']?([\w-]+)", re.IGNORECASE)
 
+# Content types of pages, and of other text that is kept as it is.
+PAGES = ("", "text/html", "application/xhtml+xml")
+TEXTS = re.compile(r"text/.*|application/(?:.*\+)?(?:xml|json)|application/(?:x-)?javascript")
+
 COLUMNS = ("warc_type", "record_id", "refers_to", "target_uri", "block_digest", "payload_digest", "record")
 
 
@@ -63,6 +71,66 @@ def parse_response(record: bytes) -> Response | None:
     return Response(headers, *header_lines(http), body)
 
 
+def unchunked(body: bytes) -> bytes:
+    """The data of a body sent in chunks, up to its end or the first broken chunk; any other body as it is."""
+    parts, at = [], 0
+    while (line := body.find(b"\r\n", at)) >= 0:
+        size = body[at:line].partition(b";")[0].strip()
+        if not re.fullmatch(rb"[0-9A-Fa-f]{1,15}", size):
+            break
+        parts.append(body[line + 2:line + 2 + int(size, 16)])
+        at = line + 4 + int(size, 16)
+        if not int(size, 16):
+            break
+    return b"".join(parts) if parts else body
+
+
+def payload(response: Response) -> bytes | None:
+    """The body without the codings that it was sent with; None if one of them is unknown."""
+    fields = {name.lower(): value.lower() for name, value in response.http_headers}
+    body = unchunked(response.body) if "chunked" in fields.get("transfer-encoding", "") else response.body
+    for coding in reversed([c.strip() for c in fields.get("content-encoding", "").split(",")]):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            if body[:2] == b"\x1f\x8b" or coding == "deflate":  # archives often store bodies decoded already
+                body = inflated(body)
+        elif coding not in ("", "identity"):
+            return None
+    return body
+
+
+def inflated(body: bytes) -> bytes:
+    """What can be read of compressed data, with or without its header."""
+    for window in (47, -15):
+        try:
+            return zlib.decompressobj(window).decompress(body)
+        except zlib.error:
+            continue
+    return b""
+
+
+def response_text(response: Response) -> tuple[str | None, bool]:
+    """The decoded body, None if it is no text, and whether it is a page."""
+    content_type = next((v for name, v in response.http_headers if name.lower() == "content-type"), "")
+    kind = content_type.partition(";")[0].strip().lower()
+    body = payload(response)
+    if body is None or kind not in PAGES and not TEXTS.fullmatch(kind) or not kind and b"\0" in body[:1024]:
+        return None, False
+    charset = CHARSET.search(content_type)
+    try:
+        return body.decode(charset[1] if charset else "utf-8", "replace"), kind in PAGES
+    except LookupError:
+        return body.decode("utf-8", "replace"), kind in PAGES
+
+
+def page_fields(page: str) -> list[tuple[str, str]]:
+    """The title and the distinct links of a page."""
+    fields = []
+    if (title := TITLE.search(page)) and (end := TITLE_END.search(page, title.end())):
+        fields.append(("title", " ".join(html.unescape(page[title.end():end.start()]).split())))
+    links = (HREF.search(tag[0]) for tag in LINK.finditer(page))
+    return fields + [("outlink", html.unescape(link)) for link in dict.fromkeys(m[1] for m in links if m)]
+
+
 def page_text(page: str) -> str:
     """The visible text, one line per block of the page."""
     text = TAG.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page)))
@@ -74,35 +142,27 @@ def digest(data: bytes) -> str:
 
 
 def derive(response: Response) -> Iterator[dict[str, object]]:
-    """The metadata record and the conversion record of one response."""
+    """The metadata record of one response and, if it holds text, the conversion record."""
     source = response.headers["warc-record-id"]
-    charset = next((m[1] for name, value in response.http_headers if name.lower() == "content-type"
-                    and (m := CHARSET.search(value))), "utf-8")
-    try:
-        page = response.body.decode(charset, "replace")
-    except LookupError:
-        page = response.body.decode("utf-8", "replace")
+    text, is_page = response_text(response)
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>" for kind in ("metadata", "conversion")}
-    title = TITLE.search(page)
     fields = [("http-status", response.status), *((f"http-header-{name.lower()}", v) for name, v in response.http_headers)]
-    if title:
-        fields.append(("title", " ".join(html.unescape(title[1]).split())))
-    fields += [("outlink", html.unescape(link)) for link in dict.fromkeys(LINK.findall(page))]
-    fields.append(("conversion", ids["conversion"]))
-    payload = response.headers.get("warc-payload-digest") or digest(response.body)
-    for kind, content_type, block in (
-        ("metadata", "application/warc-fields", "".join(f"{name}: {value}\r\n" for name, value in fields).encode()),
-        ("conversion", "text/plain; charset=utf-8", page_text(page).encode()),
-    ):
+    blocks = []
+    if text is not None:
+        fields += [*(page_fields(text) if is_page else ()), ("conversion", ids["conversion"])]
+        blocks.append(("conversion", "text/plain; charset=utf-8", (page_text(text) if is_page else text).encode()))
+    lines = "".join(f"{name}: {value}\r\n" for name, value in fields).encode()
+    source_digest = response.headers.get("warc-payload-digest") or digest(response.body)
+    for kind, content_type, block in [("metadata", "application/warc-fields", lines), *blocks]:
         headers = {
             "WARC-Type": kind, "WARC-Record-ID": ids[kind], "WARC-Refers-To": source,
             "WARC-Target-URI": response.headers.get("warc-target-uri"), "WARC-Date": response.headers.get("warc-date"),
-            "WARC-Refers-To-Payload-Digest": payload, "WARC-Block-Digest": digest(block), "Content-Type": content_type,
+            "WARC-Refers-To-Payload-Digest": source_digest, "WARC-Block-Digest": digest(block), "Content-Type": content_type,
             "Content-Length": len(block),
         }
         head = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
         yield dict(zip(COLUMNS, (
-            kind, ids[kind], source, headers["WARC-Target-URI"], headers["WARC-Block-Digest"], payload,
+            kind, ids[kind], source, headers["WARC-Target-URI"], headers["WARC-Block-Digest"], source_digest,
             f"WARC/1.1\r\n{head}\r\n".encode() + block + b"\r\n\r\n",
         ), strict=True))
 
@@ -112,7 +172,8 @@ def derived_records(responses: DataFrame, id_column: str = "page_id", record_col
 
     ``record_column`` holds whole WARC records (binary). Returns the id column, warc_type, record_id,
     refers_to, target_uri, block_digest, payload_digest (the response's) and record. NULL records and those
-    that are no responses derive nothing; an empty page gives an empty text; repeated rows give repeated
+    that are no responses derive nothing; responses without text, such as images, derive no conversion record;
+    chunked and compressed bodies are decoded; an empty page gives an empty text; long pages count whole; repeated rows give repeated
     records; a NULL id is kept; other columns are ignored.
     """
     kind = responses.schema[id_column].dataType.simpleString()

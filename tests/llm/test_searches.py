@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
 import random
+import time
+import zlib
 
 import numpy as np
 import pytest
 
-from feedsmith.llm import inner_products, jaccard_join, nearest, warc
+from feedsmith.llm import inner_products, jaccard_join, nearest, regions, warc
 from feedsmith.llm.components import connected_components
 
 
@@ -157,3 +160,60 @@ def test_derived_records_name_their_response(spark):
     fields = bytes(by_type["metadata"].record).decode()
     for line in ("title: A & B", "outlink: /x?a=1&b=2", "http-header-x-note: one two", f"conversion: {by_type['conversion'].record_id}"):
         assert f"{line}\r\n" in fields
+
+
+def response(headers: str, body: bytes) -> warc.Response:
+    http = b"HTTP/1.1 200 OK\r\n" + headers.encode() + b"\r\n\r\n" + body
+    return warc.parse_response(
+        b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nContent-Length: " + str(len(http)).encode()
+        + b"\r\n\r\n" + http + b"\r\n\r\n"
+    )
+
+
+def test_encoded_bodies_are_decoded_and_other_types_give_no_text():
+    page = "<title>Hé</title><p>one<p>two".encode()
+    chunked = b"".join(b"%x;note\r\n%s\r\n" % (len(p), p) for p in (page[:9], page[9:])) + b"0\r\n\r\n"
+    packed = gzip.compress(page)
+    raw = zlib.compress(page)[2:-4]
+    cases = [
+        ("Content-Type: text/html", page, "Hé\none\ntwo"),
+        ("Content-Type: text/html\r\nTransfer-Encoding: chunked", chunked, "Hé\none\ntwo"),
+        ("Content-Type: text/html\r\nTransfer-Encoding: chunked", page, "Hé\none\ntwo"),
+        ("Content-Type: text/html\r\nContent-Encoding: gzip", packed, "Hé\none\ntwo"),
+        ("Content-Type: text/html\r\nContent-Encoding: gzip", page, "Hé\none\ntwo"),
+        ("Content-Type: text/html\r\nContent-Encoding: deflate", raw, "Hé\none\ntwo"),
+        ("Content-Type: text/html\r\nContent-Encoding: gzip", packed[:-12], None),
+        ("Content-Type: text/html\r\nContent-Encoding: br", b"\x0b\x02", None),
+        ("Content-Type: image/png", b"\x89PNG\r\n\x00", None),
+        ("X: y", b"\x00\x01", None),
+        ("X: y", page, "Hé\none\ntwo"),
+        ("Content-Type: text/plain", b"a <b> c", "a <b> c"),
+        ("Content-Type: text/html", b"", ""),
+    ]
+    for headers, body, text in cases:
+        derived = {r["warc_type"]: r["record"] for r in warc.derive(response(headers, body))}
+        if "gzip" in headers and text is None:
+            assert derived["conversion"].decode("utf-8", "replace").partition("\r\n\r\n")[2].startswith("Hé")
+            continue
+        assert ("conversion" in derived) == (text is not None) == (b"conversion: " in derived["metadata"]), headers
+        if text is not None:
+            assert derived["conversion"].decode().partition("\r\n\r\n")[2] == text + "\r\n\r\n"
+
+
+@pytest.mark.parametrize("broken", ["<title>", "<title ", "<a ", "<a href=", "<!--", "<script>", "</", "<p ", "</title", "href   "])
+def test_broken_pages_take_no_longer(broken):
+    """A megabyte of tags that are never closed."""
+    started = time.monotonic()
+    assert list(warc.derive(response("Content-Type: text/html", broken.encode() * (1_000_000 // len(broken)))))
+    assert time.monotonic() - started < 5
+
+
+def test_pivots_part_every_region(monkeypatch):
+    """Two far families of similar sets, with few members each."""
+    used = []
+    monkeypatch.setattr(regions, "memberships", lambda d, r, own=regions.memberships: used.append(len(d)) or own(d, r))
+    rng = np.random.default_rng(3)
+    families = rng.integers(0, 1 << 62, (2, 40), np.uint64)
+    sets = [np.sort(np.append(f[rng.permutation(40)[:38]], rng.integers(0, 1 << 62, 1, np.uint64))) for f in families for _ in range(4)]
+    assert regions.Region(sets, 80).groups().tolist() == [0] * 4 + [4] * 4
+    assert used[0] == 8
