@@ -29,27 +29,29 @@ def keep_different(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame
     id and its text, so different texts that share an id are told apart; documents without an id come last in
     their group. Of rows alike in both, one stays.
     """
-    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    named = docs.withColumn("name", name)
-    groups = stored(jaccard_join.similar_groups(named, width=5, percent=80, id_column="name"), "groups")
-    dropped = groups.where("name != component_id").select("name").distinct()
-    left = named.join(sized(stored(dropped, "dropped")), "name", "left_anti")
-    repeated = stored(groups.groupBy("name").count().where("count > 1").select("name"), "repeated")
+    name = "name" + "_" * max(map(len, docs.columns))  # longer than any column that the documents have
+    named = docs.withColumn(
+        name, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    )
+    groups = stored(jaccard_join.similar_groups(named, width=5, percent=80, id_column=name), "groups")
+    dropped = groups.where(F.col(name) != F.col("component_id")).select(name).distinct()
+    left = named.join(sized(stored(dropped, "dropped")), name, "left_anti")
+    repeated = stored(groups.groupBy(name).count().where("count > 1").select(name), "repeated")
     if repeated.isEmpty():
         return left.select(docs.columns)
     names = sized(repeated)
-    once = left.join(names, "name", "left_semi").dropDuplicates(["name"])
-    return left.join(names, "name", "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
+    once = left.join(names, name, "left_semi").dropDuplicates([name])
+    return left.join(names, name, "left_anti").select(docs.columns).unionByName(once.select(docs.columns))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Replaces every credential in the texts by a mark and counts ``n_chars`` anew."""
+    """Replaces every credential in the texts by a mark and counts ``n_chars`` anew; rows without a text stay as they are."""
     clean = secrets.redact(docs)
     return clean.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Places all documents' tokens in sequences of 2,048."""
+    """Places all documents' tokens in sequences of 2,048; a row without a text has its end token only."""
     return packing.pack(docs, tokenizer_path(), size=2048)
 
 
