@@ -111,6 +111,21 @@ def normalised(bpe: WordBpe, cluster: str) -> str:
     return _normalised(bpe.library, cluster)
 
 
+def latin_steps(word: bytes, parts: list[str], known: dict[str, list[int]]) -> tuple[int, ...]:
+    """The steps of a word whose parts have a count for each of its bytes."""
+    steps, at, done, last = [], 0, 0, 0
+    for part in parts:
+        for count in known[part]:
+            at += 1
+            if at < len(word) and word[at] & 0xC0 == 0x80:  # the character goes on
+                steps.append(0)
+            else:
+                steps.append((done + count - last) & 0xFFFF)
+                last = done + count
+        done = last
+    return tuple(steps)
+
+
 class PrefixCounter:
     """Steps of the words that a Python worker has met."""
 
@@ -126,16 +141,12 @@ class PrefixCounter:
         return [self._steps(word, parts, known) for word, parts in zip(words, latin, strict=True)]
 
     def _steps(self, word: str, parts: list[str] | None, known: dict[str, list[int]]) -> tuple[int, ...]:
-        if parts and word.isascii():
-            counts, done = [0], 0
-            for part in parts:
-                counts += [done + c for c in known[part]]
-                done = counts[-1]
-        else:
-            counts = [0]
-            for i, text in enumerate(WIDE_SPACE.split(word)):
-                done = counts[-1]
-                counts += [done] * len(text) if i % 2 else [done + c for c in word_prefix_counts(self.bpe, text, known)[1:]]
+        if parts:
+            return latin_steps(word.encode(), parts, known)
+        counts = [0]
+        for i, text in enumerate(WIDE_SPACE.split(word)):
+            done = counts[-1]
+            counts += [done] * len(text) if i % 2 else [done + c for c in word_prefix_counts(self.bpe, text, known)[1:]]
         steps = np.diff(np.array(counts))
         if not word.isascii():
             by_byte = np.zeros(len(word.encode()), np.int64)
