@@ -37,7 +37,7 @@ CHAPTER_USES = 16_000_000
 PAIRS_A_ROW = 100_000
 ENCODED_WINDOWS = 2_000
 
-WORD = re.compile(r"(?<![\s᠎]) ")
+WORD = re.compile(r"(?<![\s\u180e]) ")
 SHIFT = 32
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 ARROW = pa.schema([
@@ -152,7 +152,7 @@ class Chapter(dict):
             self.groups.append(text)
         self.counts = np.concatenate([self.counts, np.array(counts, np.int64)])
         self.sound = np.append(self.sound, sound)
-        self.loose = np.append(self.loose, [not w or w[-1].isspace() or w[-1] == "᠎" for w in self.new])
+        self.loose = np.append(self.loose, [not w or w[-1].isspace() or w[-1] == "\u180e" for w in self.new])
         self.links.append(np.fromiter(chain.from_iterable(links), np.int64))
         self.uses = np.append(self.uses, np.zeros(len(self.new), np.int64))
         self.characters += sum(map(len, self.new))

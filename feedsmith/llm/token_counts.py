@@ -24,7 +24,7 @@ from feedsmith.llm.words import find_words, hash_words, text_slices
 
 STEP = np.int16
 # White space beyond ASCII parts words, too, but is left to the tokenizer.
-WIDE_SPACE = re.compile("([\x85\xa0  -     　]+)")
+WIDE_SPACE = re.compile("([\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+)")
 
 
 class Part(NamedTuple):
@@ -40,7 +40,7 @@ def clusters(word: str) -> Iterator[str]:
     begin = 0
     for i in range(1, len(word)):
         c = word[i]
-        if c < "̀" or not (unicodedata.combining(c) or "ᅠ" <= c <= "ᇿ" or unicodedata.category(c)[0] == "M"):
+        if c < "\u0300" or not (unicodedata.combining(c) or "\u1160" <= c <= "\u11ff" or unicodedata.category(c)[0] == "M"):
             yield word[begin:i]
             begin = i
     yield word[begin:]

@@ -46,7 +46,7 @@ def docs() -> list[tuple]:
     """Made-up texts on some subjects, with copies, a long one and odd ones."""
     rng = random.Random(4)
     words = [f"{a}{b}" for a in ("ka", "LO", "mé", "n1", "日") for b in range(60)]
-    rows: list[str | None] = [None, "", " .,- ", "ka1", "KA1 ka1", "x_y é é", "ka1 " * 5_000]
+    rows: list[str | None] = [None, "", " .,- ", "ka1", "KA1 ka1", "x_y é\xa0é", "ka1 " * 5_000]
     for _ in range(600):
         subject = rng.sample(words, 12)
         rows.append(rng.choice([" ", ", ", "\n"]).join(rng.choices(subject + words[:10], k=rng.randint(1, 60))))

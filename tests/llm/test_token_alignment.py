@@ -22,8 +22,8 @@ def paths() -> list[str]:
 @pytest.fixture(scope="module")
 def texts() -> list[str | None]:
     rng = random.Random(7)
-    parts = ["the", " ", "  ", "\n", "\t", " \n ", "ing", "É", "don't", "…", "12", "日本語", "😀", ".", ",", " a", "\x1c", " ",
-             "　", "<s>", "<|endoftext|>", "<0x41>", "ﬁ", "é", "\r\n", "\x00", "᠎", "word", " of", " x"]
+    parts = ["the", " ", "  ", "\n", "\t", " \n ", "ing", "É", "don't", "…", "12", "日本語", "😀", ".", ",", " a", "\x1c", "\xa0",
+             "\u3000", "<s>", "<|endoftext|>", "<0x41>", "ﬁ", "é", "\r\n", "\x00", "\u180e", "word", " of", " x"]
     odd = [None, "", " ", "  ", "\n", "x", "x ", "x  ", " x", "a▁b", "▁", "same text", "same text", "語" * 3_000, "ab " * 20_000]
     return odd + ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(400)]
 
