@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedsmith.plans import (
     catalog, drafts, export, history, inventory, listings, localization, prices, quality, reach, related,
-    saved_versions,
+    saved_versions, scripts,
 )
 from feedsmith.plans.catalog import DEFAULT_LANGUAGE
 from feedsmith.session import fresh_subdir
@@ -326,6 +326,11 @@ def translation_coverage(spark: SparkSession, path: str) -> DataFrame:
     return quality.translation_coverage(assets, texts, t.gui_language)
 
 
+def misfiled_texts(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Current titles and descriptions written in another script than their language usually is."""
+    return scripts.misfiled_texts(Tables(spark, path).current_texts, out or fresh_subdir(spark, "scripts"))
+
+
 def series_episode_counts(spark: SparkSession, path: str) -> DataFrame:
     """Episodes per series, with standalone and unknown-series buckets and language reach."""
     _, assets, texts = _catalog(spark, path, stage=True)
@@ -519,6 +524,11 @@ def bundle_changes(spark: SparkSession, path: str) -> DataFrame:
     return saved_versions.bundle_changes(_stored_cells(spark, path), read_table(spark, path, "locale_map"))
 
 
+def translation_checks(spark: SparkSession, path: str) -> DataFrame:
+    """Translations in any saved version's bundles that would break the interface, once per problem."""
+    return saved_versions.translation_checks(_stored_cells(spark, path), read_table(spark, path, "locale_map"))
+
+
 def _stored_cells(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "saved_cells")
 
@@ -612,3 +622,11 @@ def item_price_history(spark: SparkSession, path: str) -> DataFrame:
 def cross_zone_margins(spark: SparkSession, path: str) -> DataFrame:
     """For each item, the zone where it is now cheapest and the zone where it sells highest."""
     return prices.cross_zone_margins(_snapshots(spark, path))
+
+
+def bargain_listings(
+    spark: SparkSession, path: str, days: int = prices.HISTORY_DAYS, share: float = prices.BARGAIN_SHARE,
+    out: str | None = None,
+) -> DataFrame:
+    """Listings offered for less than ``share`` of their item's median price of the ``days`` before."""
+    return prices.bargain_listings(_snapshots(spark, path), out or fresh_subdir(spark, "bargains"), days, share)

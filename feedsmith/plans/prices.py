@@ -12,16 +12,20 @@ from pyspark.sql import functions as F
 from feedsmith.operators.versions import newest_first_key
 from feedsmith.plans.listings import cell_numbers, extract_listing_rows
 
+HISTORY_DAYS = 30
+BARGAIN_SHARE = 0.5
+
 
 def offers(snapshots: DataFrame) -> DataFrame:
-    """Every offer: its page, zone and time of capture, the listing's id, the item and the unit price."""
+    """Every offer: its page and row, zone and time of capture, the listing's id, the item and the unit price."""
     rows = extract_listing_rows(snapshots, keep=["snapshot_id", "zone", "captured_at"])
     item = F.lower(F.trim(F.try_element_at("cells", F.lit(2))))
     return (
-        rows.select("snapshot_id", "zone", "captured_at", F.try_element_at("cells", F.lit(1)).alias("listing_id"),
+        rows.select("snapshot_id", "row_no", "zone", "captured_at", F.try_element_at("cells", F.lit(1)).alias("listing_id"),
                     item.alias("item"), *cell_numbers())
         .where("quantity > 0 and price >= 0 and item != ''")
-        .select("snapshot_id", "zone", "captured_at", "listing_id", "item", (F.col("price") / F.col("quantity")).alias("unit_price"))
+        .select("snapshot_id", "row_no", "zone", "captured_at", "listing_id", "item",
+                (F.col("price") / F.col("quantity")).alias("unit_price"))
     )
 
 
@@ -60,3 +64,43 @@ def cross_zone_margins(snapshots: DataFrame) -> DataFrame:
         F.col("sell.zone").alias("sell_zone"), (-F.col("sell.low")).alias("sell_price"),
         (-F.col("sell.low") - F.col("buy.price")).alias("margin"), "zones",
     )
+
+
+def usual_prices(offers: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
+    """For every item and day with an offer, the median unit price of the item's offers on the ``days`` before.
+
+    Of an even number of offers the lower of the two middle prices counts. Days without earlier offers are absent.
+    Offers are counted by price before they are handed to the days that look back on them, and the median is read off
+    the running count of a sorted window, so an item that most offers are for is never held in memory.
+    """
+    counts = offers.groupBy("item", "day", "unit_price").agg(F.count(F.lit(1)).alias("n"))
+    later = F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", days)))
+    seen = (
+        counts.select("item", later.alias("day"), "unit_price", "n")
+        .join(offers.select("item", "day").distinct(), ["item", "day"], "left_semi")
+        .groupBy("item", "day", "unit_price").agg(F.sum("n").alias("n"))
+    )
+    history = seen.groupBy("item", "day").agg(F.sum("n").alias("history"))
+    up_to = Window.partitionBy("item", "day").orderBy("unit_price").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        seen.withColumn("running", F.sum("n").over(up_to))
+        .join(history, ["item", "day"])
+        .where(2 * F.col("running") >= F.col("history"))
+        .groupBy("item", "day", "history").agg(F.min("unit_price").alias("usual_price"))
+    )
+
+
+def bargain_listings(
+    snapshots: DataFrame, out: str, days: int = HISTORY_DAYS, share: float = BARGAIN_SHARE
+) -> DataFrame:
+    """Offers for less than ``share`` of what their item usually cost, in any zone, on the ``days`` before.
+
+    The pages are parsed once; their offers are stored under ``out``. See :func:`usual_prices`.
+    """
+    offers(snapshots).withColumn("day", F.to_date("captured_at")).select(
+        "snapshot_id", "row_no", "zone", "item", "day", "unit_price"
+    ).write.mode("errorifexists").parquet(f"{out}/offers")
+    found = snapshots.sparkSession.read.parquet(f"{out}/offers")
+    return found.join(usual_prices(found, days), ["item", "day"]).where(
+        F.col("unit_price") < share * F.col("usual_price")
+    ).select("snapshot_id", "row_no", "zone", "item", "day", "unit_price", "usual_price", "history")

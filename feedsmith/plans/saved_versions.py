@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsmith.plans.localization import bundle_list, locale_bundle_messages
 
+PLACE_MARKER = "(%(?:n|[0-9]{1,2}))"
+SHORTCUT = r"&[\p{L}\p{Nd}]"
+TAG = r"(<[\p{L}/][^>]*>)"
+OUTER_SPACE = "^[ \\t\\r\\n]*"
+
 
 def each_version(saved_cells: DataFrame) -> DataFrame:
     """The cells with ``workbook`` naming one version: a struct of the workbook and its version."""
@@ -63,3 +68,37 @@ def bundle_changes(saved_cells: DataFrame, locale_map: DataFrame) -> DataFrame:
         F.col("name").alias("workbook"), "version", "previous_version", "locale", "message_id", "source",
         change.otherwise("retranslated").alias("change"), "old_translation", "new_translation",
     )
+
+
+def message_problems(source: Column, translation: Column) -> Column:
+    """The names of what would break the interface if ``translation`` stood for ``source``.
+
+    ``marker``: they have different place markers. ``shortcut``: only one has a keyboard shortcut; ``&&`` is a plain
+    ampersand. ``markup``: their tags differ, order aside. ``space``: the white space at their starts or ends differs.
+    ``formula``: only the translation would be taken for a formula.
+    """
+    def differs(of) -> Column:
+        return of(source) != of(translation)
+
+    checks = {
+        "marker": differs(lambda t: F.array_sort(F.array_distinct(F.regexp_extract_all(t, F.lit(PLACE_MARKER))))),
+        "shortcut": differs(lambda t: F.replace(t, F.lit("&&"), F.lit(" ")).rlike(SHORTCUT)),
+        "markup": differs(lambda t: F.array_sort(F.regexp_extract_all(t, F.lit(TAG)))),
+        "space": differs(lambda t: F.regexp_extract(t, OUTER_SPACE, 0))
+        | differs(lambda t: F.regexp_extract(F.reverse(t), OUTER_SPACE, 0)),
+        "formula": translation.startswith("=") & ~source.startswith("="),
+    }
+    return F.array_compact(F.array(*(F.when(found, F.lit(name)) for name, found in checks.items())))
+
+
+def translation_checks(saved_cells: DataFrame, locale_map: DataFrame) -> DataFrame:
+    """Every message of every version's bundles that would break the interface, once per problem.
+
+    See :func:`message_problems`. Versions with a heading that has no locale have no bundles.
+    """
+    messages = locale_bundle_messages(first_active_sheet(each_version(saved_cells)), locale_map)
+    problems = message_problems(F.col("source"), F.col("translation"))
+    return messages.select(
+        F.col("workbook.workbook").alias("workbook"), F.col("workbook.version").alias("version"), "locale", "row_no",
+        F.explode(problems).alias("problem"), "source", "translation",
+    )

@@ -23,13 +23,13 @@ def plain_offers(spark, snapshots) -> list[tuple]:
         item = r.cells[1].strip(" ").lower() if len(r.cells) > 1 else ""
         if item and n.quantity and n.quantity > 0 and n.price is not None and n.price >= 0:
             page = pages[r.snapshot_id]
-            out.append((page.zone, item, page.captured_at, r.snapshot_id, r.cells[0], n.price / n.quantity))
+            out.append((page.zone, item, page.captured_at, r.snapshot_id, r.cells[0], n.price / n.quantity, r.row_no))
     return out
 
 
 def expected_history(offers: list[tuple]) -> set[tuple]:
     days: dict = defaultdict(lambda: (set(), []))
-    for zone, item, at, _, listing, price in offers:
+    for zone, item, at, _, listing, price, _ in offers:
         days[zone, item, at.date()][0].add(listing)
         days[zone, item, at.date()][1].append(price)
     out, before = set(), {}
@@ -41,7 +41,7 @@ def expected_history(offers: list[tuple]) -> set[tuple]:
 
 def expected_margins(offers: list[tuple]) -> set[tuple]:
     latest: dict = {}
-    for zone, item, at, page, _, price in offers:
+    for zone, item, at, page, _, price, _ in offers:
         key = (-at.timestamp(), page, price)
         latest[item, zone] = min(latest.get((item, zone), key), key)
     zones = defaultdict(list)
@@ -55,6 +55,21 @@ def expected_margins(offers: list[tuple]) -> set[tuple]:
     return out
 
 
+def expected_bargains(offers: list[tuple], days: int = 30, share: float = 0.5) -> set[tuple]:
+    by_item = defaultdict(list)
+    for _, item, at, _, _, price, _ in offers:
+        by_item[item].append((at.date(), price))
+    usual, out = {}, set()
+    for zone, item, at, page, _, price, row in offers:
+        day = at.date()
+        if (item, day) not in usual:
+            before = sorted(p for d, p in by_item[item] if day - dt.timedelta(days) <= d < day)
+            usual[item, day] = (before[(len(before) - 1) // 2], len(before)) if before else (0, 0)
+        if price < share * usual[item, day][0]:
+            out.add((page, row, zone, item, day, price, *usual[item, day]))
+    return out
+
+
 @pytest.mark.parametrize("tables", ["tables_small", "tables_odd"])
 def test_given_pages(spark, tables, request):
     path = request.getfixturevalue(tables)
@@ -62,6 +77,8 @@ def test_given_pages(spark, tables, request):
     history, margins = jobs.item_price_history(spark, path).collect(), jobs.cross_zone_margins(spark, path).collect()
     assert set(map(tuple, history)) == expected_history(offers) and len(history) == len(expected_history(offers))
     assert set(map(tuple, margins)) == expected_margins(offers) and len(margins) == len(expected_margins(offers))
+    bargains = jobs.bargain_listings(spark, path).collect()
+    assert set(map(tuple, bargains)) == expected_bargains(offers) and len(bargains) == len(expected_bargains(offers))
 
 
 def page(number: str, zone: str, day: int, *rows: tuple) -> tuple:
@@ -87,3 +104,23 @@ def test_gaps_ties_and_rows_that_are_no_offers(spark):
     assert sorted(map(tuple, prices.cross_zone_margins(snapshots).collect())) == [
         ("shield", "10", 3.0, "10", 3.0, 0.0, 2), ("sword", "10", 250.0, "10", 250.0, 0.0, 2),
     ]
+
+
+def test_bargains_look_back_a_month_in_all_zones(spark, tmp_path):
+    """Made-up pages: prices of the same day and of 31 days before do not count, exactly half is no bargain."""
+    pages = [
+        page("a", "4", 1, ("1", "sword", 1, 1000)),
+        page("b", "4", 2, ("1", "sword", 1, 10), ("1", "sword", 1, 10)),
+        page("c", "10", 3, ("2", "Sword", 1, 30), ("3", "sword", 1, 40)),
+        page("d", "4", 31, ("4", "sword", 1, 5), ("5", "sword", 2, 9)),
+    ]
+    pages.append(("e", "4", dt.datetime(2026, 4, 1), page("", "4", 1, ("6", "sword", 1, 4), ("7", "shield", 1, 0))[3]))
+    snapshots = spark.createDataFrame(pages, "snapshot_id string, zone string, captured_at timestamp_ntz, html string")
+    found = sorted(map(tuple, prices.bargain_listings(snapshots, str(tmp_path / "work")).collect()))
+    second, third, last, april = dt.date(2026, 3, 2), dt.date(2026, 3, 3), dt.date(2026, 3, 31), dt.date(2026, 4, 1)
+    assert found == [
+        ("b", 1, "4", "sword", second, 10.0, 1000.0, 1), ("b", 2, "4", "sword", second, 10.0, 1000.0, 1),
+        ("d", 1, "4", "sword", last, 5.0, 30.0, 5), ("d", 2, "4", "sword", last, 4.5, 30.0, 5),
+        ("e", 1, "4", "sword", april, 4.0, 10.0, 6),
+    ]
+    assert third not in {row[4] for row in found}

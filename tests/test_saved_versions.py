@@ -170,3 +170,62 @@ def test_similar_sets_are_those_of_all_pairs(spark, percent):
             if either and 100 * common >= percent * either:
                 expected[a, b] = common / either
     assert found == expected
+
+
+def problems(source: str, translation: str) -> set[str]:
+    def outer(text: str) -> tuple:
+        return text[:len(text) - len(text.lstrip(" \t\r\n"))], text[len(text.rstrip(" \t\r\n")):]
+
+    def shortcut(text: str) -> bool:
+        return any(c.isalpha() or c.isdecimal() for c in re.findall(r"&(?:&|(\w))", text) if c)
+
+    def tags(text: str) -> list:
+        return sorted(t for t in re.findall("<[^>]+>", text) if t[1] == "/" or t[1].isalpha())
+
+    return {name for name, of in {
+        "marker": lambda t: set(re.findall("%n|%[0-9][0-9]?", t)), "shortcut": shortcut, "markup": tags, "space": outer,
+    }.items() if of(source) != of(translation)} | ({"formula"} if translation[:1] == "=" != source[:1] else set())
+
+
+MESSAGES = [  # made-up sources and translations
+    ("%1 of %2", "%2 von %1", set()), ("%1 of %2", "%1 von %1", {"marker"}), ("%n files", "%N files", {"marker"}),
+    ("%123", "%12", set()), ("50% off", "50 %", set()), ("&Open", "\u00d6ffnen", {"shortcut"}), ("&Open", "&\u00d6ffnen", set()),
+    ("A && B", "A und B", set()), ("A &&& B", "A &&&B", {"shortcut"}), ("&&Open", "&Open", {"shortcut"}),
+    ("<b>x</b><br>", "<br><b>y</b>", set()), ("<b>x</b>", "<B>x</B>", {"markup"}), ("<b>x", "<b><b>x", {"markup"}),
+    ("a < b > c", "a", set()), ("<a\nb>", "<a b>", {"markup"}), ("x ", "x", {"space"}), ("x\n", "x\n\n", {"space"}),
+    (" ", "  ", {"space"}), ("x", "\u00a0x", set()), ("x", "=x", {"formula"}), ("=x", "=y", set()),
+    ("%1 &a ", "=b", {"marker", "shortcut", "space", "formula"}),
+]
+
+
+def test_problems_of_single_messages(spark):
+    cells = [("w", 1, 0, "s", True, 1, 3, "German")]
+    for row, (source, translation, _) in enumerate(MESSAGES, 2):
+        cells += [("w", 1, 0, "s", True, row, 2, source), ("w", 1, 0, "s", True, row, 3, translation)]
+    locales = spark.createDataFrame([("German", "de_DE")], "language string, locale string")
+    found = defaultdict(set)
+    for r in saved_versions.translation_checks(spark.createDataFrame(cells, CELLS), locales).collect():
+        found[r.row_no].add(r.problem)
+    for row, (source, translation, expected) in enumerate(MESSAGES, 2):
+        assert found[row] == expected == problems(source, translation), (source, translation)
+
+
+@pytest.mark.parametrize("tables", ["tables_small", "tables_odd"])
+def test_translation_checks_of_given_tables(spark, tables, request):
+    path = request.getfixturevalue(tables)
+    books = sheets(pq.read_table(os.path.join(path, "saved_cells.parquet")).to_pylist())
+    locales = {r["language"]: r["locale"] for r in pq.read_table(os.path.join(path, "locale_map.parquet")).to_pylist()}
+    expected = set()
+    for (workbook, version), (book, active) in books.items():
+        sheet = book.get(active, {})
+        headings = {col: v for (row, col), v in sorted(sheet.items()) if row == 1 and col >= 2 and v is not None}
+        if any(locales.get(v) is None for v in headings.values()):
+            continue
+        last = {v: col for col, v in headings.items()}
+        for (row, col), translation in sheet.items():
+            source = sheet.get((row, 2))
+            if row > 1 and source and translation and last.get(headings.get(col)) == col:
+                for problem in problems(source, translation):
+                    expected.add((workbook, version, locales[headings[col]], row, problem, source, translation))
+    found = jobs.translation_checks(spark, path).collect()
+    assert set(map(tuple, found)) == expected and len(found) == len(expected)
