@@ -3,7 +3,8 @@
 A tree names every vector by a string of symbols; a symbol is the axis, and its side, that the vector lies
 nearest to after a random rotation, so close vectors tend to share their first symbols. A query goes down
 every tree to the longest prefix it shares with any vector there, then up in all trees at once, one symbol
-at a time, until enough vectors share a prefix with it. Those are compared exactly.
+at a time, until enough vectors share a prefix with it, or all that share its first symbol in some tree. Those are
+compared exactly.
 """
 
 from __future__ import annotations
@@ -14,10 +15,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from feedsmith.llm.vectors import FOUND_SCHEMA, best, blocks, found, meet, met_blocks, ranked, spread
+from feedsmith.llm.vectors import FOUND_SCHEMA, best, blocks, found, meet, met_blocks, ranked
 
 BLOCK_ROWS = 16_384
 QUERY_ROWS = 1_024
+FEWEST = 100
 
 
 class Forest:
@@ -47,9 +49,13 @@ class Forest:
         return strings
 
     def candidates(self, queries: np.ndarray, enough: int) -> Iterator[np.ndarray]:
-        """For each query, the vectors that share the longest prefix length that ``enough`` of them share."""
+        """For each query, the vectors that share the longest prefix length that ``enough`` of them share.
+
+        The ascent ends at the first symbol, with fewer vectors if need be; only a query that shares it with less
+        than ``FEWEST`` meets them all.
+        """
         strings = self.strings(queries)
-        steps = [self.base ** up for up in range(self.depth + 1)]
+        steps = [self.base ** up for up in range(self.depth)]
         low = np.empty((len(steps), *strings.shape), np.int64)
         high = np.empty_like(low)
         for tree, keys in enumerate(self.sorted):
@@ -58,18 +64,18 @@ class Forest:
                 low[up, tree] = np.searchsorted(keys, prefix)
                 high[up, tree] = np.searchsorted(keys, prefix + step)
         for q in range(len(queries)):
-            for up in range(self.depth + 1):
-                if up == self.depth:
-                    yield np.arange(self.size)
-                    break
-                if (high[up, :, q] - low[up, :, q]).sum() < enough:
+            for up in range(self.depth):
+                least = enough if up < self.depth - 1 else min(enough, FEWEST)
+                if (high[up, :, q] - low[up, :, q]).sum() < least:
                     continue
                 marked = np.zeros(self.size, dtype=bool)
                 for tree, (a, b) in enumerate(zip(low[up, :, q], high[up, :, q], strict=True)):
                     marked[self.order[tree, a:b]] = True
-                if marked.sum() >= enough:
+                if marked.sum() >= least:
                     yield np.flatnonzero(marked)
                     break
+            else:
+                yield np.arange(self.size)
 
 
 class Block:
@@ -105,20 +111,20 @@ class Block:
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str = "vec_id", vector_column: str = "embedding",
-    trees: int = 48, depth: int = 4, enough: int = 1_000, seed: int = 11,
+    trees: int = 64, depth: int = 4, enough: int = 1_000, seed: int = 11,
 ) -> DataFrame:
     """The ``k`` nearest of ``vectors`` found for each of ``queries``, never the row with the query's own id.
 
     Returns query_id, rank (from 1), vec_id and score, the cosine of the original vectors; equal scores rank
-    by id. Every block of vectors is searched, in each of them at least ``enough`` distinct vectors or all.
+    by id. Every block of vectors is searched, in each of them at least ``enough`` distinct vectors or all that share
+    a first symbol with the query. Ids alone decide which block a vector is in, so the result is the same on any cluster.
     Rows with a NULL id or a vector that is NULL, empty, zero or not finite take no part; repeated query rows
     count once; other columns are ignored; vectors of different lengths raise an error.
     """
-    spark = vectors.sparkSession
-
     def parts(df: DataFrame, rows: int) -> DataFrame:
         some = df.select(id_column, vector_column)
-        return some.repartition(spread(df.count(), rows, spark))
+        count = -(-df.count() * 10 // (9 * rows))  # a tenth of room, since hashing does not deal evenly
+        return some.repartition(max(1, count), id_column).sortWithinPartitions(id_column, vector_column)
 
     held = blocks(parts(vectors, BLOCK_ROWS), id_column, vector_column, BLOCK_ROWS)
     passing = blocks(parts(queries.dropDuplicates([id_column]), QUERY_ROWS), id_column, vector_column, QUERY_ROWS)

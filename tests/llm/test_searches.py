@@ -138,6 +138,20 @@ def test_nearest_neighbours_find_most_and_score_exactly(spark, vectors):
     assert nearest.nearest_neighbours(few, few, k=5).count() == 12
 
 
+def test_neighbours_come_from_shared_prefixes_and_do_not_depend_on_partitions(spark):
+    """Evenly spread vectors, too few for any prefix to be shared by as many as are asked for."""
+    values = np.random.default_rng(8).normal(size=(800, 32))
+    units = values / np.linalg.norm(values, axis=1, keepdims=True)
+    met = [len(rows) for rows in nearest.Forest(units, trees=24, depth=4, seed=11).candidates(units[:50], 5_000)]
+    assert all(nearest.FEWEST <= n < 700 for n in met)
+    rows = table(spark, dict(enumerate(values.tolist())))
+    found = [
+        sorted(map(tuple, nearest.nearest_neighbours(some, some.where("vec_id % 40 = 0")).collect()))
+        for some in (rows.coalesce(1), rows.repartition(7))
+    ]
+    assert found[0] == found[1] and len(found[0]) == 100
+
+
 def test_derived_records_name_their_response(spark):
     page = "<html><title>A &amp; B</title><script>var x='<p>';</script><p>Hello <b>wörld</b><p>Bye<a href='/x?a=1&amp;b=2'>.</a>"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nX-Note: one\r\n two\r\n\r\n" + page.encode("latin-1")
