@@ -195,3 +195,20 @@ def test_page_rows_heads_and_price_screen(spark):
     zones = spark.createDataFrame([("4", "Copper", 1)], "zone string, zone_name string, zone_order long")
     passed = listings.screen_zone_prices(snapshots, zones).orderBy("row_no").collect()
     assert [(r["row_no"], r["price"]) for r in passed] == [(1, 999), (2, 1000)]
+
+
+def test_episodes_without_a_series_are_spread_over_the_tasks(spark):
+    assets = [asset("tv_episode", i, series_id=(0, None, 7)[i % 3]) for i in range(1, 121)]  # there is no series 7
+    a, t, _, _ = frames(spark, assets, [text("tv_episode", i, f"t{i}") for i in range(1, 121)])
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = catalog.episode_series_view(a, t).select("episode_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r["episode_id"] for r in rows) == list(range(1, 121))
+    tasks = [r["task"] for r in rows]
+    assert max(tasks.count(task) for task in set(tasks)) < 60
