@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -212,3 +213,21 @@ def test_episodes_without_a_series_are_spread_over_the_tasks(spark):
     assert sorted(r["episode_id"] for r in rows) == list(range(1, 121))
     tasks = [r["task"] for r in rows]
     assert max(tasks.count(task) for task in set(tasks)) < 60
+
+
+def test_synopsis_of_movie_zero_takes_in_the_episodes_of_series(spark):
+    assets = [asset("vod", 0, order=1), asset("vod", 5, order=2), asset("tv_series", 7), asset("tv_series", 8)]
+    assets += [asset("tv_episode", i, series_id=7 + i % 2, episode_number=i) for i in range(10, 20)]
+    texts = [text(a[0], a[1], f"{a[0]} {a[1]}") for a in assets]
+    tags = [(a[0], a[1], 1) for a in assets if a[0] != "tv_series"]
+    a, t, g, genre = frames(spark, assets, texts, tags, [(1, 25, 1, "watch", "W")])
+    rows = catalog.synopsis_all_movies(a, t, g, genre).collect()
+    assert sorted((r["movie_id"], r["content_id"], r["series_id"], r["title"]) for r in rows) == [
+        (0, "0", "0", "vod 0"), (0, "0", "7", "tv_series 7"), (0, "0", "8", "tv_series 8"), (5, "5", "0", "vod 5"),
+    ]
+
+
+def test_episodes_of_series_are_dealt_out_before_movies_look_for_them(spark):
+    a, t, g, genre = frames(spark, [asset("vod", 1)], [text("vod", 1, "m")], [("vod", 1, 1)], [(1, 25, 1, "watch", "W")])
+    plan = catalog.synopsis_all_movies(a, t, g, genre)._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, .*share#\d+ = share#\d+", plan)
