@@ -10,6 +10,7 @@ import pytest
 from feedsmith import jobs
 from feedsmith.plans import prices
 from feedsmith.plans.listings import extract_listing_rows, listing_numbers
+from feedsmith.sources.html_listings import PAGES_AT_ONCE
 from feedsmith.sources.tables import read_table
 
 
@@ -124,3 +125,18 @@ def test_bargains_look_back_a_month_in_all_zones(spark, tmp_path):
         ("e", 1, "4", "sword", april, 4.0, 10.0, 6),
     ]
     assert third not in {row[4] for row in found}
+
+
+def test_every_page_keeps_its_own_offers_when_many_are_parsed_together(spark):
+    """The pages are made up for this test."""
+    def page(i: int) -> str:
+        cells = "".join(f"<td>{c}</td>" for c in (i, "Ore", "x", "y", 1, i))
+        return f'<tbody id="marketResults"><tr>{cells}</tr></tbody>'
+
+    n = 2 * PAGES_AT_ONCE + 1
+    pages = spark.createDataFrame(
+        [(str(i), "1", dt.datetime(2026, 1, 1), page(i)) for i in range(n)],
+        "snapshot_id string, zone string, captured_at timestamp, html string",
+    ).coalesce(1)
+    found = prices.offers(pages).select("snapshot_id", "unit_price").collect()
+    assert sorted((int(r.snapshot_id), r.unit_price) for r in found) == [(i, float(i)) for i in range(n)]
