@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsmith.plans.catalog import ASSET_KEY, DEFAULT_LANGUAGE, current_assets, current_texts
+from feedsmith.session import input_bytes
 from feedsmith.sources.sqlite import CATALOG_COLUMN
 from feedsmith.sources.tables import Tables
 
+# Stored bytes of texts whose versions one task merges; it sorts them, which takes many times their stored size.
+TEXT_BYTES = 4 << 20
+
 
 def write_merged_catalog(tables: dict[str, DataFrame], out: str) -> Tables:
     """Write the rows of all catalogs as ``out/<table>.parquet``; a row that several of them hold is there once.
@@ -26,7 +30,8 @@ def catalog_inventory(tables: Tables, language_id: int = DEFAULT_LANGUAGE) -> Da
     Texts count in interface languages, genres if they are defined; only movies have tracks, only movies and series
     have links of their own. Everything that belongs to an object meets in one aggregation.
     """
-    texts = current_texts(tables.asset_text)
+    parts = 1 + input_bytes(tables.spark, f"{tables.path.rstrip('/')}/asset_text.parquet") // TEXT_BYTES
+    texts = current_texts(tables.asset_text.repartition(parts, *ASSET_KEY))
     languages = tables.gui_language.select("language_id", F.lit(1).alias("shown")).distinct()
     genres = tables.asset_genre.select(*ASSET_KEY, "genre_id").distinct().join(
         tables.genre.select("genre_id").distinct(), "genre_id", "left_semi"

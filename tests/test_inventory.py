@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
 import pytest
 
+from feedsmith.plans import inventory
 from feedsmith.plans.inventory import catalog_inventory
 from feedsmith.sources.tables import Tables
 
@@ -38,3 +40,10 @@ def test_inventory_counts_what_belongs_to_each_object(spark, tables, request):
     }
     found = catalog_inventory(t).collect()
     assert set(map(tuple, found)) == expected and len(found) == len(expected)
+
+
+def test_texts_are_merged_in_more_tasks_the_more_there_are(spark, tables_tiny, monkeypatch):
+    monkeypatch.setattr(inventory, "TEXT_BYTES", 1000)
+    parts = 1 + os.path.getsize(os.path.join(tables_tiny, "asset_text.parquet")) // 1000
+    plan = catalog_inventory(Tables(spark, tables_tiny))._jdf.queryExecution().optimizedPlan().toString()
+    assert parts > 8 and "RepartitionByExpression [asset_kind" in plan and f", {parts}\n" in plan
