@@ -231,3 +231,13 @@ def test_episodes_of_series_are_dealt_out_before_movies_look_for_them(spark):
     a, t, g, genre = frames(spark, [asset("vod", 1)], [text("vod", 1, "m")], [("vod", 1, 1)], [(1, 25, 1, "watch", "W")])
     plan = catalog.synopsis_all_movies(a, t, g, genre)._jdf.queryExecution().optimizedPlan().toString()
     assert re.search(r"Join Inner, .*share#\d+ = share#\d+", plan)
+
+
+def test_episodes_of_a_large_series_are_looked_up_in_shares(spark):
+    assets = [asset("tv_series", 9, order=5, poster="s"), asset("tv_series", 8, order=6, poster="t")]
+    assets += [asset("tv_episode", i, 8 if i == 1 else 9, i, poster="e") for i in range(1, 12)]
+    texts = [text("tv_series", 9, "Series")] + [text("tv_episode", i, f"e{i}") for i in range(1, 12)]
+    a, t, *_ = frames(spark, assets, texts, [], [])
+    rows = catalog.episode_series_view(a, t, together=3).select("episode_id", "poster_small", "title").collect()
+    assert sorted(map(tuple, rows)) == [(1, "t", "e1")] + [(i, "s", "Series") for i in range(2, 12)]
+    assert [(r["large_id"], r["shares"]) for r in catalog._series_shares(a, (), 3).collect()] == [(9, 4)]
