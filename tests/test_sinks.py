@@ -217,3 +217,9 @@ def test_remap_keeps_an_empty_language_heading(spark, tmp_path):
     )
     rows = write_remap(grid, str(tmp_path / "remap")).collect()
     assert sorted((r["language"], r["source"], r["translation"]) for r in rows) == [("", "a", "b"), ("de", "a", None)]
+
+
+def test_watch_groups_are_stored_once_for_both_feeds(spark, tables_tiny, tmp_path):
+    docs = jobs.export_feeds(spark, tables_tiny, out=str(tmp_path / "feeds"))
+    stored = spark.read.parquet(str(tmp_path / "feeds" / "watch_groups")).count()
+    assert stored == docs.where("feed = 'watch'").first()["items"] > 0
