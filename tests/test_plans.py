@@ -9,6 +9,8 @@ import re
 import pytest
 
 from feedsmith import jobs
+from feedsmith.functions.xml import FEED_FOOTER, FEED_HEADER
+from feedsmith.plans.export import FEED_NAMES, assemble_feeds, feed_documents
 
 CATALOG_JOBS = [
     "current_assets", "current_texts", "localized_titles", "genre_memberships", "episode_series_view",
@@ -82,3 +84,16 @@ def test_as_of_filter_reaches_the_scans(spark, tables_tiny):
     plan = plan_of(catalog.watch_candidates(assets, texts, t.asset_genre, t.genre, 25))
     pushed = re.findall(r"PushedFilters: \[(.*)\]", plan)
     assert any("LessThanOrEqual(modified_at" in p for p in pushed)
+
+
+def test_feed_documents_pass_no_join_once_gathered(spark):
+    items = spark.sql(
+        "SELECT 25L AS language_id, 'watch' AS feed, id AS ord, concat('item ', id) AS item FROM range(12) WHERE id != 3"
+    )
+    documents = assemble_feeds(items, feed_documents(spark.sql("SELECT 25L AS language_id")))
+    assert "Join" not in plan_of(documents).split("ObjectHashAggregate")[0]
+    texts = {row.feed: (row["items"], row.document) for row in documents.collect()}
+    assert set(texts) == set(FEED_NAMES)
+    watch = "\n".join(f"item {n}" for n in range(12) if n != 3)
+    assert texts["watch"] == (11, f"{FEED_HEADER}\n{watch}\n{FEED_FOOTER}")
+    assert texts["listen"] == (0, f"{FEED_HEADER}\n\n{FEED_FOOTER}")
