@@ -97,3 +97,14 @@ def test_feed_documents_pass_no_join_once_gathered(spark):
     watch = "\n".join(f"item {n}" for n in range(12) if n != 3)
     assert texts["watch"] == (11, f"{FEED_HEADER}\n{watch}\n{FEED_FOOTER}")
     assert texts["listen"] == (0, f"{FEED_HEADER}\n\n{FEED_FOOTER}")
+
+
+def test_feed_documents_hold_their_own_language_only(spark):
+    items = spark.sql(
+        "SELECT explode(array(25L, 26L, 27L, NULL)) AS language_id, 'watch' AS feed, 1 AS ord"
+    ).selectExpr("*", "concat('item of ', coalesce(language_id, 0)) AS item")
+    languages = spark.sql("SELECT explode(array(25L, 26L)) AS language_id")
+    documents = assemble_feeds(items, feed_documents(languages)).where("feed = 'watch'").collect()
+    assert {row.language_id: row.document for row in documents} == {
+        language: f"{FEED_HEADER}\nitem of {language}\n{FEED_FOOTER}" for language in (25, 26)
+    }
