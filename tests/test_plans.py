@@ -108,3 +108,24 @@ def test_feed_documents_hold_their_own_language_only(spark):
     assert {row.language_id: row.document for row in documents} == {
         language: f"{FEED_HEADER}\nitem of {language}\n{FEED_FOOTER}" for language in (25, 26)
     }
+
+
+def test_feed_documents_grow_batch_by_batch(spark):
+    items = spark.sql(
+        "SELECT l.id AS language_id, 'watch' AS feed, i.id AS ord, concat('Größe ', l.id, '.', i.id) AS item "
+        "FROM range(24, 28) l CROSS JOIN range(11) i WHERE l.id != 26"
+    )
+    documents = assemble_feeds(items, feed_documents(spark.sql("SELECT explode(array(25L, 26L, 27L)) AS language_id")))
+    plan = plan_of(documents)
+    assert "MapInArrow" in plan and "collect_list" not in plan
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        rows = documents.collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(rows) == 3 * len(FEED_NAMES)
+    watch = {row.language_id: (row["items"], row.document) for row in rows if row.feed == "watch"}
+    body = {language: "\n".join(f"Größe {language}.{n}" for n in range(11)) for language in (25, 27)} | {26: ""}
+    assert watch == {
+        language: (11 if text else 0, f"{FEED_HEADER}\n{text}\n{FEED_FOOTER}") for language, text in body.items()
+    }
