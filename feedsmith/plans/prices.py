bargain_listings: hand prices to spans of days instead of to every day

Symptom: For 9,000 pages the query wrote 78 MB to shuffles and read 147 MB, far more than its pages take up.
Evidence: Each price was copied to all 30 days that look back on it: 5.9 million rows from 212,000 prices. That exchange (69 MB) was read twice, for the running counts and for their totals.
Fix: A price goes to the spans of ten days that look back on it, at most four. One window sorted by price counts for every day of a span and also gives the totals, so nothing is read twice.
Effect: at 1 GB of input CPU 759 -> 556 s, shuffle 1.10 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 39 -> 35 s, peak JVM execution memory of a task 413 -> 187 MB; at 6 GB of input CPU 3778 -> 2599 s, shuffle 6.43 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 121 -> 142 s, peak JVM execution memory of a task 1650 -> 437 MB; with hot keys, at 1 GB of input CPU 792 -> 593 s, shuffle 1.10 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 413 -> 187 MB.

@@ -14,6 +14,8 @@ from feedsmith.plans.listings import cell_numbers, extract_listing_rows
 
 HISTORY_DAYS = 30
 BARGAIN_SHARE = 0.5
+# Days whose usual prices are worked out together. Longer spans copy fewer prices but bring more of an item's together.
+SPAN_DAYS = 10
 
 
 def offers(snapshots: DataFrame) -> DataFrame:
@@ -70,23 +72,40 @@ def usual_prices(offers: DataFrame, days: int = HISTORY_DAYS) -> DataFrame:
     """For every item and day with an offer, the median unit price of the item's offers on the ``days`` before.
 
     Of an even number of offers the lower of the two middle prices counts. Days without earlier offers are absent.
-    Offers are counted by price before they are handed to the days that look back on them, and the median is read off
-    the running count of a sorted window, so an item that most offers are for is never held in memory.
+    Offers are counted by price, and each count is handed to the spans of ``SPAN_DAYS`` days that look back on it,
+    rather than to every single day. The median of each day of a span is read off the running count of a window sorted
+    by price, so an item that most offers are for is never held in memory.
     """
     counts = offers.groupBy("item", "day", "unit_price").agg(F.count(F.lit(1)).alias("n"))
-    later = F.explode(F.sequence(F.date_add("day", 1), F.date_add("day", days)))
-    seen = (
-        counts.select("item", later.alias("day"), "unit_price", "n")
-        .join(offers.select("item", "day").distinct(), ["item", "day"], "left_semi")
-        .groupBy("item", "day", "unit_price").agg(F.sum("n").alias("n"))
+    number = F.unix_date("day")
+    spans = F.sequence(F.floor((number + 1) / SPAN_DAYS), F.floor((number + days) / SPAN_DAYS))
+    # Dealt out and sorted here, before the window adds a column for each day.
+    handed = (
+        counts.select("item", F.explode(spans).alias("span"), number.alias("number"), "unit_price", "n")
+        .repartition("item", "span").sortWithinPartitions("item", "span", "unit_price")
     )
-    history = seen.groupBy("item", "day").agg(F.sum("n").alias("history"))
-    up_to = Window.partitionBy("item", "day").orderBy("unit_price").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        seen.withColumn("running", F.sum("n").over(up_to))
-        .join(history, ["item", "day"])
-        .where(2 * F.col("running") >= F.col("history"))
-        .groupBy("item", "day", "history").agg(F.min("unit_price").alias("usual_price"))
+
+    by_price = Window.partitionBy("item", "span").orderBy("unit_price")
+    up_to = by_price.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = by_price.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first = F.col("span") * SPAN_DAYS
+    seen = [F.when((first + i - F.col("number")).between(1, days), F.col("n")) for i in range(SPAN_DAYS)]
+    counted = handed.select(
+        "item", "span", "unit_price",
+        *(F.sum(n).over(up_to).alias(f"running_{i}") for i, n in enumerate(seen)),
+        *(F.sum(n).over(whole).alias(f"history_{i}") for i, n in enumerate(seen)),
+    )
+    medians = counted.groupBy("item", "span").agg(
+        *(F.min(F.when(F.expr(f"2 * running_{i} >= history_{i}"), F.col("unit_price"))).alias(f"usual_{i}") for i in range(SPAN_DAYS)),
+        *(F.max(f"history_{i}").alias(f"history_{i}") for i in range(SPAN_DAYS)),
+    )
+    by_day = F.inline(F.array(*(
+        F.struct(F.date_from_unix_date((first + i).cast("int")).alias("day"), F.col(f"history_{i}").alias("history"),
+                 F.col(f"usual_{i}").alias("usual_price"))
+        for i in range(SPAN_DAYS)
+    )))
+    return medians.select("item", by_day).where("history > 0").join(
+        offers.select("item", "day").distinct(), ["item", "day"], "left_semi"
     )
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedsmith import jobs
 from feedsmith.plans import prices
@@ -140,3 +142,42 @@ def test_every_page_keeps_its_own_offers_when_many_are_parsed_together(spark):
     ).coalesce(1)
     found = prices.offers(pages).select("snapshot_id", "unit_price").collect()
     assert sorted((int(r.snapshot_id), r.unit_price) for r in found) == [(i, float(i)) for i in range(n)]
+
+
+def made_by(plan, kind: str) -> int:
+    """Rows that the nodes of one kind made in a plan that has run."""
+    own = plan.metrics().apply("numOutputRows").value() if plan.nodeName().startswith(kind) else 0
+    return own + sum(made_by(plan.children().apply(i), kind) for i in range(plan.children().size()))
+
+
+@pytest.mark.parametrize("days", [1, 7, 30])
+def test_usual_prices_are_medians_of_the_days_before(spark, days):
+    """Made-up offers around 1970, with repeated prices, gaps and an item that most offers are for."""
+    rng = random.Random(days)
+    start = dt.date(1969, 11, 20)
+    rows = [(rng.choice(["ore"] * 8 + ["axe", "bow"]), start + dt.timedelta(rng.choice([0, 3, *range(20, 90)])), rng.randint(0, 9) / 4)
+            for _ in range(600)] + [(None, start, 1.0), ("ore", None, 1.0), ("rare", start, 2.0)]
+    expected = set()
+    for item, day in {(i, d) for i, d, _ in rows if i and d}:
+        before = sorted(p for i, d, p in rows if i == item and d and day - dt.timedelta(days) <= d < day)
+        if before:
+            expected.add((item, day, len(before), before[(len(before) - 1) // 2]))
+    found = prices.usual_prices(spark.createDataFrame(rows, "item string, day date, unit_price double"), days)
+    found = found.select("item", "day", "history", "usual_price").collect()
+    assert set(map(tuple, found)) == expected and len(found) == len(expected)
+
+
+def test_prices_are_not_copied_for_every_day_that_looks_back_on_them(spark):
+    offers = spark.range(60).select(
+        F.lit("ore").alias("item"), F.date_add(F.lit(dt.date(2026, 1, 1)), F.col("id").cast("int")).alias("day"),
+        F.col("id").cast("double").alias("unit_price"),
+    )
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        usual = prices.usual_prices(offers).select("item", "day", "usual_price")
+        assert len(usual.collect()) == 59
+        # At most four spans look back on a price, and the days of the spans come out once.
+        assert made_by(usual._jdf.queryExecution().executedPlan(), "Generate") <= 60 * 4 + 100
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
