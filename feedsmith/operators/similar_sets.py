draft_translations: work out shared steps once and store them

Symptom: For 574,000 saved cells the query wrote 201 MB to shuffles and read 279 MB, and Spark's driver took 1,347 MB of memory; a later run in the same session passed 1,500 MB and was stopped.
Evidence: The plan had 175 exchanges and 157 broadcast joins: the known translations, the newest sheets and the sets of words were worked out again wherever they were used.
Fix: The newest sheets, the open translations, the best known translation of each text and the sets to compare are stored once and read from there. Stored tables have a known size, so small ones are broadcast and large ones are not. Keys of word sets are 32 bytes instead of 64 characters.
Effect: at 1 GB of input CPU 1059 -> 542 s, shuffle 2.76 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.48 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 434 -> 384 MB; at 6 GB of input CPU 4748 -> 2650 s, shuffle 51.69 -> 31.99 GB, spill 8.53 -> 4.78 GB, read 4.59 -> 2.82 GB, longest task 62 -> 37 s, peak JVM execution memory of a task 921 -> 964 MB; with hot keys, at 1 GB of input CPU 1062 -> 566 s, shuffle 3.62 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.48 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 190 -> 384 MB.

@@ -18,7 +18,7 @@ def distinct_words(text: str | Column) -> Column:
 
 def set_key(words: str) -> Column:
     """A key that only sets of the same words have in common."""
-    return F.sha2(F.array_join(words, " "), 256)
+    return F.unhex(F.sha2(F.array_join(words, " "), 256))
 
 
 def similar_sets(queries: DataFrame, known: DataFrame, percent: int) -> DataFrame:
@@ -28,7 +28,8 @@ def similar_sets(queries: DataFrame, known: DataFrame, percent: int) -> DataFram
     closeness)``: closeness is the number of common words divided by the number of words in either.
     """
     sizes = F.size("words")
-    both = queries.select("key", "words").unionByName(known.select("key", "words")).dropDuplicates(["key"])
+    # Any order of the words finds every pair if both sides share it, so sets that are on both sides may count twice.
+    both = queries.select("words").unionByName(known.select("words"))
     frequency = both.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("sets"))
 
     def index(sets: DataFrame, name: str) -> DataFrame:

@@ -229,3 +229,29 @@ def test_translation_checks_of_given_tables(spark, tables, request):
                     expected.add((workbook, version, locales[headings[col]], row, problem, source, translation))
     found = jobs.translation_checks(spark, path).collect()
     assert set(map(tuple, found)) == expected and len(found) == len(expected)
+
+
+def test_drafts_read_the_cells_once_for_all_later_steps(spark, tables_tiny):
+    found = jobs.draft_translations(spark, tables_tiny)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("saved_cells" in file for file in found.inputFiles()) and plan.count("Join") <= 3
+
+
+def test_drafts_from_empty_and_repeated_cells(spark):
+    """Made-up sheets: cells that come twice, cells without a value or a workbook, and no cells at all."""
+    head = ["ID", "English", "French", "German"]
+    cells = [
+        *book("a", 1, [head, ["1", "Save the file", "x", "y"], ["2", "Close"]]),
+        *book("b", 1, [head, ["1", "save THE file"], ["2", "Save the file"], ["3", "the  file save", "z"]]),
+        ("b", 1, 0, "s", True, 4, 3, None), (None, 1, 0, "s", True, 1, 3, "French"), (None, 1, 0, "s", True, 2, 2, "Lost"),
+    ]
+    expected = [
+        ("a", "French", "Close", None, None, None), ("a", "German", "Close", None, None, None),
+        ("b", "French", "Save the file", "Save the file", "x", 1.0), ("b", "French", "save THE file", "Save the file", "x", 1.0),
+        ("b", "German", "Save the file", "Save the file", "y", 1.0), ("b", "German", "save THE file", "Save the file", "y", 1.0),
+        ("b", "German", "the  file save", "Save the file", "y", 1.0),
+    ]
+    for rows in (cells, cells + cells):
+        found = drafts.draft_translations(spark.createDataFrame(rows, CELLS)).collect()
+        assert sorted(map(tuple, found), key=lambda r: r[:3]) == expected
+    assert drafts.draft_translations(spark.createDataFrame([], CELLS)).collect() == []
