@@ -31,7 +31,11 @@ def catalog_inventory(tables: Tables, language_id: int = DEFAULT_LANGUAGE) -> Da
     have links of their own. Everything that belongs to an object meets in one aggregation.
     """
     parts = 1 + input_bytes(tables.spark, f"{tables.path.rstrip('/')}/asset_text.parquet") // TEXT_BYTES
-    texts = current_texts(tables.asset_text.repartition(parts, *ASSET_KEY))
+    # Of all texts only the titles of one language are listed. Of versions as new as each other the smallest title
+    # comes first, so descriptions and artists choose no other title and stay behind.
+    listed = {"title": F.when(F.col("language_id") == language_id, F.col("title"))}
+    unread = {name: F.lit(None).cast("string") for name in ("description", "artist_name")}
+    texts = current_texts(tables.asset_text.withColumns(listed | unread).repartition(parts, *ASSET_KEY))
     languages = tables.gui_language.select("language_id", F.lit(1).alias("shown")).distinct()
     genres = tables.asset_genre.select(*ASSET_KEY, "genre_id").distinct().join(
         tables.genre.select("genre_id").distinct(), "genre_id", "left_semi"
@@ -40,8 +44,7 @@ def catalog_inventory(tables: Tables, language_id: int = DEFAULT_LANGUAGE) -> Da
     owned = [
         current_assets(tables.media_asset).select(*ASSET_KEY, F.lit(1).alias("assets")),
         texts.join(languages, "language_id", "left").select(
-            *ASSET_KEY, F.when(F.col("language_id") == language_id, F.col("title")).alias("title"),
-            F.col("shown").alias("texts"),
+            *ASSET_KEY, "title", F.col("shown").alias("texts"),
         ),
         genres.select(*ASSET_KEY, F.lit(1).alias("genres")),
         tables.vod_track.select(F.lit("vod").alias("asset_kind"), F.col("vod_id").alias("asset_id"), F.lit(1).alias("tracks")),

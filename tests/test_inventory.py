@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import defaultdict
 
@@ -9,7 +10,7 @@ import pytest
 
 from feedsmith.plans import inventory
 from feedsmith.plans.inventory import catalog_inventory
-from feedsmith.sources.tables import Tables
+from feedsmith.sources.tables import CATALOG_SCHEMAS, Tables
 
 
 @pytest.mark.parametrize("tables", ["tables_tiny", "tables_odd"])
@@ -47,3 +48,28 @@ def test_texts_are_merged_in_more_tasks_the_more_there_are(spark, tables_tiny, m
     parts = 1 + os.path.getsize(os.path.join(tables_tiny, "asset_text.parquet")) // 1000
     plan = catalog_inventory(Tables(spark, tables_tiny))._jdf.queryExecution().optimizedPlan().toString()
     assert parts > 8 and "RepartitionByExpression [asset_kind" in plan and f", {parts}\n" in plan
+
+
+def test_only_titles_of_the_listed_language_are_read(spark, tables_tiny):
+    plan = catalog_inventory(Tables(spark, tables_tiny))._jdf.queryExecution().executedPlan().toString()
+    texts = [line for line in plan.splitlines() if "FileScan" in line and "title" in line]
+    assert texts and not any("description" in line or "artist_name" in line for line in texts)
+
+
+def test_titles_of_equally_new_texts(spark, tmp_path):
+    """Made-up texts: copies, missing titles and keys, and versions that differ in their descriptions only."""
+    old, new = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    texts = [
+        ("vod", 1, 25, "b", "a", None, new), ("vod", 1, 25, "a", "z", "z", new), ("vod", 1, 25, "0", None, None, old),
+        ("vod", 2, 25, "a", "a", None, new), ("vod", 2, 25, None, "z", None, new), ("vod", 2, 7, "other", "a", None, new),
+        ("vod", 3, 25, "same", "a", None, new), ("vod", 3, 25, "same", "b", None, new), ("vod", 3, 25, "same", "b", None, new),
+        ("vod", 4, 7, "other", None, None, None), ("vod", None, 25, "lost", None, None, new), ("vod", 9, None, "lost", None, None, new),
+    ]
+    given = {
+        "asset_text": texts, "gui_language": [(7, "French"), (25, "English")],
+        "media_asset": [("vod", i, *[None] * 10, new) for i in (1, 2, 3, 4, 5)],
+    }
+    for name, schema in CATALOG_SCHEMAS.items():
+        spark.createDataFrame(given.get(name, []), schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = catalog_inventory(Tables(spark, str(tmp_path))).orderBy("asset_id").collect()
+    assert [(r.asset_id, r.title, r.texts) for r in found] == [(1, "a", 1), (2, None, 2), (3, "same", 1), (4, None, 1), (5, None, 0)]
